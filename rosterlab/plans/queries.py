@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
+from rosterlab.operators import approx as A
+from rosterlab.operators import audit as K
 from rosterlab.operators import bands as B
+from rosterlab.operators import payroll as P
 from rosterlab.operators import reports as R
 from rosterlab.operators import staffing as S
-from rosterlab.sources.tables import load_table
+from rosterlab.sources.schemas import WORKFORCE_TABLES
+from rosterlab.sources.tables import load_table, load_tables
 
 
 def _bands(spark: SparkSession, base: str) -> DataFrame:
@@ -90,3 +96,78 @@ def span_of_control(spark: SparkSession, base: str) -> DataFrame:
 
 def hires_by_month(spark: SparkSession, base: str) -> DataFrame:
     return R.hires_by_month(load_table(spark, base, "employees"))
+
+
+def payroll_by_month(spark: SparkSession, base: str) -> DataFrame:
+    return P.payroll_by_month(load_table(spark, base, "paychecks"))
+
+
+def department_payroll_month(spark: SparkSession, base: str) -> DataFrame:
+    return P.department_payroll_month(load_table(spark, base, "paychecks"), load_table(spark, base, "employees"))
+
+
+def category_pay_summary(spark: SparkSession, base: str) -> DataFrame:
+    return P.category_pay_summary(load_table(spark, base, "employees"), _bands(spark, base))
+
+
+def salary_changes(spark: SparkSession, base: str) -> DataFrame:
+    return P.salary_changes(load_table(spark, base, "paychecks"))
+
+
+def paycheck_gaps(spark: SparkSession, base: str) -> DataFrame:
+    return P.paycheck_gaps(load_table(spark, base, "paychecks"))
+
+
+def last_paycheck(spark: SparkSession, base: str) -> DataFrame:
+    return P.last_paycheck(load_table(spark, base, "paychecks"))
+
+
+def approx_salary_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    return A.approx_salary_quantiles(load_table(spark, base, "employees"), _bands(spark, base))
+
+
+def approx_department_median_salary(spark: SparkSession, base: str) -> DataFrame:
+    return A.approx_department_median_salary(load_table(spark, base, "employees"))
+
+
+def approx_paid_employees_by_month(spark: SparkSession, base: str) -> DataFrame:
+    return A.approx_paid_employees_by_month(load_table(spark, base, "paychecks"))
+
+
+def approx_active_boards_by_day(spark: SparkSession, base: str) -> DataFrame:
+    return A.approx_active_boards_by_day(load_table(spark, base, "moves"))
+
+
+def approx_heavy_boards(spark: SparkSession, base: str) -> DataFrame:
+    return A.heavy_boards(load_table(spark, base, "moves"))
+
+
+def paycheck_dedup(spark: SparkSession, base: str) -> DataFrame:
+    return P.paycheck_dedup(load_table(spark, base, "paychecks"))
+
+
+AS_OF = date(2026, 12, 15)
+
+
+def _workforce(spark: SparkSession, base: str) -> dict[str, DataFrame]:
+    return load_tables(spark, base, WORKFORCE_TABLES)
+
+
+def audit_primary_keys(spark: SparkSession, base: str) -> DataFrame:
+    return K.audit_primary_keys(_workforce(spark, base))
+
+
+def audit_foreign_keys(spark: SparkSession, base: str) -> DataFrame:
+    return K.audit_foreign_keys(_workforce(spark, base))
+
+
+def audit_not_null(spark: SparkSession, base: str) -> DataFrame:
+    return K.audit_not_null(_workforce(spark, base))
+
+
+def audit_checks(spark: SparkSession, base: str, as_of: date = AS_OF) -> DataFrame:
+    return K.audit_checks(_workforce(spark, base), as_of)
+
+
+def audit_lengths(spark: SparkSession, base: str) -> DataFrame:
+    return K.audit_lengths(_workforce(spark, base))
