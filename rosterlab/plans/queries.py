@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rosterlab.operators import approx as A
 from rosterlab.operators import audit as K
 from rosterlab.operators import bands as B
+from rosterlab.operators import grid as G
 from rosterlab.operators import payroll as P
 from rosterlab.operators import reports as R
 from rosterlab.operators import staffing as S
@@ -171,3 +172,29 @@ def audit_checks(spark: SparkSession, base: str, as_of: date = AS_OF) -> DataFra
 
 def audit_lengths(spark: SparkSession, base: str) -> DataFrame:
     return K.audit_lengths(_workforce(spark, base))
+
+
+def diagonal_targets(spark: SparkSession, base: str) -> DataFrame:
+    return G.diagonal_targets(load_table(spark, base, "placements"), load_table(spark, base, "chessmen"))
+
+
+def pawn_targets(spark: SparkSession, base: str) -> DataFrame:
+    return G.diagonal_targets(
+        load_table(spark, base, "placements"), load_table(spark, base, "chessmen"), source_type="pawn"
+    )
+
+
+def board_collisions(spark: SparkSession, base: str) -> DataFrame:
+    return G.board_collisions(load_table(spark, base, "placements"))
+
+
+def moves_per_board_day(spark: SparkSession, base: str) -> DataFrame:
+    return G.moves_per_board_day(load_table(spark, base, "moves"))
+
+
+def piece_activity(spark: SparkSession, base: str) -> DataFrame:
+    return G.piece_activity(load_table(spark, base, "moves"), load_table(spark, base, "chessmen"))
+
+
+def last_cell_per_piece(spark: SparkSession, base: str) -> DataFrame:
+    return G.last_cell_per_piece(load_table(spark, base, "moves"))
