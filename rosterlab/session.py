@@ -28,7 +28,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
     The folder must be on storage every executor can reach; it is never invented here.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
     return path
@@ -46,3 +46,13 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(path)
     return df.checkpoint(eager=True)
+
+
+def output_root(spark: SparkSession) -> str:
+    """Folder under which jobs publish snapshots when no explicit folder is given.
+
+    ``spark.rosterlab.output.dir`` if set, else ``<checkpoint dir>/rosterlab-out``;
+    both are shared storage named by the session, never a local temporary folder.
+    """
+    path = spark.conf.get("spark.rosterlab.output.dir", None)
+    return path or f"{checkpoint_dir(spark).rstrip('/')}/rosterlab-out"

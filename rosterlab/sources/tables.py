@@ -14,7 +14,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterlab.sources.schemas import schema_of
+from rosterlab.sources.schemas import SCHEMAS, schema_of
 
 COMMIT_MARKER = "_snapshot_commit"
 
@@ -59,4 +59,32 @@ def read_snapshot(spark: SparkSession, folder: str, name: str) -> DataFrame:
     committed = spark.read.schema("table_name string").json(f"{folder}/{COMMIT_MARKER}")
     if committed.filter(F.col("table_name") == name).limit(1).count() == 0:
         raise FileNotFoundError(f"{name} is not part of committed snapshot {folder}")
-    return load_table(spark, folder, name)
+    if name in SCHEMAS:
+        return load_table(spark, folder, name)
+    return spark.read.parquet(table_path(folder, name))
+
+
+class SnapshotWriter:
+    """Write the tables of one snapshot one by one, then commit them together.
+
+    ``write`` returns the table read back from storage, so later tables of the
+    same snapshot can be derived from what was actually written instead of
+    recomputing their inputs. Nothing is visible to :func:`read_snapshot` until
+    :meth:`commit` writes the marker.
+    """
+
+    def __init__(self, spark: SparkSession, out_base: str, snapshot_id: str | None = None):
+        self.spark = spark
+        self.folder = f"{out_base.rstrip('/')}/{snapshot_id or uuid.uuid4().hex}"
+        self.names: list[str] = []
+
+    def write(self, name: str, df: DataFrame) -> DataFrame:
+        path = table_path(self.folder, name)
+        df.write.mode("overwrite").parquet(path)
+        self.names.append(name)
+        return self.spark.read.parquet(path)
+
+    def commit(self) -> str:
+        marker = self.spark.createDataFrame([(n,) for n in self.names], "table_name string")
+        marker.coalesce(1).write.mode("overwrite").json(f"{self.folder}/{COMMIT_MARKER}")
+        return self.folder
