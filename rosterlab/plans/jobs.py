@@ -9,6 +9,7 @@ returned DataFrame is read back from the snapshot, so it is what was written.
 from __future__ import annotations
 
 from datetime import date, datetime
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,8 @@ from pyspark.sql import functions as F
 from rosterlab.functions.text import rtrim_text_columns
 from rosterlab.operators import audit as K
 from rosterlab.operators import bands as B
+from rosterlab.operators import bonus as Bo
+from rosterlab.operators import cascade as X
 from rosterlab.operators import cleaning as C
 from rosterlab.operators import grid as G
 from rosterlab.operators import moves as M
@@ -261,3 +264,81 @@ def replay_moves(spark: SparkSession, base: str, out: str | None = None) -> Data
     w.write("move_outcomes", M.replay_outcomes(tagged))
     w.commit()
     return final
+
+
+# Pay changes --------------------------------------------------------------------------
+
+FLOOR = Decimal("10000")
+
+
+def band_history(spark: SparkSession, base: str) -> DataFrame:
+    return X.band_history(load_table(spark, base, "band_changes"), load_table(spark, base, "pay_categories"))
+
+
+def rescale_salaries(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Apply the logged band changes in order; publish final bands and rescaled employees."""
+    changes, bands = load_table(spark, base, "band_changes"), load_table(spark, base, "pay_categories")
+    employees = load_table(spark, base, "employees")
+    rows = X.rescaled_rows(changes, bands, employees)
+    w = _writer(spark, "rescale_salaries", out)
+    w.write("pay_categories", X.band_history(changes, bands).drop("n_changes"))
+    w.write("employees", _replace_salary(employees, rows))
+    w.commit()
+    return X.salary_report(rows)
+
+
+def _replace_salary(employees: DataFrame, rows: DataFrame) -> DataFrame:
+    return rows.select(*[F.col("salary_after").alias(c) if c == "salary" else F.col(c) for c in employees.columns])
+
+
+def _floor(spark: SparkSession, base: str, floor: Decimal) -> X.FloorResult:
+    return X.raise_salary_floor(load_table(spark, base, "employees"), load_table(spark, base, "pay_categories"), floor)
+
+
+def raise_salary_floor(spark: SparkSession, base: str, floor: Decimal = FLOOR, out: str | None = None) -> DataFrame:
+    """Lift bands and salaries to the floor; publish bands, employees and the cost together."""
+    employees = load_table(spark, base, "employees")
+    result = X.raise_salary_floor(employees, load_table(spark, base, "pay_categories"), floor)
+    w = _writer(spark, "raise_salary_floor", out)
+    w.write("pay_categories", result.bands)
+    w.write("employees", _replace_salary(employees, result.rows))
+    w.write("floor_cost", X.floor_raise_cost(result.rows, floor))
+    w.commit()
+    return X.salary_report(result.rows)
+
+
+def floor_raise_cost(spark: SparkSession, base: str, floor: Decimal = FLOOR) -> DataFrame:
+    return X.floor_raise_cost(_floor(spark, base, floor).rows, floor)
+
+
+def floor_top_up_cost(spark: SparkSession, base: str, floor: Decimal = FLOOR) -> DataFrame:
+    return X.floor_top_up_cost(_floor(spark, base, floor).rows, floor)
+
+
+def give_bonus(
+    spark: SparkSession,
+    base: str,
+    rate: Decimal = Decimal("0.05"),
+    cat: str = "Specialist",
+    as_of: date = AS_OF,
+    out: str | None = None,
+) -> DataFrame:
+    """Add this month's bonus for a category; publish the new pay table."""
+    changed, new_paychecks = Bo.give_bonus(
+        load_table(spark, base, "paychecks"), load_table(spark, base, "employees"), _bands(spark, base), rate, cat, as_of
+    )
+    w = _writer(spark, "give_bonus", out)
+    written = w.write("bonus_changes", changed)
+    w.write("paychecks", new_paychecks)
+    w.commit()
+    return written
+
+
+def quarterly_bonus_tiers(spark: SparkSession, base: str, as_of: date = AS_OF) -> DataFrame:
+    return Bo.quarterly_bonus_tiers(
+        load_table(spark, base, "paychecks"),
+        load_table(spark, base, "employees"),
+        load_table(spark, base, "departments"),
+        _bands(spark, base),
+        as_of,
+    )
