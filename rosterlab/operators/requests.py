@@ -163,6 +163,7 @@ def hire(
     departments: DataFrame,
     bands: DataFrame,
     as_of: date,
+    hired_on: Column | None = None,
 ) -> HireResult:
     """Hire every request that passes the quota check.
 
@@ -199,7 +200,7 @@ def hire(
     new_rows = hired.select(
         "eid", "first_name", "last_name", "chief_id", "dep_id", "position_id", "salary",
         F.lit(None).cast("decimal(19,4)").alias("bonus"), F.lit(None).cast("string").alias("diploma"),
-        F.lit(as_of).alias("hiring_date"), *[F.lit(None).cast("string").alias(c) for c in ("city", "district", "street", "house", "flat")],
+        (hired_on if hired_on is not None else F.lit(as_of)).alias("hiring_date"), *[F.lit(None).cast("string").alias(c) for c in ("city", "district", "street", "house", "flat")],
     )
     return HireResult(outcomes, employees.unionByName(new_rows))
 

@@ -24,7 +24,7 @@ from rosterlab.operators import grid as G
 from rosterlab.operators import moves as M
 from rosterlab.operators import payroll as P
 from rosterlab.operators import requests as Rq
-from rosterlab.session import output_root
+from rosterlab.session import cut_lineage, output_root
 from rosterlab.sources.schemas import WORKFORCE_TABLES
 from rosterlab.sources.tables import SnapshotWriter, load_table, load_tables
 
@@ -342,3 +342,89 @@ def quarterly_bonus_tiers(spark: SparkSession, base: str, as_of: date = AS_OF) -
         _bands(spark, base),
         as_of,
     )
+
+
+# The whole queue ------------------------------------------------------------------------
+
+_KIND_ORDER = ("DISMISS", "NEW_CHIEF", "TRANSFER", "HIRE", "PAY_FILL")
+
+
+def apply_staff_requests(
+    spark: SparkSession,
+    base: str,
+    as_of: date = AS_OF,
+    open_year: int = OPEN_YEAR,
+    wave: str = "year",
+    out: str | None = None,
+) -> DataFrame:
+    """Apply the whole request queue to the workforce tables, wave by wave in time order.
+
+    Requests are validated first (invalid ones get their reason as status). Valid
+    requests are grouped into waves by the calendar ``wave`` (year by default) of
+    ``requested_at``; waves are applied in time order, each starting from the
+    tables left by the previous one. Inside a wave the kinds run as batches in
+    the order dismissals, successions, transfers, hires, pay fills, and each
+    batch keeps request order where it matters (hire ids and quota ranks).
+    Tables are checkpointed after every wave, so lineage stays one wave long.
+    Publishes employees, departments and paychecks together with the outcomes.
+    """
+    checked = Rq.intake(load_table(spark, base, "staff_requests")).withColumn(
+        "wave", F.to_date(F.date_trunc(wave, "requested_at"))
+    )
+    checked = cut_lineage(checked)
+    employees = load_table(spark, base, "employees")
+    departments = load_table(spark, base, "departments")
+    vacancies = load_table(spark, base, "vacancies")
+    pay_categories = load_table(spark, base, "pay_categories")
+    paychecks = load_table(spark, base, "paychecks")
+    bands = _bands(spark, base)
+    added = spark.createDataFrame([], paychecks.schema)
+    outcomes = [
+        checked.filter(~F.col("valid")).select("req_id", "kind", "wave", F.col("reason").alias("status"))
+    ]
+    waves = [r.wave for r in checked.filter("valid").select("wave").distinct().orderBy("wave").collect()]
+    for w in waves:
+        batch = checked.filter(F.col("valid") & (F.col("wave") == F.lit(w)))
+        part = {k: batch.filter(F.col("kind") == k) for k in _KIND_ORDER}
+        on_file = employees.select("eid").distinct().withColumn("_on_file", F.lit(True))
+        dismissed = part["DISMISS"].join(on_file, "eid", "left").select(
+            "req_id", "kind", "wave", F.when(F.col("_on_file"), "ACCEPTED").otherwise("NO_DATA_FOUND").alias("status")
+        )
+        # Each batch reads the previous batch's tables from the checkpoint: the
+        # operators use their inputs several times, so chaining them lazily
+        # would multiply the plan.
+        gone = Rq.dismiss(part["DISMISS"], employees, departments)
+        employees, departments = cut_lineage(gone.employees), cut_lineage(gone.departments)
+        succ = Rq.succeed_chief(part["NEW_CHIEF"], employees, departments, pay_categories)
+        succ_out = cut_lineage(succ.outcomes)
+        employees, departments = cut_lineage(succ.employees), cut_lineage(succ.departments)
+        moved = Rq.transfer(part["TRANSFER"], employees, vacancies)
+        moved_out = cut_lineage(moved.outcomes)
+        employees = cut_lineage(moved.employees)
+        hired = Rq.hire(part["HIRE"], vacancies, employees, departments, bands, as_of, F.to_date("requested_at"))
+        hired_out = cut_lineage(hired.outcomes)
+        employees = cut_lineage(hired.employees)
+        filled = Rq.fill_paychecks(part["PAY_FILL"], employees, paychecks.unionByName(added), as_of, open_year)
+        known = employees.select("eid").distinct().withColumn("_known", F.lit(True))
+        fills = part["PAY_FILL"].join(known, "eid", "left").select(
+            "req_id", "kind", "wave", F.when(F.col("_known"), "ACCEPTED").otherwise("NO_DATA_FOUND").alias("status")
+        )
+        added = cut_lineage(added.unionByName(filled))
+        kinds = {"NEW_CHIEF": succ_out, "TRANSFER": moved_out, "HIRE": hired_out}
+        wave_out = [dismissed, fills] + [
+            o.select("req_id", F.lit(k).alias("kind"), F.lit(w).alias("wave"), "status") for k, o in kinds.items()
+        ]
+        merged = wave_out[0]
+        for o in wave_out[1:]:
+            merged = merged.unionByName(o)
+        outcomes.append(cut_lineage(merged))
+    result = outcomes[0]
+    for o in outcomes[1:]:
+        result = result.unionByName(o)
+    writer = _writer(spark, "apply_staff_requests", out)
+    written = writer.write("request_outcomes", result)
+    writer.write("employees", employees)
+    writer.write("departments", departments)
+    writer.write("paychecks", paychecks.unionByName(added))
+    writer.commit()
+    return written

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rosterlab.operators import approx as A
 from rosterlab.operators import audit as K
 from rosterlab.operators import bands as B
+from rosterlab.operators import chain as Ch
 from rosterlab.operators import grid as G
 from rosterlab.operators import payroll as P
 from rosterlab.operators import reports as R
@@ -143,10 +144,6 @@ def approx_heavy_boards(spark: SparkSession, base: str) -> DataFrame:
     return A.heavy_boards(load_table(spark, base, "moves"))
 
 
-def paycheck_dedup(spark: SparkSession, base: str) -> DataFrame:
-    return P.paycheck_dedup(load_table(spark, base, "paychecks"))
-
-
 AS_OF = date(2026, 12, 15)
 
 
@@ -198,3 +195,7 @@ def piece_activity(spark: SparkSession, base: str) -> DataFrame:
 
 def last_cell_per_piece(spark: SparkSession, base: str) -> DataFrame:
     return G.last_cell_per_piece(load_table(spark, base, "moves"))
+
+
+def reporting_chain(spark: SparkSession, base: str) -> DataFrame:
+    return Ch.reporting_chain(load_table(spark, base, "employees"))

@@ -5,10 +5,12 @@ from __future__ import annotations
 import pytest
 
 from rosterlab.operators import audit
+from rosterlab.plans import jobs as J
 from rosterlab.plans import queries as Q
 from tests.conftest import assert_same, data_dir, duck_for
 
 CASES = [
+    (J.workforce_audit, audit.WORKFORCE_AUDIT_SQL),
     (Q.audit_primary_keys, audit.AUDIT_PRIMARY_KEYS_SQL),
     (Q.audit_foreign_keys, audit.AUDIT_FOREIGN_KEYS_SQL),
     (Q.audit_not_null, audit.AUDIT_NOT_NULL_SQL),

@@ -7,6 +7,7 @@ from datetime import datetime, timezone
 import pytest
 
 from rosterlab.operators import grid, moves
+from rosterlab.plans import jobs as J
 from rosterlab.plans import queries as Q
 from rosterlab.sources.tables import load_table
 from tests.conftest import assert_same, data_dir, duck_for
@@ -31,15 +32,13 @@ def test_matches_duckdb(spark, folder, query, sql):
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_moves_validation(spark, folder):
     base = data_dir(folder)
-    got = grid.moves_validation(load_table(spark, base, "moves"), load_table(spark, base, "chessmen")).select(
-        "move_id", "board_id", "cid", "valid", "reason"
-    )
-    assert_same(got, duck_for(base), grid.MOVES_VALIDATION_SQL)
+    assert_same(J.moves_validation(spark, base), duck_for(base), grid.MOVES_VALIDATION_SQL)
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_apply_move_batch(spark, folder):
     base = data_dir(folder)
+    assert_same(J.apply_move_batch(spark, base), duck_for(base), moves.APPLY_MOVE_BATCH_SQL)
     out, new = moves.apply_move_batch(
         load_table(spark, base, "moves"), load_table(spark, base, "placements"), load_table(spark, base, "chessmen"),
         datetime(2026, 12, 31), datetime(2027, 1, 1),

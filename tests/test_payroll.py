@@ -7,6 +7,7 @@ import math
 import pytest
 
 from rosterlab.operators import payroll
+from rosterlab.plans import jobs as J
 from rosterlab.plans import queries as Q
 from tests.conftest import assert_same, data_dir, duck_for
 
@@ -117,7 +118,7 @@ def test_heavy_boards(spark, folder):
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_paycheck_dedup_counts_rows_and_versions(spark, folder):
+def test_paycheck_dedup_counts_rows_and_versions(spark, folder, tmp_path):
     base = data_dir(folder)
     con = duck_for(base)
     exact = {
@@ -127,7 +128,7 @@ def test_paycheck_dedup_counts_rows_and_versions(spark, folder):
         ).fetchall()
     }
     rows = set(con.execute("SELECT eid, pay_check_day, salary, bonus FROM paychecks").fetchall())
-    got = Q.paycheck_dedup(spark, base).collect()
+    got = J.paycheck_dedup(spark, base, out=str(tmp_path)).collect()
     assert len(got) == len(exact)
     for r in got:
         assert (r.n_rows, r.n_versions) == exact[(r.eid, r.pay_check_day)]

@@ -33,3 +33,24 @@ CASES = [
 def test_matches_duckdb(spark, folder, query, sql):
     base = data_dir(folder)
     assert_same(query(spark, base), duck_for(base), sql)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_reporting_chain(spark, folder):
+    from rosterlab.operators import chain
+
+    base = data_dir(folder)
+    assert_same(Q.reporting_chain(spark, base), duck_for(base), chain.REPORTING_CHAIN_SQL)
+
+
+def test_reporting_chain_cycles_and_dangling(spark):
+    from rosterlab.operators import chain
+
+    # Invented rows: a chain to a top, a chief id with no row, a loop with a tail.
+    rows = [(1, None), (2, 1), (3, 2), (4, 99), (5, 6), (6, 7), (7, 5), (8, 5), (8, None)]
+    df = spark.createDataFrame(rows, "eid bigint, chief_id bigint")
+    got = {r.eid: (r.depth, r.top_id, r.chain_end) for r in chain.reporting_chain(df).collect()}
+    assert got == {
+        1: (0, 1, "TOP"), 2: (1, 1, "TOP"), 3: (2, 1, "TOP"), 4: (0, 4, "DANGLING"),
+        5: (2, 7, "CYCLE"), 6: (2, 5, "CYCLE"), 7: (2, 6, "CYCLE"), 8: (3, 7, "CYCLE"),
+    }

@@ -86,3 +86,17 @@ def test_ingest_keeps_every_row(spark, folder, tmp_path):
     copy = spark.read.parquet(str(tmp_path / "ingest_workforce" / "current" / "employees.parquet"))
     assert copy.count() == got["employees"][0]
     assert copy.filter(F.col("last_name").endswith(" ")).count() == 0
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_apply_staff_requests_judges_every_request_once(spark, folder, tmp_path):
+    base = data_dir(folder)
+    got = J.apply_staff_requests(spark, base, out=str(tmp_path))
+    con = duck_for(base)
+    n = con.execute("SELECT count(DISTINCT req_id) FROM staff_requests").fetchone()[0]
+    assert got.count() == n == got.select("req_id").distinct().count()
+    folder_out = str(next((tmp_path / "apply_staff_requests").iterdir()))
+    employees = read_snapshot(spark, folder_out, "employees")
+    hired = got.filter((F.col("kind") == "HIRE") & (F.col("status") == "ACCEPTED")).count()
+    top = con.execute("SELECT max(eid) FROM employees").fetchone()[0]
+    assert employees.filter(F.col("eid") > top).select("eid").distinct().count() == hired
