@@ -95,8 +95,10 @@ def test_apply_staff_requests_judges_every_request_once(spark, folder, tmp_path)
     con = duck_for(base)
     n = con.execute("SELECT count(DISTINCT req_id) FROM staff_requests").fetchone()[0]
     assert got.count() == n == got.select("req_id").distinct().count()
+    top = con.execute("SELECT max(eid) FROM employees").fetchone()[0]
     folder_out = str(next((tmp_path / "apply_staff_requests").iterdir()))
     employees = read_snapshot(spark, folder_out, "employees")
     hired = got.filter((F.col("kind") == "HIRE") & (F.col("status") == "ACCEPTED")).count()
-    top = con.execute("SELECT max(eid) FROM employees").fetchone()[0]
-    assert employees.filter(F.col("eid") > top).select("eid").distinct().count() == hired
+    # New ids run on from the previous maximum; later dismissals may remove some again.
+    new_ids = {r.eid for r in employees.filter(F.col("eid") > top).select("eid").distinct().collect()}
+    assert new_ids <= set(range(top + 1, top + hired + 1))

@@ -43,3 +43,43 @@ def test_moves_stream_equals_replay(spark, folder, tmp_path):
         M.replay_moves(*(load_table(spark, base, t) for t in ("moves", "placements", "chessmen")))
     )
     assert rows_of(got) == rows_of(want)
+
+
+def _split_feed(base: str, folder, parts: int = 4) -> str:
+    """Copy the tables, with moves, paychecks and requests split into files in stored order."""
+    import os
+    import shutil
+
+    import pyarrow.parquet as pq
+
+    folder.mkdir(parents=True, exist_ok=True)
+    for t in ("placements", "chessmen", "employees", "vacancies"):
+        shutil.copy(os.path.join(base, f"{t}.parquet"), folder / f"{t}.parquet")
+    for t in ("moves", "paychecks", "staff_requests"):
+        table = pq.read_table(os.path.join(base, f"{t}.parquet"))
+        out = folder / f"{t}.parquet"
+        out.mkdir()
+        step = -(-table.num_rows // parts)
+        for i in range(parts):
+            pq.write_table(table.slice(i * step, step), out / f"part-{i:05d}.parquet")
+    return str(folder)
+
+
+# The odd copy stores rows in no time order, which breaks the feeds' lateness promise,
+# so the several-batch run uses the tables that keep it.
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01"])
+def test_streams_over_several_micro_batches(spark, folder, tmp_path):
+    base = data_dir(folder)
+    feed = _split_feed(base, tmp_path / "feed")
+    con = duck_for(base)
+    got = St.moves_stream(spark, feed, out=str(tmp_path / "out"), max_files=1)
+    want = M.final_positions(
+        M.replay_moves(*(load_table(spark, base, t) for t in ("moves", "placements", "chessmen")))
+    )
+    assert rows_of(got) == rows_of(want)
+    counts = St.moves_per_board_day_stream(spark, feed, out=str(tmp_path / "out"), max_files=1)
+    assert_same(counts, con, grid.MOVES_PER_BOARD_DAY_SQL)
+    totals = St.payroll_stream_totals(spark, feed, out=str(tmp_path / "out"), max_files=1)
+    assert_same(totals, con, payroll.PAYROLL_BY_MONTH_SQL)
+    intake = St.staff_requests_stream(spark, feed, out=str(tmp_path / "out"), max_files=1)
+    assert_same(intake, con, requests.STAFF_REQUEST_INTAKE_SQL)
