@@ -157,21 +157,45 @@ def audit_lengths(tables: Mapping[str, DataFrame]) -> DataFrame:
     return _union(parts)
 
 
+def _row_rules(name: str, as_of: date) -> list[Column]:
+    """Row-level rules of one table as ``struct(audit, rule)`` values, NULL when the row passes."""
+    rules = [
+        F.when(F.col(c).isNull(), F.struct(F.lit("not_null").alias("audit"), F.lit(c).alias("rule")))
+        for c in NOT_NULL.get(name, ())
+    ]
+    rules += [
+        F.when(~predicate, F.struct(F.lit("check").alias("audit"), F.lit(rule).alias("rule")))
+        for rule, (table, predicate) in value_checks(as_of).items()
+        if table == name
+    ]
+    rules += [
+        F.when(F.length(F.rtrim(F.col(c))) > w, F.struct(F.lit("length").alias("audit"), F.lit(c).alias("rule")))
+        for c, w in WIDTHS.get(name, {}).items()
+    ]
+    return rules
+
+
 def workforce_audit(tables: Mapping[str, DataFrame], as_of: date) -> DataFrame:
-    """Every rule of the five audits as one violations table."""
+    """Every rule of the five audits as one violations table.
+
+    Mandatory columns, value checks and widths are evaluated together in one
+    scan per table; keys and references need their own aggregation and joins.
+    """
+    row_level = []
+    for name in WORKFORCE_TABLES:
+        found = F.filter(F.array(*_row_rules(name, as_of)), lambda v: v.isNotNull())
+        row_level.append(
+            tables[name]
+            .select(_key(name).alias("row_key"), F.explode(found).alias("v"))
+            .select(F.col("v.audit").alias("audit"), F.lit(name).alias("table_name"), F.col("v.rule").alias("rule"), "row_key")
+        )
     return _union(
         [
             audit_primary_keys(tables).select(
                 F.lit("primary_key").alias("audit"), "table_name", F.lit("primary_key").alias("rule"), "row_key"
             ),
             audit_foreign_keys(tables).select(F.lit("foreign_key").alias("audit"), "table_name", "rule", "row_key"),
-            audit_not_null(tables).select(
-                F.lit("not_null").alias("audit"), "table_name", F.col("column_name").alias("rule"), "row_key"
-            ),
-            audit_checks(tables, as_of).select(F.lit("check").alias("audit"), "table_name", "rule", "row_key"),
-            audit_lengths(tables).select(
-                F.lit("length").alias("audit"), "table_name", F.col("column_name").alias("rule"), "row_key"
-            ),
+            *row_level,
         ]
     )
 

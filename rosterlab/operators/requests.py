@@ -418,7 +418,7 @@ def fill_paychecks(fills: DataFrame, employees: DataFrame, paychecks: DataFrame,
     can broadcast), so the pay table is filtered in place rather than shuffled.
     """
     wanted = fills.filter(F.col("eid").isNotNull() & F.col("pay_year").isNotNull()).select("eid", "pay_year").distinct()
-    people = employees.groupBy("eid").agg(
+    people = employees.join(wanted.select("eid").distinct(), "eid", "left_semi").groupBy("eid").agg(
         F.min(F.month("hiring_date")).alias("_hired_month"), F.max("salary").alias("salary")
     )
     last = F.when(F.col("pay_year") == open_year, F.lit(as_of.month)).otherwise(F.lit(12))
