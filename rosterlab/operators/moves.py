@@ -32,9 +32,20 @@ def apply_move_batch(
 ) -> tuple[DataFrame, DataFrame]:
     """Judge and apply the moves with ``start <= moved_at < end``; one request per board.
 
-    Returns ``(outcomes, new_placements)``. Every board with several requests in the
-    batch gets DUPLICATE_REQUEST for all of them, so the accepted moves of one
-    batch never interact and the whole batch is a handful of equi-joins.
+    Returns ``(outcomes, new_placements)``.
+    """
+    outcomes = judge_move_batch(moves, placements, chessmen, start, end)
+    return outcomes.drop("x", "y"), placements_after(placements, outcomes)
+
+
+def judge_move_batch(
+    moves: DataFrame, placements: DataFrame, chessmen: DataFrame, start: datetime, end: datetime
+) -> DataFrame:
+    """Outcome of every move with ``start <= moved_at < end``, with its target cell.
+
+    Every board with several requests in the batch gets DUPLICATE_REQUEST for
+    all of them, so the accepted moves of one batch never interact and the whole
+    batch is a handful of equi-joins.
     """
     batch = moves.filter((F.col("moved_at") >= F.lit(start)) & (F.col("moved_at") < F.lit(end))).dropDuplicates(
         ["move_id"]
@@ -73,6 +84,15 @@ def apply_move_batch(
         "move_id", "board_id", "cid", "x", "y", status.alias("status"),
         F.when(status == "CAPTURED", F.col("_occ")).alias("captured_cid"),
     )
+    return outcomes.select("move_id", "board_id", "cid", "status", "captured_cid", "x", "y")
+
+
+def placements_after(placements: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """The position after a batch: movers on their target cells, captured pieces removed.
+
+    ``outcomes`` carries the target cell (x, y) of every request; a batch has at
+    most one accepted move per board, so the edits never conflict.
+    """
     changes = outcomes.filter(F.col("status").isin("MOVED", "CAPTURED"))
     edits = changes.select(
         "board_id", "cid", F.col("x").alias("_nx"), F.col("y").alias("_ny"), F.lit(False).alias("_drop")
@@ -82,12 +102,11 @@ def apply_move_batch(
             F.lit(None).cast("string").alias("_ny"), F.lit(True).alias("_drop"),
         )
     )
-    new_placements = (
+    return (
         placements.join(edits, ["board_id", "cid"], "left")
         .filter(~F.coalesce(F.col("_drop"), F.lit(False)))
         .select("board_id", "cid", F.coalesce("_nx", "x").alias("x"), F.coalesce("_ny", "y").alias("y"))
     )
-    return outcomes.select("move_id", "board_id", "cid", "status", "captured_cid"), new_placements
 
 
 APPLY_MOVE_BATCH_SQL = """
@@ -136,9 +155,20 @@ def _replay_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]
     """
     board = None
     cells: dict[int, tuple] = {}
+    occupants: dict[tuple, set] = {}
     colour: dict[int, object] = {}
     out: list[tuple] = []
 
+    def place(c: int, cell: tuple) -> None:
+        old = cells.get(c)
+        if old is not None:
+            occupants[old].discard(c)
+        cells[c] = cell
+        occupants.setdefault(cell, set()).add(c)
+
+    def remove(c: int) -> None:
+        occupants[cells.pop(c)].discard(c)
+
     def flush_board():
         for c, (x, y) in cells.items():
             out.append(("final", None, board, c, x, y, None, None))
@@ -152,11 +182,11 @@ def _replay_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]
             if b != board:
                 if board is not None:
                     flush_board()
-                board, cells, colour = b, {}, {}
+                board, cells, occupants, colour = b, {}, {}, {}
             x = None if x is None or x is pd.NA or (isinstance(x, float)) else x
             y = None if y is None or y is pd.NA or (isinstance(y, float)) else y
             if not is_move:
-                cells[c] = (x, y)
+                place(c, (x, y))
                 colour[c] = None if col is None or isinstance(col, float) else col
                 continue
             move_id = int(move_id)
@@ -166,17 +196,17 @@ def _replay_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]
             elif x is None or y is None:
                 status = "BAD_CELL"
             else:
-                here = [k for k, cell in cells.items() if cell == (x, y)]
+                here = occupants.get((x, y))
                 if not here:
                     status = "MOVED"
-                    cells[c] = (x, y)
+                    place(c, (x, y))
                 else:
                     occ = min(here)
                     a, o = colour.get(c), colour.get(occ)
                     if occ != c and a is not None and o is not None and a != o:
                         status, captured = "CAPTURED", occ
-                        del cells[occ]
-                        cells[c] = (x, y)
+                        remove(occ)
+                        place(c, (x, y))
                     else:
                         status = "OWN_PIECE"
             out.append(("outcome", move_id, b, c, x, y, status, captured))

@@ -197,12 +197,20 @@ def hire(
             F.lit(None).cast("string").alias("chief_last_name"),
         )
     )
-    new_rows = hired.select(
+    return HireResult(outcomes, employees.unionByName(new_employee_rows(outcomes, hires, as_of, hired_on)))
+
+
+def new_employee_rows(outcomes: DataFrame, hires: DataFrame, as_of: date, hired_on: Column | None = None) -> DataFrame:
+    """Employee rows of the accepted hires: id, salary and chief from the outcome,
+    names, department and position from the request; other columns NULL."""
+    accepted = outcomes.filter(F.col("status") == "ACCEPTED").select("req_id", "eid", "salary", "chief_id")
+    asked = hires.select("req_id", "requested_at", "first_name", "last_name", "dep_id", "position_id")
+    return accepted.join(asked, "req_id").select(
         "eid", "first_name", "last_name", "chief_id", "dep_id", "position_id", "salary",
         F.lit(None).cast("decimal(19,4)").alias("bonus"), F.lit(None).cast("string").alias("diploma"),
-        (hired_on if hired_on is not None else F.lit(as_of)).alias("hiring_date"), *[F.lit(None).cast("string").alias(c) for c in ("city", "district", "street", "house", "flat")],
+        (hired_on if hired_on is not None else F.lit(as_of)).alias("hiring_date"),
+        *[F.lit(None).cast("string").alias(c) for c in ("city", "district", "street", "house", "flat")],
     )
-    return HireResult(outcomes, employees.unionByName(new_rows))
 
 
 HIRE_BATCH_SQL = f"""

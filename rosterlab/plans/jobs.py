@@ -147,17 +147,18 @@ def hire_batch(
     hires = _hires(spark, base)
     if ledger is not None:
         hires = hires.join(ledger.select("req_id"), "req_id", "left_anti")
+    employees = load_table(spark, base, "employees")
     result = Rq.hire(
         hires,
         load_table(spark, base, "vacancies"),
-        load_table(spark, base, "employees"),
+        employees,
         load_table(spark, base, "departments"),
         _bands(spark, base),
         as_of,
     )
     w = _writer(spark, "hire_batch", out)
     outcomes = w.write("hire_outcomes", result.outcomes)
-    w.write("employees", result.employees)
+    w.write("employees", employees.unionByName(Rq.new_employee_rows(outcomes, hires, as_of)))
     done = outcomes.filter(F.col("status") == "ACCEPTED").select("req_id", "eid")
     w.write("hired_requests", done if ledger is None else ledger.select("req_id", "eid").unionByName(done))
     w.commit()
@@ -239,18 +240,15 @@ def apply_move_batch(
     out: str | None = None,
 ) -> DataFrame:
     """Apply one day's move requests and publish the new placements."""
-    outcomes, placements = M.apply_move_batch(
-        load_table(spark, base, "moves"),
-        load_table(spark, base, "placements"),
-        load_table(spark, base, "chessmen"),
-        start,
-        end,
+    placements = load_table(spark, base, "placements")
+    outcomes = M.judge_move_batch(
+        load_table(spark, base, "moves"), placements, load_table(spark, base, "chessmen"), start, end
     )
     w = _writer(spark, "apply_move_batch", out)
     written = w.write("move_outcomes", outcomes)
-    w.write("placements", placements)
+    w.write("placements", M.placements_after(placements, written))
     w.commit()
-    return written
+    return written.drop("x", "y")
 
 
 def replay_moves(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
