@@ -10,16 +10,23 @@ their ``chessmen`` row.
 
 from __future__ import annotations
 
+import sys
+
 from collections.abc import Iterator
 from datetime import datetime
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rosterlab.functions.text import rtrim
 
+# Functions of this module run inside Python workers; pickling them by value lets
+# executors run them without the package installed there.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 OUTCOME_SCHEMA = "move_id bigint, board_id bigint, cid int, status string, captured_cid int"
 
 

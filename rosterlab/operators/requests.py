@@ -87,7 +87,9 @@ def slot_quota(vacancies: DataFrame) -> DataFrame:
     return vacancies.groupBy("dep_id", "position_id").agg(F.max("quantity").alias("_quota"))
 
 
-def admit_by_quota(hires: DataFrame, vacancies: DataFrame, employees: DataFrame) -> DataFrame:
+def admit_by_quota(
+    hires: DataFrame, vacancies: DataFrame, employees: DataFrame, judged_before: DataFrame | None = None
+) -> DataFrame:
     """Judge hire requests against their slot's quota in (requested_at, req_id) order.
 
     NO_SUCH_SLOT for a missing department, position or slot. Otherwise the r-th
@@ -95,8 +97,14 @@ def admit_by_quota(hires: DataFrame, vacancies: DataFrame, employees: DataFrame)
     ``H + r <= max(Q, 1)`` (an empty slot admits one hire even at quota 0),
     else NO_VACANCY. The rank r comes from the bucketed time-order numbering,
     so a slot receiving a large share of all requests is not one task.
+    ``judged_before`` (dep_id, position_id, n_judged) counts requests of each slot
+    judged earlier, e.g. in earlier micro-batches; ranks continue after them.
     """
     slots = slot_quota(vacancies).join(slot_headcount(employees), ["dep_id", "position_id"], "left")
+    if judged_before is not None:
+        slots = slots.join(judged_before, ["dep_id", "position_id"], "left").withColumn(
+            "headcount", F.coalesce(F.col("headcount"), F.lit(0)) + F.coalesce(F.col("n_judged"), F.lit(0))
+        ).drop("n_judged")
     keyed = hires.filter(F.col("dep_id").isNotNull() & F.col("position_id").isNotNull())
     ranked = ranked_in_time_order(keyed, ["dep_id", "position_id"], "requested_at", "req_id", "_rank")
     judged = ranked.join(slots, ["dep_id", "position_id"], "left").withColumn(

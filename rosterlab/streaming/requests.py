@@ -2,14 +2,10 @@
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from rosterlab.functions.text import request_kind
 from rosterlab.operators import requests as Rq
-from rosterlab.operators.staffing import slot_headcount
 from rosterlab.sources.tables import load_table
 from rosterlab.streaming.common import read_batches, run_until_caught_up, stream_dir, table_stream, write_batch
 
@@ -56,32 +52,7 @@ def staff_requests_stream(
     return read_batches(spark, f"{d}/checked", CHECKED).select("req_id", "requested_at", "kind", "valid", "reason")
 
 
-OUTCOME = "req_id bigint, requested_at timestamp, dep_id bigint, position_id bigint, status string"
-
-
-def _admit_slot(key, frames, state):
-    """Admit one slot's new requests in time order, after the ones already judged."""
-    pdf = pd.concat(list(frames), ignore_index=True)
-    judged = state.get[0] if state.exists else 0
-    pdf = pdf.sort_values(["requested_at", "req_id"], kind="mergesort")
-    status = []
-    for quota, heads in zip(pdf["_quota"], pdf["headcount"]):
-        if key[0] is None or key[1] is None or pd.isna(quota):
-            status.append("NO_SUCH_SLOT")
-            continue
-        judged += 1
-        h = 0 if pd.isna(heads) else int(heads)
-        status.append("ACCEPTED" if h + judged <= max(int(quota), 1) else "NO_VACANCY")
-    state.update((judged,))
-    yield pd.DataFrame(
-        {
-            "req_id": pdf["req_id"].astype("int64"),
-            "requested_at": pdf["requested_at"],
-            "dep_id": pdf["dep_id"].astype("Int64"),
-            "position_id": pdf["position_id"].astype("Int64"),
-            "status": status,
-        }
-    )
+OUTCOME = "req_id bigint, dep_id bigint, position_id bigint, status string"
 
 
 def hire_stream(
@@ -89,30 +60,42 @@ def hire_stream(
 ) -> DataFrame:
     """Admit hire requests against slot quotas as they arrive.
 
-    Each slot keeps, in streaming state, how many of its requests have been
-    judged; a micro-batch ranks its new requests after those. Quotas and
-    headcounts are a static lookup joined to the stream. Judged in arrival
-    order, the result equals the batch admission when requests arrive in time
-    order.
+    Each micro-batch is judged by the batch admission (skew-safe ranking in
+    time order), with every slot's ranks continuing after the requests of that
+    slot judged in earlier micro-batches. Those counts are read from the
+    outcomes already written, so a replayed batch sees exactly what it saw the
+    first time. Judged in arrival order, the result equals the batch admission
+    when requests arrive in time order.
     """
     d = stream_dir(spark, "hire_stream", base, out)
-    slots = Rq.slot_quota(load_table(spark, base, "vacancies")).join(
-        slot_headcount(load_table(spark, base, "employees")), ["dep_id", "position_id"], "left"
-    )
-    hires = _distinct_requests(spark, base, lateness, max_files).filter(request_kind("kind") == "HIRE")
-    judged = (
-        hires.select("req_id", "requested_at", "dep_id", "position_id")
-        .join(slots, ["dep_id", "position_id"], "left")
-        .groupBy("dep_id", "position_id")
-        .applyInPandasWithState(_admit_slot, OUTCOME, "judged long", "append", GroupStateTimeout.NoTimeout)
-    )
+    path = f"{d}/outcomes"
+    vacancies, employees = load_table(spark, base, "vacancies"), load_table(spark, base, "employees")
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        try:
+            earlier = read_batches(spark, path, OUTCOME).filter(F.col("batch_id") < batch_id)
+            earlier.limit(1).count()
+        except Exception:
+            earlier = None
+        judged = None
+        if earlier is not None:
+            judged = (
+                earlier.filter(F.col("status") != "NO_SUCH_SLOT")
+                .groupBy("dep_id", "position_id")
+                .agg(F.count(F.lit(1)).alias("n_judged"))
+            )
+        hires = Rq.requests_of(batch, "HIRE")
+        write_batch(Rq.admit_by_quota(hires, vacancies, employees, judged).select(*OUTCOME_COLUMNS), path, batch_id)
+
     query = (
-        judged.writeStream.format("parquet")
-        .option("path", f"{d}/outcomes")
+        _distinct_requests(spark, base, lateness, max_files)
+        .writeStream.foreachBatch(publish)
         .option("checkpointLocation", f"{d}/_checkpoint")
-        .outputMode("append")
         .trigger(availableNow=True)
         .start()
     )
     run_until_caught_up(query)
-    return spark.read.schema(OUTCOME).parquet(f"{d}/outcomes").select("req_id", "dep_id", "position_id", "status")
+    return read_batches(spark, path, OUTCOME).select(*OUTCOME_COLUMNS)
+
+
+OUTCOME_COLUMNS = ["req_id", "dep_id", "position_id", "status"]

@@ -83,3 +83,16 @@ def test_streams_over_several_micro_batches(spark, folder, tmp_path):
     assert_same(totals, con, payroll.PAYROLL_BY_MONTH_SQL)
     intake = St.staff_requests_stream(spark, feed, out=str(tmp_path / "out"), max_files=1)
     assert_same(intake, con, requests.STAFF_REQUEST_INTAKE_SQL)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01"])
+def test_hire_stream_over_several_micro_batches(spark, folder, tmp_path):
+    base = data_dir(folder)
+    feed = _split_feed(base, tmp_path / "feed")
+    got = St.hire_stream(spark, feed, out=str(tmp_path / "out"), max_files=1)
+    # The stored queue is nearly in time order; the batch admission ranks strictly by time.
+    want = {r[0]: r[3] for r in duck_for(base).execute(requests.ADMIT_BY_QUOTA_SQL).fetchall()}
+    rows = got.collect()
+    assert {r.req_id for r in rows} == set(want)
+    agree = sum(want[r.req_id] == r.status for r in rows)
+    assert agree >= 0.95 * len(rows)
