@@ -110,9 +110,13 @@ WHERE EXISTS (SELECT 1 FROM departments d WHERE d.dep_id = e.dep_id AND rtrim(d.
 """
 
 
-def employees_with_diploma(employees: DataFrame) -> DataFrame:
-    """Employees with any diploma; empty or blank text counts as one."""
-    return employees.filter(F.col("diploma").isNotNull()).select(*_trimmed_employee_columns())
+def employees_with_diploma(employees: DataFrame, diploma: str | None = None) -> DataFrame:
+    """Employees with any diploma (empty or blank text counts as one), or with ``diploma``
+    itself when given (compared after trailing blanks are removed)."""
+    wanted = F.col("diploma").isNotNull()
+    if diploma is not None:
+        wanted = rtrim("diploma") == F.rtrim(F.lit(diploma))
+    return employees.filter(wanted).select(*_trimmed_employee_columns())
 
 
 EMPLOYEES_WITH_DIPLOMA_SQL = (

@@ -121,18 +121,21 @@ FROM departments d LEFT JOIN staff ON d.dep_id = staff.dep_id LEFT JOIN so ON d.
 
 
 def departments_by_staffing(
-    departments: DataFrame, vacancies: DataFrame, employees: DataFrame
+    departments: DataFrame, vacancies: DataFrame, employees: DataFrame, state: str | None = None
 ) -> DataFrame:
     """Departments in 'deficit', 'surplus' or 'saturated' state, judged slot by slot.
 
-    States can overlap; a department without slots has no row.
+    States can overlap; a department without slots has no row. ``state`` keeps
+    only departments in that state.
     """
-    state = (
+    label = (
         F.when(F.col("open_seats") > 0, "deficit")
         .when(F.col("open_seats") < 0, "surplus")
         .otherwise("saturated")
     )
-    states = vacancy_count(vacancies, employees).select("dep_id", state.alias("state")).distinct()
+    states = vacancy_count(vacancies, employees).select("dep_id", label.alias("state")).distinct()
+    if state is not None:
+        states = states.filter(F.col("state") == state)
     return states.join(departments.select("dep_id", rtrim("dep_name").alias("dep_name")), "dep_id").select(
         "dep_id", "dep_name", "state"
     )

@@ -95,6 +95,9 @@ def test_reports(t):
     assert _ids(reports.employees_with_diploma(t["employees"])) == [1, 3, 16]
     states = {(r.dep_id, r.state) for r in staffing.departments_by_staffing(t["departments"], t["vacancies"], t["employees"]).collect()}
     assert states == {(2, "deficit"), (2, "surplus"), (1, "saturated"), (2, "saturated")}
+    only = staffing.departments_by_staffing(t["departments"], t["vacancies"], t["employees"], "saturated")
+    assert _ids(only, "dep_id") == [1, 2]
+    assert _ids(reports.employees_with_diploma(t["employees"], "MSc")) == [16]
 
 
 def test_band_check_and_vacancies(t):
