@@ -99,9 +99,12 @@ def moves_stream(
             cutoff = newest - timedelta(hours=lateness_hours)
             due = waiting.filter(F.col("moved_at") < F.lit(cutoff))
             held = waiting.filter(F.col("moved_at") >= F.lit(cutoff))
-        replayed = M.replay_moves(due, positions, chessmen)
+        # Only boards with due moves go through the replay; the rest carry over.
+        touched = due.select("board_id").distinct()
+        replayed = M.replay_moves(due, positions.join(touched, "board_id", "left_semi"), chessmen)
         write_batch(M.replay_outcomes(replayed), paths["outcomes"], batch_id)
-        write_batch(M.final_positions(replayed), paths["positions"], batch_id)
+        carried = positions.join(touched, "board_id", "left_anti")
+        write_batch(M.final_positions(replayed).unionByName(carried), paths["positions"], batch_id)
         write_batch(held, paths["pending"], batch_id)
         write_batch(spark.createDataFrame([(newest,)], "newest timestamp"), paths["progress"], batch_id)
 
