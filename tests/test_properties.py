@@ -97,3 +97,29 @@ def test_plans_have_no_cartesian_products_or_row_udfs(spark, name):
     plan = df._jdf.queryExecution().executedPlan().toString()
     for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
         assert bad not in plan, f"{name}: {bad}"
+
+
+def _scans(df):
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return [line for line in plan.split("\n") if "FileScan parquet" in line]
+
+
+def test_scans_read_only_needed_columns_and_push_filters(spark):
+    from datetime import date
+
+    from rosterlab.operators import bands as B
+    from rosterlab.operators import bonus
+
+    base = data_dir("sf0.001")
+    employee_scans = [s for s in _scans(Q.vacancy_count(spark, base)) if "employees.parquet" in s]
+    assert employee_scans
+    for scan in employee_scans:
+        schema = scan[scan.index("ReadSchema: struct<") :]
+        assert "salary" not in schema and "first_name" not in schema
+    bands = B.position_bands(load_table(spark, base, "positions"), load_table(spark, base, "pay_categories"))
+    changed, _ = bonus.give_bonus(
+        load_table(spark, base, "paychecks"), load_table(spark, base, "employees"), bands,
+        Decimal("0.05"), "Specialist", date(2026, 12, 15),
+    )
+    pay_scans = [s for s in _scans(changed) if "paychecks.parquet" in s]
+    assert pay_scans and all("GreaterThanOrEqual(pay_check_day" in s for s in pay_scans)
