@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 import pytest
 
 from rosterlab.operators import grid, payroll, requests
@@ -85,14 +87,53 @@ def test_streams_over_several_micro_batches(spark, folder, tmp_path):
     assert_same(intake, con, requests.STAFF_REQUEST_INTAKE_SQL)
 
 
+def _arrival_order_admission(base, parts=4, lateness=timedelta(days=10)):
+    """Admission judged slice by slice in stored order, as the stream sees the feed."""
+    import os
+
+    import pyarrow.parquet as pq
+
+    reqs = pq.read_table(os.path.join(base, "staff_requests.parquet")).to_pylist()
+    emps = pq.read_table(os.path.join(base, "employees.parquet")).to_pylist()
+    vacs = pq.read_table(os.path.join(base, "vacancies.parquet")).to_pylist()
+    quota = {}
+    for v in vacs:
+        key = (v["dep_id"], v["position_id"])
+        quota[key] = max(quota.get(key, v["quantity"]), v["quantity"])
+    heads = {}
+    for e in emps:
+        if e["dep_id"] is not None:
+            heads.setdefault((e["dep_id"], e["position_id"]), set()).add(e["eid"])
+    step = -(-len(reqs) // parts)
+    seen, judged, newest, out = set(), {}, None, {}
+    for k in range(parts):
+        batch = reqs[k * step:(k + 1) * step]
+        mark = None if newest is None else newest - lateness
+        kept = {}
+        for r in batch:
+            key = (r["req_id"], r["requested_at"])
+            if (mark is not None and r["requested_at"] < mark) or key in seen:
+                continue
+            seen.add(key)
+            kept.setdefault(r["req_id"], r)
+        for r in batch:
+            newest = r["requested_at"] if newest is None else max(newest, r["requested_at"])
+        hires = sorted((r for r in kept.values() if r["kind"].strip().upper() == "HIRE"),
+                       key=lambda r: (r["requested_at"], r["req_id"]))
+        for r in hires:
+            slot = (r["dep_id"], r["position_id"])
+            if None in slot or slot not in quota:
+                out[r["req_id"]] = "NO_SUCH_SLOT"
+                continue
+            judged[slot] = judged.get(slot, 0) + 1
+            ok = len(heads.get(slot, ())) + judged[slot] <= max(quota[slot], 1)
+            out[r["req_id"]] = "ACCEPTED" if ok else "NO_VACANCY"
+    return out
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "sf0.01"])
 def test_hire_stream_over_several_micro_batches(spark, folder, tmp_path):
     base = data_dir(folder)
     feed = _split_feed(base, tmp_path / "feed")
-    got = St.hire_stream(spark, feed, out=str(tmp_path / "out"), max_files=1)
-    # The stored queue is nearly in time order; the batch admission ranks strictly by time.
-    want = {r[0]: r[3] for r in duck_for(base).execute(requests.ADMIT_BY_QUOTA_SQL).fetchall()}
-    rows = got.collect()
-    assert {r.req_id for r in rows} == set(want)
-    agree = sum(want[r.req_id] == r.status for r in rows)
-    assert agree >= 0.95 * len(rows)
+    got = {r.req_id: r.status for r in St.hire_stream(spark, feed, out=str(tmp_path / "out"), max_files=1).collect()}
+    assert got == _arrival_order_admission(base)
