@@ -105,3 +105,20 @@ def quarterly_bonus_tiers(
             mul_round4(F.col("quarter_salary"), rate).alias("bonus"),
         )
     )
+
+
+QUARTERLY_BONUS_TIERS_SQL = f"""
+WITH pb AS ({POSITION_BANDS_SQL}),
+paid AS (SELECT eid, coalesce(sum(salary), 0)::DECIMAL(19,4) AS quarter_salary
+         FROM (SELECT DISTINCT * FROM paychecks WHERE pay_check_day >= DATE '2026-10-01' AND pay_check_day < DATE '2027-01-01')
+         GROUP BY eid),
+t AS (SELECT paid.*, CASE WHEN eid IN (SELECT chief_id FROM departments WHERE chief_id IS NOT NULL) THEN 'chief'
+                          WHEN eid IN (SELECT eid FROM employees WHERE position_id IN
+                                       (SELECT position_id FROM pb WHERE cat_name = 'Management')) THEN 'top_manager'
+                          ELSE 'staff' END AS tier FROM paid)
+SELECT eid, DATE '2026-10-01' AS quarter, tier,
+       (CASE tier WHEN 'chief' THEN 0.03 WHEN 'top_manager' THEN 0.02 ELSE 0.04 END)::DECIMAL(5,4) AS rate,
+       quarter_salary,
+       round(quarter_salary::DECIMAL(18,4) * (CASE tier WHEN 'chief' THEN 0.03 WHEN 'top_manager' THEN 0.02 ELSE 0.04 END)::DECIMAL(18,4), 4)::DECIMAL(19,4) AS bonus
+FROM t
+"""

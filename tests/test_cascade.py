@@ -19,6 +19,7 @@ CASES = [
     (J.floor_raise_cost, cascade.FLOOR_RAISE_COST_SQL),
     (J.floor_top_up_cost, cascade.FLOOR_TOP_UP_COST_SQL),
     (J.give_bonus, bonus.GIVE_BONUS_SQL),
+    (J.quarterly_bonus_tiers, bonus.QUARTERLY_BONUS_TIERS_SQL),
 ]
 
 
