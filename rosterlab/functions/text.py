@@ -21,8 +21,3 @@ def rtrim_text_columns(df: DataFrame, columns: list[str] | None = None) -> DataF
 def request_kind(col: str | Column = "kind") -> Column:
     """A request kind as the queue means it: blanks trimmed, upper case."""
     return F.upper(F.trim(F.col(col) if isinstance(col, str) else col))
-
-
-def code_point_length(col: Column) -> Column:
-    """Number of Unicode code points; a decomposed accent counts as two."""
-    return F.length(col)

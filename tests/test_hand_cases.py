@@ -10,7 +10,6 @@ from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from rosterlab.operators import bands as B
 from rosterlab.operators import bonus, cascade, grid, moves, reports, requests, staffing

@@ -8,7 +8,6 @@ import pytest
 
 from rosterlab.operators import grid, payroll, requests
 from rosterlab.operators import moves as M
-from rosterlab.plans import jobs as J
 from rosterlab.plans import streams as St
 from rosterlab.sources.tables import load_table
 from tests.conftest import assert_same, data_dir, duck_for, rows_of
