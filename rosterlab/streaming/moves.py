@@ -71,7 +71,7 @@ def moves_stream(
     d = stream_dir(spark, "moves_stream", base, out)
     chessmen = load_table(spark, base, "chessmen")
     placements = load_table(spark, base, "placements").select("board_id", "cid", "x", "y")
-    paths = {k: f"{d}/{k}" for k in ("positions", "pending", "outcomes", "progress")}
+    paths = {k: f"{d}/{k}" for k in ("positions", "pending", "outcomes", "progress", "replay")}
 
     def state_before(batch_id: int) -> tuple[DataFrame, DataFrame, object]:
         try:
@@ -102,6 +102,9 @@ def moves_stream(
         # Only boards with due moves go through the replay; the rest carry over.
         touched = due.select("board_id").distinct()
         replayed = M.replay_moves(due, positions.join(touched, "board_id", "left_semi"), chessmen)
+        # The replay runs once; outcomes and positions are read from its output.
+        write_batch(replayed, paths["replay"], batch_id)
+        replayed = spark.read.parquet(paths["replay"]).filter(F.col("batch_id") == batch_id).drop("batch_id")
         write_batch(M.replay_outcomes(replayed), paths["outcomes"], batch_id)
         carried = positions.join(touched, "board_id", "left_anti")
         write_batch(M.final_positions(replayed).unionByName(carried), paths["positions"], batch_id)
