@@ -185,10 +185,14 @@ def hire(
         judged.filter(F.col("status") == "ACCEPTED"), [], "requested_at", "req_id", "_seq"
     )
     top = employees.agg(F.coalesce(F.max("eid"), F.lit(0))).scalar()
+    chief_ids = departments.select(F.col("chief_id").alias("eid")).filter(F.col("eid").isNotNull())
+    chief_names = (
+        employees.join(chief_ids, "eid", "left_semi")
+        .groupBy("eid")
+        .agg(F.min(F.trim("last_name")).alias("chief_last_name"))
+    )
     chiefs = departments.select("dep_id", "chief_id").join(
-        employees.groupBy("eid").agg(F.min(F.trim("last_name")).alias("chief_last_name")),
-        F.col("chief_id") == F.col("eid"),
-        "left",
+        chief_names, F.col("chief_id") == F.col("eid"), "left"
     ).select("dep_id", "chief_id", "chief_last_name")
     hired = (
         accepted.withColumn("eid", top + F.col("_seq"))

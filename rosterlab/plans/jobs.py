@@ -401,7 +401,8 @@ def apply_staff_requests(
         employees = cut_lineage(moved.employees)
         hired = Rq.hire(part["HIRE"], vacancies, employees, departments, bands, as_of, F.to_date("requested_at"))
         hired_out = cut_lineage(hired.outcomes)
-        employees = cut_lineage(hired.employees)
+        hires_made = Rq.new_employee_rows(hired_out, part["HIRE"], as_of, F.to_date("requested_at"))
+        employees = cut_lineage(employees.unionByName(hires_made))
         filled = Rq.fill_paychecks(part["PAY_FILL"], employees, paychecks.unionByName(added), as_of, open_year)
         known = employees.select("eid").distinct().withColumn("_known", F.lit(True))
         fills = part["PAY_FILL"].join(known, "eid", "left").select(
