@@ -43,10 +43,12 @@ def give_bonus(
         "eid", "pay_check_day", F.col("_salary").alias("salary"), F.col("bonus").alias("old_bonus"),
         (F.col("bonus") + add).cast(MONEY_TYPE).alias("bonus"),
     )
-    new_paychecks = paychecks.join(pay.withColumn("_member", F.lit(True)), "eid", "left").select(
+    month = paychecks.filter(in_month).join(pay.withColumn("_member", F.lit(True)), "eid", "left").select(
         "eid", "pay_check_day", "salary",
-        F.when(in_month & F.col("_member"), (F.col("bonus") + add).cast(MONEY_TYPE)).otherwise(F.col("bonus")).alias("bonus"),
+        F.when(F.col("_member"), (F.col("bonus") + add).cast(MONEY_TYPE)).otherwise(F.col("bonus")).alias("bonus"),
     )
+    others = paychecks.filter(F.col("pay_check_day").isNull() | ~in_month)
+    new_paychecks = others.select("eid", "pay_check_day", "salary", "bonus").union(month)
     return changed, new_paychecks
 
 
@@ -76,13 +78,16 @@ def quarterly_bonus_tiers(
 
     The quarter is the calendar quarter of ``as_of``. Department chiefs get 3%,
     holders of a management-band position 2%, everybody else 4%; each person gets
-    one tier, the first that applies. Exact repeated pay rows count once.
+    one tier, the first that applies. Of several pay rows for a month the largest salary
+    counts, and people who are no longer employed get nothing.
     """
     q_start = date(as_of.year, 3 * ((as_of.month - 1) // 3) + 1, 1)
     q_end = date(q_start.year + (q_start.month == 10), (q_start.month + 2) % 12 + 1, 1)
     paid = (
         paychecks.filter((F.col("pay_check_day") >= F.lit(q_start)) & (F.col("pay_check_day") < F.lit(q_end)))
-        .distinct()
+        .join(employees.select("eid").distinct(), "eid", "left_semi")
+        .groupBy("eid", F.trunc("pay_check_day", "month").alias("month"))
+        .agg(F.max("salary").alias("salary"))
         .groupBy("eid")
         .agg(F.coalesce(F.sum("salary"), F.lit(0)).cast(MONEY_TYPE).alias("quarter_salary"))
     )
@@ -110,7 +115,10 @@ def quarterly_bonus_tiers(
 QUARTERLY_BONUS_TIERS_SQL = f"""
 WITH pb AS ({POSITION_BANDS_SQL}),
 paid AS (SELECT eid, coalesce(sum(salary), 0)::DECIMAL(19,4) AS quarter_salary
-         FROM (SELECT DISTINCT * FROM paychecks WHERE pay_check_day >= DATE '2026-10-01' AND pay_check_day < DATE '2027-01-01')
+         FROM (SELECT eid, max(salary) AS salary FROM paychecks
+               WHERE pay_check_day >= DATE '2026-10-01' AND pay_check_day < DATE '2027-01-01'
+                 AND eid IN (SELECT eid FROM employees)
+               GROUP BY eid, date_trunc('month', pay_check_day))
          GROUP BY eid),
 t AS (SELECT paid.*, CASE WHEN eid IN (SELECT chief_id FROM departments WHERE chief_id IS NOT NULL) THEN 'chief'
                           WHEN eid IN (SELECT eid FROM employees WHERE position_id IN

@@ -3,12 +3,10 @@
 A change of a band's minimum rescales every salary inside the band's *current*
 bounds, whatever the person's category, and later changes see the salaries left
 by earlier ones. That order dependence is a fold: the ordered list of band
-changes (a small table, checked against ``MAX_FOLD_STEPS``) is built once as a
-sorted array and attached to every employee row as a scalar subquery; each
-salary is then folded through the list with ``aggregate``. Employee rows are
-never shuffled. A longer list is folded in consecutive chunks of at most
-``MAX_FOLD_STEPS`` steps, cutting lineage between chunks, which gives the same
-result.
+changes is cut into chunks of ``CHUNK_STEPS``. Each chunk is attached to every
+employee row as a sorted array (a scalar subquery), and the salary is folded
+through it with ``aggregate``. Employee rows are never shuffled, and lineage is
+cut between chunks.
 """
 
 from __future__ import annotations
@@ -23,7 +21,8 @@ from rosterlab.functions.money import MONEY_TYPE, mul_round4, rescale
 from rosterlab.functions.text import rtrim
 from rosterlab.session import cut_lineage
 
-MAX_FOLD_STEPS = 10_000
+#: Changes that are folded over the salaries at once.
+CHUNK_STEPS = 10_000
 
 
 def _fold(salary: Column, steps: Column) -> Column:
@@ -38,20 +37,15 @@ def _fold(salary: Column, steps: Column) -> Column:
 
 def fold_salaries(employees: DataFrame, steps: DataFrame, out_col: str = "salary_after") -> DataFrame:
     """Add ``out_col``: each salary after all ``steps`` (ord, lo, hi, new_min) in ``ord`` order."""
-    n = steps.count()
-    if n <= MAX_FOLD_STEPS:
-        arr = steps.agg(F.array_sort(F.collect_list(F.struct("ord", "lo", "hi", "new_min")))).scalar()
-        # The array is projected first: a subquery may not sit inside a lambda.
-        return employees.withColumn("_steps", arr).withColumn(out_col, _fold(F.col("salary"), F.col("_steps"))).drop("_steps")
-    numbered = steps.withColumn("_chunk", F.floor((F.dense_rank().over(Window.orderBy("ord")) - 1) / MAX_FOLD_STEPS))
-    numbered = cut_lineage(numbered)
-    chunks = (n + MAX_FOLD_STEPS - 1) // MAX_FOLD_STEPS
+    place = F.dense_rank().over(Window.orderBy("ord")) - 1  # over the list of changes, not the staff
+    numbered = cut_lineage(steps.withColumn("_chunk", F.floor(place / CHUNK_STEPS)))
     current = employees.withColumn(out_col, F.col("salary"))
-    for k in range(chunks):
+    for k in range(1 + (numbered.agg(F.max("_chunk")).first()[0] or 0)):
+        current = cut_lineage(current) if k else current
         part = numbered.filter(F.col("_chunk") == k)
+        # The array is projected first: a subquery may not sit inside a lambda.
         arr = part.agg(F.array_sort(F.collect_list(F.struct("ord", "lo", "hi", "new_min")))).scalar()
-        current = current.withColumn("_steps", arr)
-        current = cut_lineage(current.withColumn(out_col, _fold(F.col(out_col), F.col("_steps"))).drop("_steps"))
+        current = current.withColumn("_steps", arr).withColumn(out_col, _fold(F.col(out_col), F.col("_steps"))).drop("_steps")
     return current
 
 

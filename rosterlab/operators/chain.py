@@ -16,8 +16,6 @@ from pyspark.sql import functions as F
 
 from rosterlab.session import cut_lineage
 
-MAX_STEPS = 1_000_000
-
 
 def chiefs(employees: DataFrame) -> DataFrame:
     """One row per distinct id: its chief (smallest non-NULL chief id) and whether that chief exists."""
@@ -35,7 +33,7 @@ def reporting_chain(employees: DataFrame) -> DataFrame:
         F.col("eid").alias("start"), F.col("eid").alias("cur"), F.lit(0).alias("depth"), F.array("eid").alias("path")
     )
     done: DataFrame | None = None
-    for _ in range(MAX_STEPS):
+    while True:
         step = walking.join(nodes.withColumnRenamed("eid", "cur"), "cur")
         end = (
             F.when(F.col("chief").isNull(), "TOP")

@@ -58,7 +58,9 @@ def judge_move_batch(
         ["move_id"]
     )
     per_board = batch.groupBy("board_id").agg(F.count(F.lit(1)).alias("_n"))
-    colours = _colours(chessmen)
+    boards = batch.select("board_id").distinct()
+    placements = placements.join(boards, "board_id", "left_semi")
+    colours = _colours(chessmen.join(boards, "board_id", "left_semi"))
     movers = placements.select("board_id", "cid", F.lit(True).alias("_on_board")).join(
         colours, ["board_id", "cid"], "left"
     )

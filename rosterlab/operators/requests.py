@@ -257,7 +257,7 @@ def transfer(transfers: DataFrame, employees: DataFrame, vacancies: DataFrame) -
     """
     per_eid = transfers.filter(F.col("eid").isNotNull()).groupBy("eid").agg(F.count(F.lit(1)).alias("_n"))
     known = employees.select("eid").distinct().withColumn("_known", F.lit(True))
-    open_slot = slot_quota(vacancies).filter(F.col("_quota") != 0).select("dep_id", "position_id", F.lit(True).alias("_slot"))
+    open_slot = vacancies.filter("quantity <> 0").select("dep_id", "position_id", F.lit(True).alias("_slot")).distinct()
     status = (
         F.when(F.col("_n") > 1, "DUPLICATE_REQUEST")
         .when(F.col("_known").isNull(), "NO_DATA_FOUND")
@@ -288,7 +288,7 @@ def transfer(transfers: DataFrame, employees: DataFrame, vacancies: DataFrame) -
 TRANSFER_BATCH_SQL = f"""
 WITH t AS {_kind_sql('TRANSFER')},
 n AS (SELECT eid, count(*) AS n FROM t WHERE eid IS NOT NULL GROUP BY eid),
-s AS (SELECT dep_id, position_id FROM vacancies GROUP BY ALL HAVING max(quantity) <> 0)
+s AS (SELECT dep_id, position_id FROM vacancies GROUP BY ALL HAVING bool_or(quantity <> 0))
 SELECT t.req_id, t.eid, t.dep_id, t.position_id,
   CASE WHEN n.n > 1 THEN 'DUPLICATE_REQUEST'
        WHEN NOT EXISTS (SELECT 1 FROM employees e WHERE e.eid = t.eid) THEN 'NO_DATA_FOUND'

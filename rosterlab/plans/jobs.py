@@ -8,7 +8,7 @@ returned DataFrame is read back from the snapshot, so it is what was written.
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import date, datetime, timezone
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,8 +32,8 @@ AS_OF = date(2026, 12, 15)
 OPEN_YEAR = 2026
 
 
-def _writer(spark: SparkSession, job: str, out: str | None, snapshot_id: str | None = None) -> SnapshotWriter:
-    return SnapshotWriter(spark, f"{(out or output_root(spark)).rstrip('/')}/{job}", snapshot_id)
+def _writer(spark: SparkSession, job: str, out: str | None) -> SnapshotWriter:
+    return SnapshotWriter(spark, f"{(out or output_root(spark)).rstrip('/')}/{job}")
 
 
 def _bands(spark: SparkSession, base: str) -> DataFrame:
@@ -92,15 +92,17 @@ def paycheck_dedup(spark: SparkSession, base: str, out: str | None = None) -> Da
 def ingest_workforce(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Read the six workforce tables with declared types, right-trim text, write typed copies.
 
-    The snapshot id is fixed, so a rerun overwrites the copies instead of adding to them.
+    Each run writes a new snapshot, which replaces the earlier one as the current snapshot
+    once it is complete. An empty table is reported too.
     """
-    w = _writer(spark, "ingest_workforce", out, snapshot_id="current")
+    w = _writer(spark, "ingest_workforce", out)
     counts = []
     for name in WORKFORCE_TABLES:
         raw = load_table(spark, base, name)
         written = w.write(name, rtrim_text_columns(raw))
-        counts.append(raw.select(F.lit(name).alias("table_name"), F.lit(1).alias("r"), F.lit(0).alias("w")))
-        counts.append(written.select(F.lit(name).alias("table_name"), F.lit(0).alias("r"), F.lit(1).alias("w")))
+        rows = F.count(F.lit(1))
+        counts.append(raw.agg(rows.alias("r")).select(F.lit(name).alias("table_name"), "r", F.lit(0).alias("w")))
+        counts.append(written.agg(rows.alias("w")).select(F.lit(name).alias("table_name"), F.lit(0).alias("r"), "w"))
     w.commit()
     union = counts[0]
     for c in counts[1:]:
@@ -135,18 +137,13 @@ def admit_by_band(spark: SparkSession, base: str) -> DataFrame:
     return Rq.admit_by_band(_hires(spark, base), _bands(spark, base))
 
 
-def hire_batch(
-    spark: SparkSession, base: str, as_of: date = AS_OF, out: str | None = None, ledger: DataFrame | None = None
-) -> DataFrame:
+def hire_batch(spark: SparkSession, base: str, as_of: date = AS_OF, out: str | None = None) -> DataFrame:
     """Hire queued requests that pass the quota check and publish the new employees.
 
-    ``ledger`` (the ``hired_requests`` table of an earlier run) lists requests
-    already hired; they are skipped, so rerunning on the new snapshot hires no
-    request twice.
+    The snapshot is a complete input for the next run. Accepted requests have left its
+    queue, so a rerun on it hires nobody twice.
     """
     hires = _hires(spark, base)
-    if ledger is not None:
-        hires = hires.join(ledger.select("req_id"), "req_id", "left_anti")
     employees = load_table(spark, base, "employees")
     result = Rq.hire(
         hires,
@@ -159,8 +156,10 @@ def hire_batch(
     w = _writer(spark, "hire_batch", out)
     outcomes = w.write("hire_outcomes", result.outcomes)
     w.write("employees", employees.unionByName(Rq.new_employee_rows(outcomes, hires, as_of)))
-    done = outcomes.filter(F.col("status") == "ACCEPTED").select("req_id", "eid")
-    w.write("hired_requests", done if ledger is None else ledger.select("req_id", "eid").unionByName(done))
+    hired = outcomes.filter(F.col("status") == "ACCEPTED").select("req_id")
+    w.write("staff_requests", load_table(spark, base, "staff_requests").join(hired, "req_id", "left_anti"))
+    for name in ("vacancies", "departments", "positions", "pay_categories"):
+        w.write(name, load_table(spark, base, name))
     w.commit()
     return outcomes
 
@@ -235,8 +234,8 @@ def fill_paychecks(
 def apply_move_batch(
     spark: SparkSession,
     base: str,
-    start: datetime = datetime(2026, 12, 31),
-    end: datetime = datetime(2027, 1, 1),
+    start: datetime = datetime(2026, 12, 31, tzinfo=timezone.utc),
+    end: datetime = datetime(2027, 1, 1, tzinfo=timezone.utc),
     out: str | None = None,
 ) -> DataFrame:
     """Apply one day's move requests and publish the new placements."""

@@ -8,6 +8,7 @@ so a reader either sees all tables of the snapshot or (without the marker) none.
 
 from __future__ import annotations
 
+import time
 import uuid
 from collections.abc import Iterable, Mapping
 
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from rosterlab.sources.schemas import SCHEMAS, schema_of
 
 COMMIT_MARKER = "_snapshot_commit"
+COMMIT_LOG = "_commits"
 
 
 def table_path(base: str, name: str) -> str:
@@ -32,26 +34,21 @@ def load_tables(spark: SparkSession, base: str, names: Iterable[str]) -> dict[st
     return {name: load_table(spark, base, name) for name in names}
 
 
-def publish_snapshot(
-    spark: SparkSession,
-    out_base: str,
-    tables: Mapping[str, DataFrame],
-    snapshot_id: str | None = None,
-) -> str:
-    """Write ``tables`` under ``<out_base>/<snapshot_id>/`` and then the commit marker.
+def publish_snapshot(spark: SparkSession, out_base: str, tables: Mapping[str, DataFrame]) -> str:
+    """Write ``tables`` as one new snapshot under ``out_base``; returns its folder."""
+    writer = SnapshotWriter(spark, out_base)
+    for name, df in tables.items():
+        writer.write(name, df)
+    return writer.commit()
+
 
-    Each table is written with mode ``overwrite``, so re-running a job with the
-    same snapshot id replaces rather than appends. The marker records the table
-    names; :func:`read_snapshot` refuses a snapshot without it. Returns the
-    snapshot folder.
+def current_snapshot(spark: SparkSession, out_base: str) -> str:
+    """Folder of the snapshot that was committed last under ``out_base``.
+
+    A run that fails before its commit leaves the earlier snapshot current and unchanged.
     """
-    snapshot_id = snapshot_id or uuid.uuid4().hex
-    folder = f"{out_base.rstrip('/')}/{snapshot_id}"
-    for name, df in tables.items():
-        df.write.mode("overwrite").parquet(table_path(folder, name))
-    marker = spark.createDataFrame([(name,) for name in tables], "table_name string")
-    marker.coalesce(1).write.mode("overwrite").json(f"{folder}/{COMMIT_MARKER}")
-    return folder
+    commits = spark.read.schema("folder string, committed_at bigint").json(f"{out_base.rstrip('/')}/{COMMIT_LOG}")
+    return commits.agg(F.max_by("folder", "committed_at")).first()[0]
 
 
 def read_snapshot(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -73,18 +70,21 @@ class SnapshotWriter:
     :meth:`commit` writes the marker.
     """
 
-    def __init__(self, spark: SparkSession, out_base: str, snapshot_id: str | None = None):
+    def __init__(self, spark: SparkSession, out_base: str):
         self.spark = spark
-        self.folder = f"{out_base.rstrip('/')}/{snapshot_id or uuid.uuid4().hex}"
+        self.base = out_base.rstrip("/")
+        self.folder = f"{self.base}/{uuid.uuid4().hex}"
         self.names: list[str] = []
 
     def write(self, name: str, df: DataFrame) -> DataFrame:
         path = table_path(self.folder, name)
-        df.write.mode("overwrite").parquet(path)
+        df.write.parquet(path)
         self.names.append(name)
         return self.spark.read.parquet(path)
 
     def commit(self) -> str:
         marker = self.spark.createDataFrame([(n,) for n in self.names], "table_name string")
-        marker.coalesce(1).write.mode("overwrite").json(f"{self.folder}/{COMMIT_MARKER}")
+        marker.coalesce(1).write.json(f"{self.folder}/{COMMIT_MARKER}")
+        entry = self.spark.createDataFrame([(self.folder, time.time_ns())], "folder string, committed_at bigint")
+        entry.coalesce(1).write.mode("append").json(f"{self.base}/{COMMIT_LOG}")
         return self.folder

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import hashlib
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StructField, StructType
 
 from rosterlab.session import output_root
 from rosterlab.sources.schemas import schema_of
@@ -41,11 +43,28 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     )
 
 
+def stored_batch(df: DataFrame, path: str, batch_id: int) -> DataFrame:
+    """Write one micro-batch's rows with :func:`write_batch` and read them back."""
+    write_batch(df, path, batch_id)
+    schema = StructType([*df.schema.fields, StructField("batch_id", LongType())])
+    return df.sparkSession.read.schema(schema).parquet(path).filter(F.col("batch_id") == batch_id).drop("batch_id")
+
+
 def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """All micro-batch outputs written under ``path`` (empty if none yet)."""
     return spark.read.schema(f"{schema}, batch_id bigint").parquet(path)
 
 
+def stored_batches(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
+    """Like :func:`read_batches`, but null before the first output; other errors are raised."""
+    try:
+        return read_batches(spark, path, schema)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def run_until_caught_up(query: StreamingQuery) -> None:
     """Wait for an ``availableNow`` query to process everything present and stop."""
     query.awaitTermination()

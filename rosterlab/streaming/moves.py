@@ -2,28 +2,35 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterlab.operators import moves as M
 from rosterlab.sources.tables import load_table
-from rosterlab.streaming.common import read_batches, run_until_caught_up, stream_dir, table_stream, write_batch
-
-
-def _distinct_moves(spark: SparkSession, base: str, lateness: str, max_files: int | None) -> DataFrame:
+from rosterlab.streaming.common import (
+    read_batches,
+    run_until_caught_up,
+    stored_batch,
+    stored_batches,
+    stream_dir,
+    table_stream,
+    write_batch,
+)
+
+
+def _distinct_moves(spark: SparkSession, base: str, lateness_hours: int, max_files: int | None) -> DataFrame:
     # A copy carries the same moved_at, so keying on (move_id, moved_at) lets the
-    # watermark expire the deduplication state after the allowed lateness.
+    # watermark expire the deduplication state after the allowed lateness. A row at the
+    # watermark itself is dropped, so it stays one second behind the limit.
     return (
         table_stream(spark, base, "moves", max_files)
-        .withWatermark("moved_at", lateness)
+        .withWatermark("moved_at", f"{lateness_hours * 3600 + 1} seconds")
         .dropDuplicates(["move_id", "moved_at"])
     )
 
 
 def moves_per_board_day_stream(
-    spark: SparkSession, base: str, out: str | None = None, lateness: str = "6 hours", max_files: int | None = None
+    spark: SparkSession, base: str, out: str | None = None, lateness_hours: int = 6, max_files: int | None = None
 ) -> DataFrame:
     """Distinct moves per board and UTC day from the move feed.
 
@@ -40,7 +47,7 @@ def moves_per_board_day_stream(
         write_batch(partial, counts_path, batch_id)
 
     query = (
-        _distinct_moves(spark, base, lateness, max_files)
+        _distinct_moves(spark, base, lateness_hours, max_files)
         .writeStream.foreachBatch(publish)
         .option("checkpointLocation", f"{d}/_checkpoint")
         .trigger(availableNow=True)
@@ -66,58 +73,56 @@ def moves_stream(
     positions, the held-back moves and the outcomes are written under the
     batch id, and each batch starts from the previous batch's tables, so a
     replayed batch recomputes the same result. When the feed is caught up the
-    held-back moves are applied too.
+    held-back moves are applied too; their outcomes and the positions after them are
+    written as provisional ones (``held_outcomes``, ``current``) under the last batch id,
+    since an earlier move can still change them.
     """
     d = stream_dir(spark, "moves_stream", base, out)
     chessmen = load_table(spark, base, "chessmen")
     placements = load_table(spark, base, "placements").select("board_id", "cid", "x", "y")
-    paths = {k: f"{d}/{k}" for k in ("positions", "pending", "outcomes", "progress", "replay")}
-
-    def state_before(batch_id: int) -> tuple[DataFrame, DataFrame, object]:
-        try:
-            progress = read_batches(spark, paths["progress"], "newest timestamp").filter(F.col("batch_id") < batch_id)
-            last = progress.agg(F.max("batch_id")).first()[0]
-        except Exception:
-            last = None
+    paths = {k: f"{d}/{k}" for k in ("positions", "pending", "arrived", "outcomes", "progress", "replay", "held_replay", "held_outcomes", "current")}
+
+    def state_before(batch_id: int) -> tuple[DataFrame, DataFrame, int | None, int | None]:
+        """Positions, held-back moves, the newest time (microseconds) and id of the batch before."""
+        progress = stored_batches(spark, paths["progress"], "newest bigint")
+        last = progress and progress.filter(F.col("batch_id") < batch_id).agg(F.max_by(F.struct("batch_id", "newest"), "batch_id")).first()[0]
         if last is None:
-            empty = spark.createDataFrame([], _PENDING)
-            return placements, empty, None
-        pos = read_batches(spark, paths["positions"], _POSITIONS).filter(F.col("batch_id") == last).drop("batch_id")
-        pend = read_batches(spark, paths["pending"], _PENDING).filter(F.col("batch_id") == last).drop("batch_id")
-        newest = progress.filter(F.col("batch_id") == last).first()["newest"]
-        return pos, pend, newest
+            return placements, spark.createDataFrame([], _PENDING), None, None
+        pos = read_batches(spark, paths["positions"], _POSITIONS).filter(F.col("batch_id") == last.batch_id).drop("batch_id")
+        pend = read_batches(spark, paths["pending"], _PENDING).filter(F.col("batch_id") == last.batch_id).drop("batch_id")
+        return pos, pend, last.newest, last.batch_id
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        positions, pending, newest = state_before(batch_id)
-        arrived = batch.select("move_id", "board_id", "cid", "x", "y", "moved_at")
-        batch_newest = arrived.agg(F.max("moved_at")).first()[0]
-        newest = max(t for t in (newest, batch_newest) if t is not None) if (newest or batch_newest) else None
+        positions, pending, newest, _ = state_before(batch_id)
+        arrived = stored_batch(batch.select("move_id", "board_id", "cid", "x", "y", "moved_at"), paths["arrived"], batch_id)
+        batch_newest = arrived.agg(F.unix_micros(F.max("moved_at"))).first()[0]
+        newest = max((t for t in (newest, batch_newest) if t is not None), default=None)
         waiting = pending.unionByName(arrived)
-        if newest is None:
-            due, held = waiting.limit(0), waiting
-        else:
-            cutoff = newest - timedelta(hours=lateness_hours)
-            due = waiting.filter(F.col("moved_at") < F.lit(cutoff))
-            held = waiting.filter(F.col("moved_at") >= F.lit(cutoff))
+        cutoff = F.timestamp_micros(F.lit(newest).cast("bigint")) - F.make_interval(hours=F.lit(lateness_hours))
+        is_due = F.coalesce(F.col("moved_at") < cutoff, F.lit(False))
+        due, held = waiting.filter(is_due), waiting.filter(~is_due)
         # Only boards with due moves go through the replay; the rest carry over.
         touched = due.select("board_id").distinct()
         replayed = M.replay_moves(due, positions.join(touched, "board_id", "left_semi"), chessmen)
         # The replay runs once; outcomes and positions are read from its output.
-        write_batch(replayed, paths["replay"], batch_id)
-        replayed = spark.read.parquet(paths["replay"]).filter(F.col("batch_id") == batch_id).drop("batch_id")
+        replayed = stored_batch(replayed, paths["replay"], batch_id)
         write_batch(M.replay_outcomes(replayed), paths["outcomes"], batch_id)
         carried = positions.join(touched, "board_id", "left_anti")
         write_batch(M.final_positions(replayed).unionByName(carried), paths["positions"], batch_id)
         write_batch(held, paths["pending"], batch_id)
-        write_batch(spark.createDataFrame([(newest,)], "newest timestamp"), paths["progress"], batch_id)
+        write_batch(spark.createDataFrame([(newest,)], "newest bigint"), paths["progress"], batch_id)
 
     query = (
-        _distinct_moves(spark, base, f"{lateness_hours} hours", max_files)
+        _distinct_moves(spark, base, lateness_hours, max_files)
         .writeStream.foreachBatch(publish)
         .option("checkpointLocation", f"{d}/_checkpoint")
         .trigger(availableNow=True)
         .start()
     )
     run_until_caught_up(query)
-    positions, pending, _ = state_before(1 << 62)
-    return M.final_positions(M.replay_moves(pending, positions, chessmen))
+    positions, pending, _, last = state_before(1 << 62)
+    if last is None:
+        return placements
+    replayed = stored_batch(M.replay_moves(pending, positions, chessmen), paths["held_replay"], last)
+    write_batch(M.replay_outcomes(replayed), paths["held_outcomes"], last)
+    return stored_batch(M.final_positions(replayed), paths["current"], last)

@@ -14,41 +14,34 @@ TOTALS_SCHEMA = (
 )
 
 
-def payroll_stream_totals(
-    spark: SparkSession, base: str, out: str | None = None, lateness: str = "62 days", max_files: int | None = None
-) -> DataFrame:
+def payroll_stream_totals(spark: SparkSession, base: str, out: str | None = None, max_files: int | None = None) -> DataFrame:
     """Stream ``paychecks`` and publish month totals after every micro-batch.
 
-    Exact repeats are dropped in the stream (state bounded by ``lateness`` on the
-    pay day; a repeat older than that is dropped as late, which is also right).
-    Each micro-batch appends its new distinct rows, partitioned by month, and
-    recomputes the totals of just the months it touched, overwriting those
-    month partitions. The returned frame reads the published totals.
+    Each micro-batch stores its rows by month and recomputes the totals of the months it
+    touched from everything stored for them. Repeats are removed there, so a row counts
+    once whenever it and its repeats arrive; there is no limit to lateness. The returned
+    frame reads the published totals.
     """
     d = stream_dir(spark, "payroll_stream_totals", base, out)
     rows_path, totals_path = f"{d}/rows", f"{d}/totals"
-    fresh = (
-        table_stream(spark, base, "paychecks", max_files)
-        .withColumn("_t", F.col("pay_check_day").cast("timestamp"))
-        .withWatermark("_t", lateness)
-        .dropDuplicates(["eid", "pay_check_day", "salary", "bonus", "_t"])
-        .drop("_t")
-    )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        new = batch.withColumn("month", F.trunc("pay_check_day", "month"))
         (
-            new.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+            batch.distinct()
+            .withColumn("month", F.trunc("pay_check_day", "month"))
+            .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("month", "batch_id")
             .parquet(rows_path)
         )
-        months = new.select("month").distinct()
-        stored = spark.read.schema(f"{ROWS_SCHEMA}, batch_id bigint").parquet(rows_path)
+        rows = spark.read.schema(f"{ROWS_SCHEMA}, batch_id bigint").parquet(rows_path)
+        # A list of calendar months: it selects their folders, all others stay unread.
+        months = [r.month for r in rows.filter(F.col("batch_id") == batch_id).select("month").distinct().collect()]
+        touched = rows.filter(F.col("month").isin(months) | (F.col("month").isNull() & F.lit(None in months)))
+        stored = touched.drop("batch_id").distinct()
         totals = (
-            stored.join(months, "month", "left_semi")
-            .groupBy("month")
+            stored.groupBy("month")
             .agg(
                 F.count_distinct("eid").alias("n_employees"),
                 F.count(F.lit(1)).alias("n_rows"),
@@ -59,7 +52,8 @@ def payroll_stream_totals(
         totals.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(totals_path)
 
     query = (
-        fresh.writeStream.foreachBatch(publish)
+        table_stream(spark, base, "paychecks", max_files)
+        .writeStream.foreachBatch(publish)
         .option("checkpointLocation", f"{d}/_checkpoint")
         .trigger(availableNow=True)
         .start()

@@ -7,7 +7,14 @@ from pyspark.sql import functions as F
 
 from rosterlab.operators import requests as Rq
 from rosterlab.sources.tables import load_table
-from rosterlab.streaming.common import read_batches, run_until_caught_up, stream_dir, table_stream, write_batch
+from rosterlab.streaming.common import (
+    read_batches,
+    run_until_caught_up,
+    stored_batches,
+    stream_dir,
+    table_stream,
+    write_batch,
+)
 
 CHECKED = (
     "req_id bigint, requested_at timestamp, kind string, eid bigint, first_name string, last_name string, "
@@ -16,21 +23,17 @@ CHECKED = (
 )
 
 
-def _distinct_requests(spark: SparkSession, base: str, lateness: str, max_files: int | None) -> DataFrame:
-    return (
-        table_stream(spark, base, "staff_requests", max_files)
-        .withWatermark("requested_at", lateness)
-        .dropDuplicates(["req_id", "requested_at"])
-    )
+def _distinct_requests(spark: SparkSession, base: str, max_files: int | None) -> DataFrame:
+    """Each request when it is first seen, however late; the stream keeps the ids it has seen."""
+    return table_stream(spark, base, "staff_requests", max_files).dropDuplicates(["req_id"])
 
 
 def staff_requests_stream(
-    spark: SparkSession, base: str, out: str | None = None, lateness: str = "10 days", max_files: int | None = None
+    spark: SparkSession, base: str, out: str | None = None, max_files: int | None = None
 ) -> DataFrame:
     """Validate requests as they arrive; write valid rows and a quarantine per micro-batch.
 
-    Requests up to ``lateness`` older than the newest seen are still accepted; a
-    repeated req_id is emitted once.
+    Requests are accepted however late they arrive; a repeated req_id is emitted once.
     """
     d = stream_dir(spark, "staff_requests_stream", base, out)
 
@@ -42,7 +45,7 @@ def staff_requests_stream(
         write_batch(stored.filter(~F.col("valid")).drop("valid", "batch_id"), f"{d}/quarantine", batch_id)
 
     query = (
-        _distinct_requests(spark, base, lateness, max_files)
+        _distinct_requests(spark, base, max_files)
         .writeStream.foreachBatch(publish)
         .option("checkpointLocation", f"{d}/_checkpoint")
         .trigger(availableNow=True)
@@ -56,7 +59,7 @@ OUTCOME = "req_id bigint, dep_id bigint, position_id bigint, status string"
 
 
 def hire_stream(
-    spark: SparkSession, base: str, out: str | None = None, lateness: str = "10 days", max_files: int | None = None
+    spark: SparkSession, base: str, out: str | None = None, max_files: int | None = None
 ) -> DataFrame:
     """Admit hire requests against slot quotas as they arrive.
 
@@ -72,15 +75,11 @@ def hire_stream(
     vacancies, employees = load_table(spark, base, "vacancies"), load_table(spark, base, "employees")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        try:
-            earlier = read_batches(spark, path, OUTCOME).filter(F.col("batch_id") < batch_id)
-            earlier.limit(1).count()
-        except Exception:
-            earlier = None
+        earlier = stored_batches(spark, path, OUTCOME)
         judged = None
         if earlier is not None:
             judged = (
-                earlier.filter(F.col("status") != "NO_SUCH_SLOT")
+                earlier.filter((F.col("batch_id") < batch_id) & (F.col("status") != "NO_SUCH_SLOT"))
                 .groupBy("dep_id", "position_id")
                 .agg(F.count(F.lit(1)).alias("n_judged"))
             )
@@ -88,7 +87,7 @@ def hire_stream(
         write_batch(Rq.admit_by_quota(hires, vacancies, employees, judged).select(*OUTCOME_COLUMNS), path, batch_id)
 
     query = (
-        _distinct_requests(spark, base, lateness, max_files)
+        _distinct_requests(spark, base, max_files)
         .writeStream.foreachBatch(publish)
         .option("checkpointLocation", f"{d}/_checkpoint")
         .trigger(availableNow=True)

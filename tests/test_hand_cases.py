@@ -85,7 +85,8 @@ def _ids(df, col="eid"):
 
 
 def test_reports(t):
-    assert t["positions"].count() == 4 and t["departments"].count() == 3
+    assert sorted(r[0] for r in reports.list_positions(t["positions"]).select("pos_name").collect()) == ["Engineer", "Head", "Intern", "Recruiter"]
+    assert {r[0] for r in reports.list_departments(t["departments"]).select("dep_name").collect()} == {"Отдел кадров", "IT", "Archive"}
     assert [(r.pos_name, r.min_salary, r.max_salary) for r in staffing.open_positions(t["bands"], t["vacancies"], t["employees"]).collect()] == [("Engineer", D(9000), D(20000))]
     assert _ids(reports.employees_in_category(t["employees"], t["bands"], SPEC)) == [3, 6, 16]
     assert _ids(reports.department_roster(t["employees"], t["departments"], "Отдел кадров")) == [1, 3]

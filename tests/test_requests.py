@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from rosterlab.functions.ranking import ranked_in_time_order
 from rosterlab.operators import cleaning, requests
 from rosterlab.plans import jobs as J
-from rosterlab.sources.tables import read_snapshot
+from rosterlab.sources.schemas import SCHEMAS
+from rosterlab.sources.tables import current_snapshot, read_snapshot
 from tests.conftest import assert_same, data_dir, duck_for
 
 CASES = [
@@ -54,19 +55,34 @@ def test_hire_rerun_hires_nobody_twice(spark, tmp_path):
     first = J.hire_batch(spark, base, out=str(tmp_path))
     hired = first.filter(F.col("status") == "ACCEPTED").count()
     assert hired > 0
-    folder = next(p for p in (tmp_path / "hire_batch").iterdir())
-    ledger = read_snapshot(spark, str(folder), "hired_requests")
-    employees = read_snapshot(spark, str(folder), "employees")
+    folder = current_snapshot(spark, str(tmp_path / "hire_batch"))
+    employees = read_snapshot(spark, folder, "employees")
     assert employees.count() == spark.read.parquet(f"{base}/employees.parquet").count() + hired
-    again = J.hire_batch(spark, base, out=str(tmp_path / "again"), ledger=ledger)
-    assert again.join(ledger, "req_id", "left_semi").count() == 0
+    again = J.hire_batch(spark, folder, out=str(tmp_path / "again"))
+    assert again.join(first.filter("status = 'ACCEPTED'"), "req_id", "left_semi").count() == 0
+
+
+def test_transfer_to_a_slot_with_quotas_zero_and_minus_one(spark):
+    # Made-up rows: one slot is listed with quotas 0 and -1, another with 0 only.
+    asked = spark.createDataFrame([(1, 10, 1, 1), (2, 11, 1, 2)], "req_id long, eid long, dep_id long, position_id long")
+    staff = spark.createDataFrame([(10,), (11,)], "eid long")
+    for f in SCHEMAS["employees"].fields[1:]:
+        staff = staff.withColumn(f.name, F.lit(None).cast(f.dataType))
+    slots = spark.createDataFrame([(1, 1, 0), (1, 1, -1), (2, 1, 0)], "position_id long, dep_id long, quantity int")
+    got = {r.req_id: r.status for r in requests.transfer(asked, staff, slots).outcomes.collect()}
+    assert got == {1: "ACCEPTED", 2: "NO_SUCH_SLOT"}
+
+
+def test_move_batch_window_is_in_utc():
+    defaults = J.apply_move_batch.__defaults__
+    assert [d.utcoffset() for d in defaults[:2]] == [timedelta(0), timedelta(0)]
 
 
 def test_fill_paychecks_second_run_adds_nothing(spark, tmp_path):
     base = data_dir("sf0.01")
     added = J.fill_paychecks(spark, base, out=str(tmp_path))
     assert added.count() > 0
-    folder = str(next((tmp_path / "fill_paychecks").iterdir()))
+    folder = current_snapshot(spark, str(tmp_path / "fill_paychecks"))
     # Lay the new pay table next to the other inputs and run again.
     staged = tmp_path / "staged"
     for t in ("staff_requests", "employees"):
@@ -83,7 +99,7 @@ def test_ingest_keeps_every_row(spark, folder, tmp_path):
         assert read == written == con.execute(f"SELECT count(*) FROM {t}").fetchone()[0]
     # Rerun replaces the copies.
     J.ingest_workforce(spark, data_dir(folder), out=str(tmp_path))
-    copy = spark.read.parquet(str(tmp_path / "ingest_workforce" / "current" / "employees.parquet"))
+    copy = read_snapshot(spark, current_snapshot(spark, str(tmp_path / "ingest_workforce")), "employees")
     assert copy.count() == got["employees"][0]
     assert copy.filter(F.col("last_name").endswith(" ")).count() == 0
 
@@ -96,7 +112,7 @@ def test_apply_staff_requests_judges_every_request_once(spark, folder, tmp_path)
     n = con.execute("SELECT count(DISTINCT req_id) FROM staff_requests").fetchone()[0]
     assert got.count() == n == got.select("req_id").distinct().count()
     top = con.execute("SELECT max(eid) FROM employees").fetchone()[0]
-    folder_out = str(next((tmp_path / "apply_staff_requests").iterdir()))
+    folder_out = current_snapshot(spark, str(tmp_path / "apply_staff_requests"))
     employees = read_snapshot(spark, folder_out, "employees")
     hired = got.filter((F.col("kind") == "HIRE") & (F.col("status") == "ACCEPTED")).count()
     # New ids run on from the previous maximum; later dismissals may remove some again.

@@ -10,7 +10,7 @@ from tests.conftest import data_dir
 
 def test_uncommitted_snapshot_is_not_readable(spark, tmp_path):
     employees = load_table(spark, data_dir("sf0.001"), "employees")
-    w = SnapshotWriter(spark, str(tmp_path), "s1")
+    w = SnapshotWriter(spark, str(tmp_path))
     w.write("employees", employees)
     with pytest.raises(Exception):
         read_snapshot(spark, w.folder, "employees")

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import date, datetime, timedelta
+from decimal import Decimal
 
 import pytest
 
 from rosterlab.operators import grid, payroll, requests
 from rosterlab.operators import moves as M
 from rosterlab.plans import streams as St
+from rosterlab.sources.schemas import SCHEMAS
 from rosterlab.sources.tables import load_table
 from tests.conftest import assert_same, data_dir, duck_for, rows_of
 
@@ -86,7 +88,7 @@ def test_streams_over_several_micro_batches(spark, folder, tmp_path):
     assert_same(intake, con, requests.STAFF_REQUEST_INTAKE_SQL)
 
 
-def _arrival_order_admission(base, parts=4, lateness=timedelta(days=10)):
+def _arrival_order_admission(base, parts=4):
     """Admission judged slice by slice in stored order, as the stream sees the feed."""
     import os
 
@@ -104,19 +106,14 @@ def _arrival_order_admission(base, parts=4, lateness=timedelta(days=10)):
         if e["dep_id"] is not None:
             heads.setdefault((e["dep_id"], e["position_id"]), set()).add(e["eid"])
     step = -(-len(reqs) // parts)
-    seen, judged, newest, out = set(), {}, None, {}
+    seen, judged, out = set(), {}, {}
     for k in range(parts):
         batch = reqs[k * step:(k + 1) * step]
-        mark = None if newest is None else newest - lateness
         kept = {}
         for r in batch:
-            key = (r["req_id"], r["requested_at"])
-            if (mark is not None and r["requested_at"] < mark) or key in seen:
-                continue
-            seen.add(key)
-            kept.setdefault(r["req_id"], r)
-        for r in batch:
-            newest = r["requested_at"] if newest is None else max(newest, r["requested_at"])
+            if r["req_id"] not in seen:
+                kept.setdefault(r["req_id"], r)
+        seen.update(kept)
         hires = sorted((r for r in kept.values() if r["kind"].strip().upper() == "HIRE"),
                        key=lambda r: (r["requested_at"], r["req_id"]))
         for r in hires:
@@ -136,3 +133,46 @@ def test_hire_stream_over_several_micro_batches(spark, folder, tmp_path):
     feed = _split_feed(base, tmp_path / "feed")
     got = {r.req_id: r.status for r in St.hire_stream(spark, feed, out=str(tmp_path / "out"), max_files=1).collect()}
     assert got == _arrival_order_admission(base)
+
+
+def _write_feed(spark, folder, name, files):
+    """Each list of rows becomes a file; later files are seen later."""
+    import os
+    import time
+
+    import pyarrow.parquet as pq
+
+    (folder / f"{name}.parquet").mkdir(parents=True)
+    for n, rows in enumerate(files):
+        path = folder / f"{name}.parquet" / f"part-{n}.parquet"
+        pq.write_table(spark.createDataFrame(rows, SCHEMAS[name]).toArrow(), path)
+        os.utime(path, (time.time() - 100 + n, time.time() - 100 + n))
+
+
+def test_first_time_rows_count_however_late(spark, tmp_path):
+    # Made-up pay rows and requests: the second file holds rows of half a year before, and a repeat.
+    row = (1, date(2026, 12, 1), Decimal(10), None)
+    _write_feed(spark, tmp_path, "paychecks", [[row], [(2, date(2026, 1, 1), Decimal(5), None), row]])
+    totals = St.payroll_stream_totals(spark, str(tmp_path), out=str(tmp_path / "out"), max_files=1)
+    assert {(r.month, r.n_rows) for r in totals.collect()} == {(date(2026, 12, 1), 1), (date(2026, 1, 1), 1)}
+    ask = lambda n, at: (n, at, "DISMISS", n, None, None, None, None, None, None, None)
+    new, old = ask(1, datetime(2026, 12, 1)), ask(2, datetime(2026, 6, 1))
+    _write_feed(spark, tmp_path, "staff_requests", [[new], [old, new]])
+    got = St.staff_requests_stream(spark, str(tmp_path), out=str(tmp_path / "out"), max_files=1)
+    assert sorted(r.req_id for r in got.collect()) == [1, 2]
+
+
+def test_moves_six_hours_late_count_and_all_outcomes_are_stored(spark, tmp_path):
+    # Made-up moves of one piece; the second file holds one exactly six hours late.
+    noon = datetime(2026, 5, 1, 12)
+    move = lambda n, y, at: (n, 1, 1, "a", y, at)
+    _write_feed(spark, tmp_path, "moves", [[move(2, "3", noon)], [move(1, "2", noon - timedelta(hours=6))]])
+    spark.createDataFrame([(1, 1, "a", "1")], SCHEMAS["placements"]).write.parquet(str(tmp_path / "placements.parquet"))
+    spark.createDataFrame([(1, 1, "white ", "pawn  ")], SCHEMAS["chessmen"]).write.parquet(str(tmp_path / "chessmen.parquet"))
+    days = St.moves_per_board_day_stream(spark, str(tmp_path), out=str(tmp_path / "out"), max_files=1)
+    assert [r.n_moves for r in days.collect()] == [2]
+    end = St.moves_stream(spark, str(tmp_path), out=str(tmp_path / "out"), max_files=1)
+    assert [(r.cid, r.y) for r in end.collect()] == [(1, "3")]
+    stored = next((tmp_path / "out" / "moves_stream").iterdir())
+    held = spark.read.parquet(str(stored / "held_outcomes"))
+    assert sorted(r.move_id for r in held.collect()) == [1, 2]
