@@ -26,8 +26,8 @@ from pyspark.sql import types as T
 from rosterlab.llm.words import in_slices
 
 NEVER = np.int64(2**62)
-CACHE_LIMIT = 700_000
-SLICE_CHARS = 4_000_000
+CACHE_LIMIT = 250_000
+SLICE_CHARS = 1_500_000
 MERGE_SYMBOLS = 500_000
 #: Characters that str.split() takes for white space, unlike the vocabulary's own rule.
 SEPARATORS = regex.compile("[\x1c-\x1f]")
