@@ -55,13 +55,21 @@ def approx_active_boards_by_day(moves: DataFrame) -> DataFrame:
 def heavy_boards(moves: DataFrame, share: float = 0.01) -> DataFrame:
     """Boards receiving at least ``share`` of all distinct moves, with their move counts.
 
-    Repeated move rows are collapsed on the narrow ``(move_id, board_id)`` pair with
-    map-side partial aggregation; the per-board counts are then a small table,
-    and the total is attached as a scalar subquery rather than a join. Counts are
-    exact, which is within any tolerance asked of an estimate.
+    Rows per board and a sketch of the number of distinct moves need no shuffle of the
+    moves. Only boards with enough rows can qualify, at most a few over ``1 / share``, and
+    only their moves are then counted exactly. The bound lies five standard errors of the
+    sketch below ``share``, so no board above it is missed; one just below it may appear.
     """
-    per_board = (
-        moves.select("move_id", "board_id").distinct().groupBy("board_id").agg(F.count(F.lit(1)).alias("n_moves"))
+    total = moves.agg(F.approx_count_distinct("move_id", DISTINCT_RSD)).scalar()
+    least = F.lit(share * (1 - 5 * DISTINCT_RSD)) * total
+    rows = moves.groupBy(F.col("board_id").alias("_board")).agg(F.count("move_id").alias("_rows"))
+    busy = rows.filter(F.col("_rows") >= least)
+    return (
+        moves.filter(F.col("move_id").isNotNull())
+        .join(busy, F.col("board_id").eqNullSafe(F.col("_board")), "left_semi")
+        .select("move_id", "board_id")
+        .distinct()
+        .groupBy("board_id")
+        .agg(F.count(F.lit(1)).alias("n_moves"))
+        .filter(F.col("n_moves") >= least)
     )
-    total = per_board.agg(F.sum("n_moves")).scalar()
-    return per_board.filter(F.col("n_moves") >= F.lit(share) * total)
