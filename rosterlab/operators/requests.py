@@ -172,19 +172,21 @@ def hire(
     bands: DataFrame,
     as_of: date,
     hired_on: Column | None = None,
+    last_id: int | None = None,
 ) -> HireResult:
     """Hire every request that passes the quota check.
 
     Accepted requests, in (requested_at, req_id) order, get ids M+1, M+2, ...
     after the largest stored id M (a scalar subquery, no join); salary is the
     band minimum of the position, chief the department's chief, whose trimmed
-    last name is reported (the smallest if the chief's rows disagree).
+    last name is reported (the smallest if the chief's rows disagree). ``last_id``
+    replaces M where people with larger ids have left, so that no id is given twice.
     """
     judged = admit_by_quota(hires, vacancies, employees)
     accepted = ranked_in_time_order(
         judged.filter(F.col("status") == "ACCEPTED"), [], "requested_at", "req_id", "_seq"
     )
-    top = employees.agg(F.coalesce(F.max("eid"), F.lit(0))).scalar()
+    top = F.lit(last_id) if last_id is not None else employees.agg(F.coalesce(F.max("eid"), F.lit(0))).scalar()
     chief_ids = departments.select(F.col("chief_id").alias("eid")).filter(F.col("eid").isNotNull())
     chief_names = (
         employees.join(chief_ids, "eid", "left_semi")

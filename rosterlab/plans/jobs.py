@@ -363,6 +363,8 @@ def apply_staff_requests(
     the order dismissals, successions, transfers, hires, pay fills, and each
     batch keeps request order where it matters (hire ids and quota ranks).
     Tables are checkpointed after every wave, so lineage stays one wave long.
+    New ids follow the largest one ever seen in employees or pay rows, so nobody
+    takes over the id and pay history of a person who left.
     Publishes employees, departments and paychecks together with the outcomes.
     """
     checked = Rq.intake(load_table(spark, base, "staff_requests")).withColumn(
@@ -379,6 +381,8 @@ def apply_staff_requests(
     outcomes = [
         checked.filter(~F.col("valid")).select("req_id", "kind", "wave", F.col("reason").alias("status"))
     ]
+    issued = employees.select("eid").union(paychecks.select("eid"))
+    last_id = issued.agg(F.coalesce(F.max("eid"), F.lit(0))).first()[0]
     waves = [r.wave for r in checked.filter("valid").select("wave").distinct().orderBy("wave").collect()]
     for w in waves:
         batch = checked.filter(F.col("valid") & (F.col("wave") == F.lit(w)))
@@ -398,8 +402,11 @@ def apply_staff_requests(
         moved = Rq.transfer(part["TRANSFER"], employees, vacancies)
         moved_out = cut_lineage(moved.outcomes)
         employees = cut_lineage(moved.employees)
-        hired = Rq.hire(part["HIRE"], vacancies, employees, departments, bands, as_of, F.to_date("requested_at"))
+        hired = Rq.hire(
+            part["HIRE"], vacancies, employees, departments, bands, as_of, F.to_date("requested_at"), last_id
+        )
         hired_out = cut_lineage(hired.outcomes)
+        last_id += hired_out.filter(F.col("status") == "ACCEPTED").count()
         hires_made = Rq.new_employee_rows(hired_out, part["HIRE"], as_of, F.to_date("requested_at"))
         employees = cut_lineage(employees.unionByName(hires_made))
         filled = Rq.fill_paychecks(part["PAY_FILL"], employees, paychecks.unionByName(added), as_of, open_year)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime, timedelta
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -111,10 +112,37 @@ def test_apply_staff_requests_judges_every_request_once(spark, folder, tmp_path)
     con = duck_for(base)
     n = con.execute("SELECT count(DISTINCT req_id) FROM staff_requests").fetchone()[0]
     assert got.count() == n == got.select("req_id").distinct().count()
-    top = con.execute("SELECT max(eid) FROM employees").fetchone()[0]
+    known = {e for (e,) in con.execute("SELECT eid FROM employees UNION SELECT eid FROM paychecks").fetchall() if e is not None}
+    top = max(known)
     folder_out = current_snapshot(spark, str(tmp_path / "apply_staff_requests"))
     employees = read_snapshot(spark, folder_out, "employees")
     hired = got.filter((F.col("kind") == "HIRE") & (F.col("status") == "ACCEPTED")).count()
-    # New ids run on from the previous maximum; later dismissals may remove some again.
+    # New ids run on from the largest id ever used; later dismissals may remove some again.
     new_ids = {r.eid for r in employees.filter(F.col("eid") > top).select("eid").distinct().collect()}
     assert new_ids <= set(range(top + 1, top + hired + 1))
+
+
+def test_nobody_takes_over_the_id_of_a_person_who_left(spark, tmp_path):
+    """Made-up queue: the person with the largest id leaves in one year, and the next year someone is hired."""
+    folder = str(tmp_path / "in")
+    person = ("A", "B", None, 1, 1, None, None, None, datetime(2020, 1, 1).date(), "C", None, "S", "1", None)
+    rows = {
+        "employees": [(1, *person), (50, *person)],
+        "departments": [(1, "Main", 1, "C", None, "S", "1", None)],
+        "vacancies": [(1, 1, 5)],
+        "positions": [(1, "Clerk", None, "Staff")],
+        "pay_categories": [("Staff", 10, 20)],
+        "paychecks": [(50, datetime(2024, 1, 1).date(), None, None)],
+        "staff_requests": [
+            (1, datetime(2024, 1, 5), "DISMISS", 50, None, None, None, None, None, None, None),
+            (2, datetime(2025, 1, 5), "HIRE", None, "New", "Name", 1, 1, None, None, None),
+        ],
+    }
+    for name, found in rows.items():
+        fields = SCHEMAS[name].fields
+        money = [f.name for f in fields if f.dataType.typeName() == "decimal"]
+        found = [tuple(Decimal(v) if f.name in money and v is not None else v for f, v in zip(fields, r)) for r in found]
+        spark.createDataFrame(found, SCHEMAS[name]).write.parquet(f"{folder}/{name}.parquet")
+    J.apply_staff_requests(spark, folder, out=str(tmp_path))
+    employees = read_snapshot(spark, current_snapshot(spark, str(tmp_path / "apply_staff_requests")), "employees")
+    assert {(r.eid, r.first_name) for r in employees.collect()} == {(1, "A"), (51, "New")}
