@@ -251,29 +251,35 @@ class TransferResult(NamedTuple):
     employees: DataFrame
 
 
-def transfer(transfers: DataFrame, employees: DataFrame, vacancies: DataFrame) -> TransferResult:
+def transfer(
+    transfers: DataFrame, employees: DataFrame, vacancies: DataFrame, repeated_moves: bool = False
+) -> TransferResult:
     """Move employees to the requested slot when it exists with a nonzero quota.
 
     Headcount is not checked. Two requests naming the same employee are both
-    DUPLICATE_REQUEST, so accepted moves never conflict.
+    DUPLICATE_REQUEST, so accepted moves never conflict. With ``repeated_moves`` a person
+    may move several times, and the last accepted request decides where they end up.
     """
     per_eid = transfers.filter(F.col("eid").isNotNull()).groupBy("eid").agg(F.count(F.lit(1)).alias("_n"))
     known = employees.select("eid").distinct().withColumn("_known", F.lit(True))
     open_slot = vacancies.filter("quantity <> 0").select("dep_id", "position_id", F.lit(True).alias("_slot")).distinct()
     status = (
-        F.when(F.col("_n") > 1, "DUPLICATE_REQUEST")
+        F.when((F.col("_n") > 1) & F.lit(not repeated_moves), "DUPLICATE_REQUEST")
         .when(F.col("_known").isNull(), "NO_DATA_FOUND")
         .when(F.col("_slot").isNull(), "NO_SUCH_SLOT")
         .otherwise("ACCEPTED")
     )
-    outcomes = (
+    judged = (
         transfers.join(per_eid, "eid", "left")
         .join(known, "eid", "left")
         .join(open_slot, ["dep_id", "position_id"], "left")
-        .select("req_id", "eid", "dep_id", "position_id", status.alias("status"))
+        .withColumn("status", status)
     )
-    moves = outcomes.filter(F.col("status") == "ACCEPTED").select(
-        "eid", F.col("dep_id").alias("_dep"), F.col("position_id").alias("_pos"), F.lit(True).alias("_moved")
+    outcomes = judged.select("req_id", "eid", "dep_id", "position_id", "status")
+    order = F.struct("requested_at", "req_id") if repeated_moves else F.col("req_id")
+    last = F.max_by(F.struct("dep_id", "position_id"), order)
+    moves = judged.filter(F.col("status") == "ACCEPTED").groupBy("eid").agg(last.alias("_to")).select(
+        "eid", F.col("_to.dep_id").alias("_dep"), F.col("_to.position_id").alias("_pos"), F.lit(True).alias("_moved")
     )
     cols = [f.name for f in SCHEMAS["employees"].fields]
     moved = employees.join(moves, "eid", "left").select(

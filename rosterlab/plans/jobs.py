@@ -343,7 +343,18 @@ def quarterly_bonus_tiers(spark: SparkSession, base: str, as_of: date = AS_OF) -
 
 # The whole queue ------------------------------------------------------------------------
 
-_KIND_ORDER = ("DISMISS", "NEW_CHIEF", "TRANSFER", "HIRE", "PAY_FILL")
+_PERSON_KINDS = ("NEW_CHIEF", "TRANSFER", "PAY_FILL", "DISMISS")
+
+
+def _split_at_dismissal(asked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Requests up to the first dismissal of the person they name, and those after it."""
+    person, order = F.coalesce("eid", "new_chief_id"), F.struct("requested_at", "req_id")
+    dismissed = asked.filter(F.col("kind") == "DISMISS").groupBy(F.col("eid").alias("_person")).agg(F.min(order).alias("_left"))
+    marked = asked.join(dismissed, person == F.col("_person"), "left").withColumn(
+        "_late", F.coalesce(order > F.col("_left"), F.lit(False))
+    )
+    marked = cut_lineage(marked.drop("_person", "_left"))
+    return marked.filter(~F.col("_late")).drop("_late"), marked.filter("_late").drop("_late")
 
 
 def apply_staff_requests(
@@ -360,8 +371,10 @@ def apply_staff_requests(
     requests are grouped into waves by the calendar ``wave`` (year by default) of
     ``requested_at``; waves are applied in time order, each starting from the
     tables left by the previous one. Inside a wave the kinds run as batches in
-    the order dismissals, successions, transfers, hires, pay fills, and each
-    batch keeps request order where it matters (hire ids and quota ranks).
+    the order successions, transfers, pay fills, dismissals, hires, and each
+    batch keeps request order where it matters (hire ids, quota ranks, repeated
+    transfers). What was asked for a person before their dismissal still counts;
+    what was asked later finds nobody.
     Tables are checkpointed after every wave, so lineage stays one wave long.
     New ids follow the largest one ever seen in employees or pay rows, so nobody
     takes over the id and pay history of a person who left.
@@ -386,22 +399,26 @@ def apply_staff_requests(
     waves = [r.wave for r in checked.filter("valid").select("wave").distinct().orderBy("wave").collect()]
     for w in waves:
         batch = checked.filter(F.col("valid") & (F.col("wave") == F.lit(w)))
-        part = {k: batch.filter(F.col("kind") == k) for k in _KIND_ORDER}
-        on_file = employees.select("eid").distinct().withColumn("_on_file", F.lit(True))
-        dismissed = part["DISMISS"].join(on_file, "eid", "left").select(
-            "req_id", "kind", "wave", F.when(F.col("_on_file"), "ACCEPTED").otherwise("NO_DATA_FOUND").alias("status")
-        )
+        in_time, late = _split_at_dismissal(batch.filter(F.col("kind") != "HIRE"))
+        part = {k: in_time.filter(F.col("kind") == k) for k in _PERSON_KINDS}
+        part["HIRE"] = batch.filter(F.col("kind") == "HIRE")
         # Each batch reads the previous batch's tables from the checkpoint: the
         # operators use their inputs several times, so chaining them lazily
         # would multiply the plan.
-        gone = Rq.dismiss(part["DISMISS"], employees, departments)
-        employees, departments = cut_lineage(gone.employees), cut_lineage(gone.departments)
         succ = Rq.succeed_chief(part["NEW_CHIEF"], employees, departments, pay_categories)
         succ_out = cut_lineage(succ.outcomes)
         employees, departments = cut_lineage(succ.employees), cut_lineage(succ.departments)
-        moved = Rq.transfer(part["TRANSFER"], employees, vacancies)
+        moved = Rq.transfer(part["TRANSFER"], employees, vacancies, repeated_moves=True)
         moved_out = cut_lineage(moved.outcomes)
         employees = cut_lineage(moved.employees)
+        filled = Rq.fill_paychecks(part["PAY_FILL"], employees, paychecks.unionByName(added), as_of, open_year)
+        added = cut_lineage(added.unionByName(filled))
+        known = employees.select("eid").distinct().withColumn("_known", F.lit(True))
+        on_file = part["PAY_FILL"].unionByName(part["DISMISS"]).join(known, "eid", "left").select(
+            "req_id", "kind", "wave", F.when(F.col("_known"), "ACCEPTED").otherwise("NO_DATA_FOUND").alias("status")
+        )
+        gone = Rq.dismiss(part["DISMISS"], employees, departments)
+        employees, departments = cut_lineage(gone.employees), cut_lineage(gone.departments)
         hired = Rq.hire(
             part["HIRE"], vacancies, employees, departments, bands, as_of, F.to_date("requested_at"), last_id
         )
@@ -409,14 +426,9 @@ def apply_staff_requests(
         last_id += hired_out.filter(F.col("status") == "ACCEPTED").count()
         hires_made = Rq.new_employee_rows(hired_out, part["HIRE"], as_of, F.to_date("requested_at"))
         employees = cut_lineage(employees.unionByName(hires_made))
-        filled = Rq.fill_paychecks(part["PAY_FILL"], employees, paychecks.unionByName(added), as_of, open_year)
-        known = employees.select("eid").distinct().withColumn("_known", F.lit(True))
-        fills = part["PAY_FILL"].join(known, "eid", "left").select(
-            "req_id", "kind", "wave", F.when(F.col("_known"), "ACCEPTED").otherwise("NO_DATA_FOUND").alias("status")
-        )
-        added = cut_lineage(added.unionByName(filled))
         kinds = {"NEW_CHIEF": succ_out, "TRANSFER": moved_out, "HIRE": hired_out}
-        wave_out = [dismissed, fills] + [
+        too_late = late.select("req_id", "kind", "wave", F.lit("NO_DATA_FOUND").alias("status"))
+        wave_out = [on_file, too_late] + [
             o.select("req_id", F.lit(k).alias("kind"), F.lit(w).alias("wave"), "status") for k, o in kinds.items()
         ]
         merged = wave_out[0]

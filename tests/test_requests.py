@@ -123,18 +123,27 @@ def test_apply_staff_requests_judges_every_request_once(spark, folder, tmp_path)
 
 
 def test_nobody_takes_over_the_id_of_a_person_who_left(spark, tmp_path):
-    """Made-up queue: the person with the largest id leaves in one year, and the next year someone is hired."""
+    """Made-up queue: the person with the largest id leaves in one year, and the next year someone is hired.
+
+    What was asked for them before they left still counts, and person 1 moves twice in a year.
+    """
     folder = str(tmp_path / "in")
     person = ("A", "B", None, 1, 1, None, None, None, datetime(2020, 1, 1).date(), "C", None, "S", "1", None)
     rows = {
         "employees": [(1, *person), (50, *person)],
         "departments": [(1, "Main", 1, "C", None, "S", "1", None)],
-        "vacancies": [(1, 1, 5)],
+        "vacancies": [(1, 1, 5), (2, 1, 5), (3, 1, 5)],
         "positions": [(1, "Clerk", None, "Staff")],
         "pay_categories": [("Staff", 10, 20)],
         "paychecks": [(50, datetime(2024, 1, 1).date(), None, None)],
         "staff_requests": [
-            (1, datetime(2024, 1, 5), "DISMISS", 50, None, None, None, None, None, None, None),
+            (1, datetime(2024, 6, 5), "DISMISS", 50, None, None, None, None, None, None, None),
+            (3, datetime(2024, 1, 5), "TRANSFER", 50, None, None, 2, 1, None, None, None),
+            (4, datetime(2024, 2, 5), "PAY_FILL", 50, None, None, None, None, None, 2024, None),
+            (5, datetime(2024, 7, 5), "TRANSFER", 50, None, None, 2, 1, None, None, None),
+            (6, datetime(2024, 8, 5), "DISMISS", 50, None, None, None, None, None, None, None),
+            (7, datetime(2024, 9, 5), "TRANSFER", 1, None, None, 3, 1, None, None, None),
+            (8, datetime(2024, 3, 5), "TRANSFER", 1, None, None, 2, 1, None, None, None),
             (2, datetime(2025, 1, 5), "HIRE", None, "New", "Name", 1, 1, None, None, None),
         ],
     }
@@ -143,6 +152,8 @@ def test_nobody_takes_over_the_id_of_a_person_who_left(spark, tmp_path):
         money = [f.name for f in fields if f.dataType.typeName() == "decimal"]
         found = [tuple(Decimal(v) if f.name in money and v is not None else v for f, v in zip(fields, r)) for r in found]
         spark.createDataFrame(found, SCHEMAS[name]).write.parquet(f"{folder}/{name}.parquet")
-    J.apply_staff_requests(spark, folder, out=str(tmp_path))
+    got = J.apply_staff_requests(spark, folder, out=str(tmp_path))
+    refused = {r.req_id: r.status for r in got.collect() if r.status != "ACCEPTED"}
+    assert (got.count(), refused) == (8, {5: "NO_DATA_FOUND", 6: "NO_DATA_FOUND"})
     employees = read_snapshot(spark, current_snapshot(spark, str(tmp_path / "apply_staff_requests")), "employees")
-    assert {(r.eid, r.first_name) for r in employees.collect()} == {(1, "A"), (51, "New")}
+    assert {(r.eid, r.first_name, r.position_id) for r in employees.collect()} == {(1, "A", 3), (51, "New", 1)}
