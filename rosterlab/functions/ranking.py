@@ -10,7 +10,7 @@ bucket counts. The result equals ``row_number()`` over ``group`` ordered by
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -28,11 +28,16 @@ def ranked_in_time_order(
     the whole frame.
     """
     bucket = F.floor(F.unix_micros(F.col(time_col)) / F.lit(bucket_seconds * 1_000_000)).cast("bigint")
+    return ranked_by_bucket(df, by, bucket, [time_col, tie_col], rank_col)
+
+
+def ranked_by_bucket(df: DataFrame, by: list[str], bucket: Column, order: list[str], rank_col: str = "rank") -> DataFrame:
+    """Add ``rank_col``: 1, 2, ... within ``by``, ordered by ``bucket`` and then by ``order``."""
     b = df.withColumn("_bucket", bucket)
     counts = b.groupBy(*by, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
     earlier = Window.partitionBy(*by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*by, "_bucket", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
-    within = Window.partitionBy(*by, "_bucket").orderBy(time_col, tie_col)
+    within = Window.partitionBy(*by, "_bucket").orderBy(*order)
     return (
         b.withColumn("_rn", F.row_number().over(within))
         .join(offsets, [*by, "_bucket"])

@@ -35,21 +35,27 @@ def give_bonus(
     salary makes the bonus NULL; no pay row is created, and running again adds
     the bonus again. The month filter is pushed into the Parquet scan.
     """
+    pay = category_salaries(employees, bands, cat).withColumn("_add", mul_round4(F.col("_salary"), F.lit(Decimal(rate))))
+    month, new_paychecks = _add_to_month(paychecks, pay, as_of)
+    return month.select("eid", "pay_check_day", F.col("_salary").alias("salary"), "old_bonus", "bonus"), new_paychecks
+
+
+def _add_to_month(paychecks: DataFrame, extra: DataFrame, as_of: date) -> tuple[DataFrame, DataFrame]:
+    """Add ``_add`` of each id in ``extra`` to the bonus of its pay rows of the month.
+
+    Returns the changed rows, with ``old_bonus`` and the columns of ``extra``, and the whole
+    new pay table. Rows of other months are passed on without a shuffle.
+    """
     start, end = _month_bounds(as_of)
     in_month = (F.col("pay_check_day") >= F.lit(start)) & (F.col("pay_check_day") < F.lit(end))
-    pay = category_salaries(employees, bands, cat)
-    add = mul_round4(F.col("_salary"), F.lit(Decimal(rate)))
-    changed = paychecks.filter(in_month).join(pay, "eid").select(
-        "eid", "pay_check_day", F.col("_salary").alias("salary"), F.col("bonus").alias("old_bonus"),
-        (F.col("bonus") + add).cast(MONEY_TYPE).alias("bonus"),
-    )
-    month = paychecks.filter(in_month).join(pay.withColumn("_member", F.lit(True)), "eid", "left").select(
-        "eid", "pay_check_day", "salary",
-        F.when(F.col("_member"), (F.col("bonus") + add).cast(MONEY_TYPE)).otherwise(F.col("bonus")).alias("bonus"),
+    marked = paychecks.filter(in_month).join(extra.withColumn("_member", F.lit(True)), "eid", "left")
+    added = (F.col("bonus") + F.col("_add")).cast(MONEY_TYPE)
+    month = marked.withColumns(
+        {"old_bonus": F.col("bonus"), "bonus": F.when(F.col("_member"), added).otherwise(F.col("bonus"))}
     )
     others = paychecks.filter(F.col("pay_check_day").isNull() | ~in_month)
-    new_paychecks = others.select("eid", "pay_check_day", "salary", "bonus").union(month)
-    return changed, new_paychecks
+    columns = ["eid", "pay_check_day", "salary", "bonus"]
+    return month.filter("_member"), others.select(columns).union(month.select(columns))
 
 
 GIVE_BONUS_SQL = f"""
@@ -130,3 +136,55 @@ SELECT eid, DATE '2026-10-01' AS quarter, tier,
        round(quarter_salary::DECIMAL(18,4) * (CASE tier WHEN 'chief' THEN 0.03 WHEN 'top_manager' THEN 0.02 ELSE 0.04 END)::DECIMAL(18,4), 4)::DECIMAL(19,4) AS bonus
 FROM t
 """
+
+
+# What each quarter adds to the bonus, as a share of salary: everyone, top managers, department chiefs.
+QUARTERLY_RATES = {"staff": Decimal("0.04"), "top_manager": Decimal("0.02"), "chief": Decimal("0.03")}
+
+
+def post_quarterly_bonus(
+    paychecks: DataFrame,
+    employees: DataFrame,
+    departments: DataFrame,
+    bands: DataFrame,
+    as_of: date,
+    top_band: str = "Senior Management",
+) -> tuple[DataFrame, DataFrame]:
+    """Pay the quarterly bonus into this month's pay rows of everyone on the staff list.
+
+    The rates add up: a top manager who is a department's chief gets all three. Each rate's
+    amount is rounded on its own. A NULL bonus stays NULL and a NULL salary makes the bonus
+    NULL. Returns ``(changed_rows, new_paychecks)``.
+    """
+    top = bands.filter(F.col("cat_name") == F.rtrim(F.lit(top_band))).select("position_id", F.lit(True).alias("_top"))
+    chiefs = departments.select(F.col("chief_id").alias("eid")).distinct().withColumn("_chief", F.lit(True))
+    staff = (
+        employees.select("eid", "position_id", "salary")
+        .join(top, "position_id", "left")
+        .groupBy("eid")
+        .agg(F.max("salary").alias("_salary"), F.max("_top").alias("_top"))
+        .join(chiefs, "eid", "left")
+    )
+    applies = {"staff": F.lit(True), "top_manager": F.col("_top"), "chief": F.col("_chief")}
+    rate, add = F.lit(Decimal("0.00")), F.lit(Decimal("0.0000"))
+    for tier, share in QUARTERLY_RATES.items():
+        rate += F.when(applies[tier], F.lit(share)).otherwise(F.lit(Decimal("0.00")))
+        add += F.when(applies[tier], mul_round4(F.col("_salary"), F.lit(share))).otherwise(F.lit(Decimal("0.0000")))
+    extra = staff.select("eid", rate.cast("decimal(5,2)").alias("rate"), add.cast(MONEY_TYPE).alias("_add"))
+    month, new_paychecks = _add_to_month(paychecks, extra, as_of)
+    return month.select("eid", "pay_check_day", "rate", "old_bonus", "bonus"), new_paychecks
+
+
+POST_QUARTERLY_BONUS_SQL = f"""
+WITH pb AS ({POSITION_BANDS_SQL}),
+s AS (SELECT eid, max(salary)::DECIMAL(18,4) AS sal, 0.04 AS r1,
+             CASE WHEN bool_or(position_id IN (SELECT position_id FROM pb WHERE cat_name = 'Senior Management'))
+                  THEN 0.02 ELSE 0 END AS r2,
+             CASE WHEN eid IN (SELECT chief_id FROM departments WHERE chief_id IS NOT NULL) THEN 0.03 ELSE 0 END AS r3
+      FROM employees GROUP BY eid)
+SELECT p.eid, p.pay_check_day, (r1 + r2 + r3)::DECIMAL(5,2) AS rate, p.bonus AS old_bonus,
+       (p.bonus + round(sal * r1::DECIMAL(18,4), 4) + round(sal * r2::DECIMAL(18,4), 4)
+                + round(sal * r3::DECIMAL(18,4), 4))::DECIMAL(19,4) AS bonus
+FROM paychecks p JOIN s ON p.eid = s.eid
+WHERE p.pay_check_day >= DATE '2026-12-01' AND p.pay_check_day < DATE '2027-01-01'
+"""

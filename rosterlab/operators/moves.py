@@ -155,79 +155,124 @@ REPLAY_SCHEMA = T.StructType(
 )
 
 
-def _replay_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+class _Position:
+    """The pieces of one board while its moves are replayed."""
+
+    def __init__(self, board: int):
+        self.board = board
+        self.cells: dict[int, tuple] = {}
+        self.occupants: dict[tuple, set] = {}
+        self.colour: dict[int, str | None] = {}
+        self.kind: dict[int, str | None] = {}
+
+    def place(self, cid: int, cell: tuple) -> None:
+        old = self.cells.get(cid)
+        if old is not None:
+            self.occupants[old].discard(cid)
+        self.cells[cid] = cell
+        self.occupants.setdefault(cell, set()).add(cid)
+
+    def opposed(self, a: int, b: int) -> bool:
+        mine, theirs = self.colour.get(a), self.colour.get(b)
+        return mine is not None and theirs is not None and mine != theirs
+
+    def play(self, cid: int, cell: tuple) -> tuple[str, int | None]:
+        """Apply one move; returns its status and the captured piece."""
+        if cid not in self.cells:
+            return "UNKNOWN_PIECE", None
+        if None in cell:
+            return "BAD_CELL", None
+        here = self.occupants.get(cell)
+        if not here:
+            self.place(cid, cell)
+            return "MOVED", None
+        taken = min(here)
+        if taken == cid or not self.opposed(cid, taken):
+            return "OWN_PIECE", None
+        self.occupants[self.cells.pop(taken)].discard(taken)
+        self.place(cid, cell)
+        return "CAPTURED", taken
+
+    def threatened_by(self, cid: int) -> list[int]:
+        """Opposing pieces on the two forward diagonal cells of ``cid``."""
+        step = {"white": 1, "black": -1}.get(self.colour.get(cid))
+        if step is None:
+            return []
+        x, y = map(_code, self.cells[cid])
+        return [
+            c for c, (cx, cy) in self.cells.items()
+            if _code(cy) == y + step and abs(_code(cx) - x) == 1 and self.opposed(cid, c)
+        ]
+
+
+def _code(text: str) -> int:
+    return ord(text[0]) if text else 0
+
+
+def _text(value: object) -> str | None:
+    """A text cell of an Arrow batch; pandas may show a missing one as NaN."""
+    return value if isinstance(value, str) else None
+
+
+def _played(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[_Position, tuple | None]]:
     """Replay boards whose rows arrive sorted by (board_id, is_move, moved_at, move_id).
 
-    Only the current board's position (at most 32 pieces) is held in memory; the
-    rows themselves stream through in Arrow batches, so a board with a very long
-    log costs time in one task but not memory.
+    Yields the position after each move with ``(move_id, cid, x, y, status, captured_cid)``,
+    and with None at a board's end. Only the current board's position (at most 32 pieces) is
+    held; the rows themselves stream through in Arrow batches, so a board with a very long log
+    costs time in one task but not memory.
     """
-    board = None
-    cells: dict[int, tuple] = {}
-    occupants: dict[tuple, set] = {}
-    colour: dict[int, object] = {}
-    out: list[tuple] = []
-
-    def place(c: int, cell: tuple) -> None:
-        old = cells.get(c)
-        if old is not None:
-            occupants[old].discard(c)
-        cells[c] = cell
-        occupants.setdefault(cell, set()).add(c)
-
-    def remove(c: int) -> None:
-        occupants[cells.pop(c)].discard(c)
-
-    def flush_board():
-        for c, (x, y) in cells.items():
-            out.append(("final", None, board, c, x, y, None, None))
-
+    at: _Position | None = None
     for pdf in batches:
-        for b, is_move, move_id, c, x, y, col in zip(
-            pdf["board_id"], pdf["is_move"], pdf["move_id"], pdf["cid"], pdf["x"], pdf["y"], pdf["colour"]
-        ):
-            b = int(b)
-            c = int(c)
-            if b != board:
-                if board is not None:
-                    flush_board()
-                board, cells, occupants, colour = b, {}, {}, {}
-            x = None if x is None or x is pd.NA or (isinstance(x, float)) else x
-            y = None if y is None or y is pd.NA or (isinstance(y, float)) else y
-            if not is_move:
-                place(c, (x, y))
-                colour[c] = None if col is None or isinstance(col, float) else col
-                continue
-            move_id = int(move_id)
-            captured = None
-            if c not in cells:
-                status = "UNKNOWN_PIECE"
-            elif x is None or y is None:
-                status = "BAD_CELL"
+        columns = ("board_id", "is_move", "move_id", "cid", "x", "y", "colour", "ftype")
+        for board, is_move, move_id, cid, x, y, colour, kind in zip(*(pdf[c] for c in columns)):
+            if at is None or board != at.board:
+                if at is not None:
+                    yield at, None
+                at = _Position(int(board))
+            cid, x, y = int(cid), _text(x), _text(y)
+            if is_move:
+                status, taken = at.play(cid, (x, y))
+                yield at, (int(move_id), cid, x, y, status, taken)
             else:
-                here = occupants.get((x, y))
-                if not here:
-                    status = "MOVED"
-                    place(c, (x, y))
-                else:
-                    occ = min(here)
-                    a, o = colour.get(c), colour.get(occ)
-                    if occ != c and a is not None and o is not None and a != o:
-                        status, captured = "CAPTURED", occ
-                        remove(occ)
-                        place(c, (x, y))
-                    else:
-                        status = "OWN_PIECE"
-            out.append(("outcome", move_id, b, c, x, y, status, captured))
+                at.place(cid, (x, y))
+                at.colour[cid], at.kind[cid] = _text(colour), _text(kind)
+    if at is not None:
+        yield at, None
+
+
+def _replay_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """One row per move with its outcome, and one per piece left on a board."""
+    out: list[tuple] = []
+    for at, move in _played(batches):
+        if move is None:
+            out.extend(("final", None, at.board, c, x, y, None, None) for c, (x, y) in at.cells.items())
+        else:
+            move_id, cid, x, y, status, taken = move
+            out.append(("outcome", move_id, at.board, cid, x, y, status, taken))
         if len(out) >= 10_000:
             yield _frame(out)
             out = []
-    if board is not None:
-        flush_board()
     if out:
         yield _frame(out)
 
 
+def _threats_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """One row per accepted pawn move and piece that the pawn threatens right after it."""
+    columns = ["move_id", "board_id", "source_cid", "cid", "ftype", "x", "y"]
+    out: list[tuple] = []
+    for at, move in _played(batches):
+        if move is None or move[4] not in ("MOVED", "CAPTURED") or at.kind.get(move[1]) != "pawn":
+            continue
+        move_id, pawn = move[:2]
+        out.extend((move_id, at.board, pawn, c, at.kind[c], *at.cells[c]) for c in at.threatened_by(pawn))
+        if len(out) >= 10_000:
+            yield pd.DataFrame(out, columns=columns)
+            out = []
+    if out:
+        yield pd.DataFrame(out, columns=columns)
+
+
 def _frame(rows: list[tuple]) -> pd.DataFrame:
     pdf = pd.DataFrame(rows, columns=[f.name for f in REPLAY_SCHEMA.fields])
     pdf["move_id"] = pdf["move_id"].astype("Int64")
@@ -236,28 +281,57 @@ def _frame(rows: list[tuple]) -> pd.DataFrame:
     return pdf
 
 
-def replay_moves(moves: DataFrame, placements: DataFrame, chessmen: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Replay every board's log in ``(moved_at, move_id)`` order from the stored position.
+def _logs(moves: DataFrame, placements: DataFrame, chessmen: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Each board's stored position followed by its moves in ``(moved_at, move_id)`` order.
 
-    A move's effect depends on every earlier move of its board, so each board is a
-    sequential scan. Boards are hash-partitioned, each partition is sorted by board
-    and time (an external sort that spills), and a streaming pass keeps just one
-    board's position in memory. Returns tagged rows: ``kind = 'outcome'`` per move
-    and ``kind = 'final'`` per piece left on a board.
+    Boards are hash-partitioned, and each partition is sorted by board and time, an external
+    sort that spills.
     """
-    colours = _colours(chessmen)
-    start = placements.join(colours, ["board_id", "cid"], "left").select(
+    men = chessmen.select("board_id", "cid", rtrim("fcolor").alias("colour"), rtrim("ftype").alias("ftype"))
+    start = placements.join(men, ["board_id", "cid"], "left").select(
         "board_id", F.lit(False).alias("is_move"), F.lit(None).cast("timestamp").alias("moved_at"),
-        F.lit(None).cast("bigint").alias("move_id"), "cid", "x", "y", "colour",
+        F.lit(None).cast("bigint").alias("move_id"), "cid", "x", "y", "colour", "ftype",
     )
     log = moves.dropDuplicates(["move_id"]).select(
         "board_id", F.lit(True).alias("is_move"), "moved_at", "move_id", "cid", "x", "y",
-        F.lit(None).cast("string").alias("colour"),
+        F.lit(None).cast("string").alias("colour"), F.lit(None).cast("string").alias("ftype"),
     )
     rows = start.unionByName(log)
     rows = rows.repartition(partitions, "board_id") if partitions else rows.repartition("board_id")
-    ordered = rows.sortWithinPartitions("board_id", "is_move", "moved_at", "move_id")
-    return ordered.mapInPandas(_replay_partition, REPLAY_SCHEMA)
+    return rows.sortWithinPartitions("board_id", "is_move", "moved_at", "move_id")
+
+
+def replay_moves(moves: DataFrame, placements: DataFrame, chessmen: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Replay every board's log in ``(moved_at, move_id)`` order from the stored position.
+
+    A move's effect depends on every earlier move of its board, so each board is a
+    sequential scan that keeps just one board's position in memory. Returns tagged rows:
+    ``kind = 'outcome'`` per move and ``kind = 'final'`` per piece left on a board.
+    """
+    return _logs(moves, placements, chessmen, partitions).mapInPandas(_replay_partition, REPLAY_SCHEMA)
+
+
+def positions_at(moves: DataFrame, placements: DataFrame, chessmen: DataFrame, at: datetime) -> DataFrame:
+    """The position of every board after all moves up to and including ``at``.
+
+    A move counts by its ``moved_at``, however late it is stored. Boards without a move by
+    then keep their stored position and skip the replay.
+    """
+    past = moves.filter(F.col("moved_at") <= F.lit(at))
+    moved = past.select("board_id").distinct()
+    replayed = replay_moves(past, placements.join(moved, "board_id", "left_semi"), chessmen)
+    still = placements.join(moved, "board_id", "left_anti").select("board_id", "cid", "x", "y")
+    return final_positions(replayed).unionByName(still)
+
+
+def pawn_threats_after_move(moves: DataFrame, placements: DataFrame, chessmen: DataFrame) -> DataFrame:
+    """For each accepted pawn move, the opposing pieces on the pawn's forward diagonals.
+
+    The board is seen right after the move, before the next one. Colours and cells count as
+    in :func:`rosterlab.operators.grid.diagonal_targets`.
+    """
+    schema = "move_id bigint, board_id bigint, source_cid int, cid int, ftype string, x string, y string"
+    return _logs(moves, placements, chessmen).mapInPandas(_threats_partition, schema)
 
 
 def final_positions(replayed: DataFrame) -> DataFrame:

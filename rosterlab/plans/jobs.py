@@ -263,6 +263,21 @@ def replay_moves(spark: SparkSession, base: str, out: str | None = None) -> Data
     return final
 
 
+def board_snapshot_at(
+    spark: SparkSession, base: str, at: datetime = datetime(2025, 7, 1, tzinfo=timezone.utc)
+) -> DataFrame:
+    """Positions of every board as of ``at``."""
+    return M.positions_at(
+        load_table(spark, base, "moves"), load_table(spark, base, "placements"), load_table(spark, base, "chessmen"), at
+    )
+
+
+def pawn_threats_after_move(spark: SparkSession, base: str) -> DataFrame:
+    return M.pawn_threats_after_move(
+        load_table(spark, base, "moves"), load_table(spark, base, "placements"), load_table(spark, base, "chessmen")
+    )
+
+
 # Pay changes --------------------------------------------------------------------------
 
 FLOOR = Decimal("10000")
@@ -331,6 +346,22 @@ def give_bonus(
     return written
 
 
+def post_quarterly_bonus(spark: SparkSession, base: str, as_of: date = AS_OF, out: str | None = None) -> DataFrame:
+    """Pay the quarterly bonus into this month's pay rows; publish the new pay table."""
+    changed, new_paychecks = Bo.post_quarterly_bonus(
+        load_table(spark, base, "paychecks"),
+        load_table(spark, base, "employees"),
+        load_table(spark, base, "departments"),
+        _bands(spark, base),
+        as_of,
+    )
+    w = _writer(spark, "post_quarterly_bonus", out)
+    written = w.write("bonus_changes", changed)
+    w.write("paychecks", new_paychecks)
+    w.commit()
+    return written
+
+
 def quarterly_bonus_tiers(spark: SparkSession, base: str, as_of: date = AS_OF) -> DataFrame:
     return Bo.quarterly_bonus_tiers(
         load_table(spark, base, "paychecks"),

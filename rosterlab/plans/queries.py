@@ -11,12 +11,16 @@ from rosterlab.operators import audit as K
 from rosterlab.operators import bands as B
 from rosterlab.operators import chain as Ch
 from rosterlab.operators import grid as G
+from rosterlab.operators import pay_review as Pr
 from rosterlab.operators import payroll as P
+from rosterlab.operators import rebalance as Rb
 from rosterlab.operators import reports as R
 from rosterlab.operators import staffing as S
 from rosterlab.sources.schemas import WORKFORCE_TABLES
 from rosterlab.sources.tables import load_table, load_tables
 
+AS_OF = date(2026, 12, 15)
+
 
 def _bands(spark: SparkSession, base: str) -> DataFrame:
     return B.position_bands(load_table(spark, base, "positions"), load_table(spark, base, "pay_categories"))
@@ -120,6 +124,25 @@ def paycheck_gaps(spark: SparkSession, base: str) -> DataFrame:
     return P.paycheck_gaps(load_table(spark, base, "paychecks"))
 
 
+def back_pay_due(spark: SparkSession, base: str) -> DataFrame:
+    return Pr.back_pay_due(
+        load_table(spark, base, "paychecks"),
+        load_table(spark, base, "employees"),
+        _bands(spark, base),
+        load_table(spark, base, "band_changes"),
+    )
+
+
+def payroll_reconciliation(spark: SparkSession, base: str, as_of: date = AS_OF) -> DataFrame:
+    return Pr.payroll_reconciliation(load_table(spark, base, "paychecks"), load_table(spark, base, "employees"), as_of)
+
+
+def rebalance_staff(spark: SparkSession, base: str) -> DataFrame:
+    return Rb.rebalance_staff(
+        load_table(spark, base, "vacancies"), load_table(spark, base, "employees"), load_table(spark, base, "departments")
+    )
+
+
 def last_paycheck(spark: SparkSession, base: str) -> DataFrame:
     return P.last_paycheck(load_table(spark, base, "paychecks"))
 
@@ -144,9 +167,6 @@ def approx_heavy_boards(spark: SparkSession, base: str) -> DataFrame:
     return A.heavy_boards(load_table(spark, base, "moves"))
 
 
-AS_OF = date(2026, 12, 15)
-
-
 def _workforce(spark: SparkSession, base: str) -> dict[str, DataFrame]:
     return load_tables(spark, base, WORKFORCE_TABLES)
 

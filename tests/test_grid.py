@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta, timezone
 
 import pytest
+from pyspark.sql import Row
+from pyspark.sql import functions as F
 
 from rosterlab.operators import grid, moves
 from rosterlab.plans import jobs as J
 from rosterlab.plans import queries as Q
 from rosterlab.sources.tables import load_table
-from tests.conftest import assert_same, data_dir, duck_for
+from tests.conftest import assert_same, data_dir, duck_for, rows_of
 
 CASES = [
     (Q.diagonal_targets, grid.DIAGONAL_TARGETS_SQL),
@@ -103,3 +105,57 @@ def test_replay_matches_plain_replay(spark, folder):
     got_status = {r.move_id: r.status for r in moves.replay_outcomes(replayed).collect()}
     assert got_pos == want_pos
     assert got_status == want_status
+
+
+@pytest.mark.parametrize("at", [datetime(2023, 1, 1), datetime(2025, 7, 1), datetime(2030, 1, 1)])
+def test_positions_at_a_time_match_plain_replay(spark, at):
+    base = data_dir("odd")
+    mv, pl, ch = (load_table(spark, base, t) for t in ("moves", "placements", "chessmen"))
+    # Rows come back in local time, as naive datetimes; compare in microseconds since 1970.
+    past = mv.filter(F.unix_micros("moved_at") <= int(at.replace(tzinfo=timezone.utc).timestamp() * 1_000_000))
+    want, _ = _brute_replay(pl.collect(), ch.collect(), past.collect())
+    got = J.board_snapshot_at(spark, base, at.replace(tzinfo=timezone.utc)).collect()
+    assert len(got) == len(want) and {(r.board_id, r.cid): (r.x, r.y) for r in got} == want
+
+
+def test_a_move_at_the_asked_time_counts(spark):
+    moment = datetime(2025, 7, 1, tzinfo=timezone.utc)
+    mv = spark.createDataFrame(
+        [(1, 1, 1, "b", "2", moment), (2, 1, 1, "c", "3", moment + timedelta(microseconds=1))],
+        "move_id bigint, board_id bigint, cid int, x string, y string, moved_at timestamp",
+    )
+    pl = spark.createDataFrame([(1, 1, "a", "1"), (2, 1, "h", "8")], "board_id bigint, cid int, x string, y string")
+    ch = spark.createDataFrame([(1, 1, "white ", "pawn  ")], "board_id bigint, cid int, fcolor string, ftype string")
+    assert rows_of(moves.positions_at(mv, pl, ch, moment)) == rows_of(
+        spark.createDataFrame([(1, 1, "b", "2"), (2, 1, "h", "8")], pl.schema)
+    )
+
+
+def test_pawn_threats_equal_the_diagonals_after_each_move(spark):
+    """Each accepted pawn move is judged anew on the position that a replay up to it leaves."""
+    base = data_dir("odd")
+    mv, pl, ch = (load_table(spark, base, t) for t in ("moves", "placements", "chessmen"))
+    few = [r.board_id for r in mv.groupBy("board_id").count().orderBy("count", "board_id").limit(12).collect()]
+    mv, pl, ch = (t.filter(F.col("board_id").isin(few)) for t in (mv, pl, ch))
+    men = {(r.board_id, r.cid): (r.fcolor and r.fcolor.rstrip(" "), r.ftype.rstrip(" ")) for r in ch.collect()}
+    log = sorted({r.move_id: r for r in mv.collect()}.values(), key=lambda m: (m.moved_at, m.move_id))
+    start = pl.collect()
+    want = []
+    for board in few:
+        here, own = [r for r in start if r.board_id == board], [m for m in log if m.board_id == board]
+        for n, m in enumerate(own, 1):
+            position, status = _brute_replay(here, _men_rows(men, board), own[:n])
+            colour, kind = men.get((board, m.cid), (None, None))
+            if status[m.move_id] not in ("MOVED", "CAPTURED") or kind != "pawn" or colour not in ("white", "black"):
+                continue
+            rank = ord(m.y) + (1 if colour == "white" else -1)
+            for (_, c), (x, y) in position.items():
+                other, other_kind = men.get((board, c), (None, None))
+                if other not in (None, colour) and ord(y) == rank and abs(ord(x) - ord(m.x)) == 1:
+                    want.append((m.move_id, board, m.cid, c, other_kind, x, y))
+    got = [tuple(r) for r in moves.pawn_threats_after_move(mv, pl, ch).collect()]
+    assert want and sorted(got) == sorted(want)
+
+
+def _men_rows(men, board):
+    return [Row(board_id=b, cid=c, fcolor=f, ftype=t) for (b, c), (f, t) in men.items() if b == board]
