@@ -328,34 +328,16 @@ def encode(docs: DataFrame, definition: str, text: str = "text", ids: str = "tok
 def decode(docs: DataFrame, definition: str, ids: str = "token_ids", text: str = "decoded") -> DataFrame:
     """Add the column ``text`` with the tokens of ``ids`` written out, joined by one space.
 
-    Ids outside the vocabulary are left out; null or empty arrays give an empty text.
+    Ids outside the vocabulary are left out; null or empty arrays give an empty text. The
+    vocabulary becomes one constant array of the plan, so decoding stays within Spark.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(definition)
-    kept = docs.drop(text)
-    schema = T.StructType([*kept.schema.fields, T.StructField(text, T.StringType())])
-    names, at = schema.names, kept.columns.index(ids)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        spec = json.loads(shared.value)
-        written = {i: t for t, i in spec["model"]["vocab"].items()}
-        written |= {t["id"]: t["content"] for t in spec["added_tokens"]}
-        tokens = pa.array([written.get(i) for i in range(max(written) + 1)], pa.string())
-        for batch in batches:
-            sizes = pc.fill_null(pc.list_value_length(batch.column(at)), 0).to_pylist()
-            for start, stop in in_slices(sizes, SLICE_CHARS):
-                part = batch.slice(start, stop - start)
-                lists = part.column(at)
-                counts = pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False)
-                flat = lists.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
-                owner = np.repeat(np.arange(len(part)), counts)
-                valid = (flat >= 0) & (flat < len(tokens))
-                valid[valid] = tokens.is_valid().to_numpy(zero_copy_only=False)[flat[valid]]
-                offsets = np.append(0, np.cumsum(np.bincount(owner[valid], minlength=len(part))))
-                words = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), tokens.take(pa.array(flat[valid])))
-                joined = pc.binary_join(words, " ")
-                yield pa.RecordBatch.from_arrays([*part.columns, joined], names=names)
-
-    return kept.mapInArrow(run, schema)
+    spec = json.loads(definition)
+    written = {i: t for t, i in spec["model"]["vocab"].items()}
+    written |= {t["id"]: t["content"] for t in spec["added_tokens"]}
+    tokens = json.dumps([written.get(i) for i in range(max(written) + 1)])
+    vocabulary = F.from_json(F.lit(tokens), "array<string>")
+    words = F.transform(F.col(ids), lambda i: F.get(vocabulary, i))
+    return docs.withColumn(text, F.coalesce(F.array_join(words, " "), F.lit("")))
 
 
 def id_digest(ids: str):
