@@ -24,6 +24,16 @@ UPPER = LOWER.upper()
 ROUNDS = 8
 FIRST_DAY = datetime.date(1900, 1, 1).toordinal()
 DAYS = datetime.date(2100, 1, 1).toordinal() - FIRST_DAY
+#: Twice each digit, as the sum of its own digits.
+DOUBLED = str.maketrans(DIGITS, "0246813579")
+CARD_DIGITS = range(13, 20)
+#: Sizes of the groups in which card numbers are printed.
+CARD_GROUPS = {(n,) for n in CARD_DIGITS} | {
+    (4, 4, 4, 4), (4, 6, 5), (4, 6, 4), (4, 4, 5), (4, 5, 6), (4, 4, 4, 1), (4, 4, 4, 4, 1), (4, 4, 4, 4, 2), (4, 4, 4, 4, 3), (6, 13), (8, 8),
+}
+MOST_GROUPS = max(map(len, CARD_GROUPS))
+GROUP = re.compile("[0-9]+")
+NEXT_GROUPS = re.compile(f"(?:[ -][0-9]+){{0,{MOST_GROUPS - 1}}}")
 
 
 def permute(value: int, size: int, key: bytes, name: str, back: bool = False) -> int:
@@ -75,8 +85,32 @@ def permute_text(text: str, key: bytes, name: str, back: bool = False, hexadecim
 
 def luhn_digit(digits: str) -> str:
     """The check digit that completes the card number ``digits``."""
-    total = sum(sum(divmod(int(d) * (2 - i % 2), 10)) for i, d in enumerate(reversed(digits)))
-    return str(-total % 10)
+    return str(-sum(map(int, digits[-2::-2] + digits[::-2].translate(DOUBLED))) % 10)
+
+
+def next_card(text: str, at: int = 0, usual: bool = True) -> tuple[int, int] | None:
+    """Where the first valid card number from ``at`` on stands in a run of digit groups.
+
+    It is the one that ends first and, of those, the shortest, so that a security code or a
+    year beside it stays apart. ``usual`` looks for the groups in which cards are printed,
+    otherwise for any groups from ``at`` on that end with a blank or with the run.
+    """
+    groups: list[re.Match] = []
+    for last in GROUP.finditer(text, at):
+        groups.append(last)
+        if not usual and last.end() - groups[0].start() > 2 * CARD_DIGITS[-1]:
+            return None
+        goes_on = text[last.end() : last.end() + 1] == "-"
+        if goes_on and (not usual or len(last[0]) < 4):  # the start of another number, such as 123-45-6789
+            continue
+        for n in range(1, 1 + min(len(groups), MOST_GROUPS)) if usual else [len(groups)]:
+            part = groups[-n:]
+            if usual and tuple(len(g[0]) for g in part) not in CARD_GROUPS:
+                continue
+            digits = "".join(g[0] for g in part)
+            if len(digits) in CARD_DIGITS and luhn_digit(digits[:-1]) == digits[-1]:
+                return part[0].start(), last.end()
+    return None
 
 
 def card(text: str, key: bytes, back: bool) -> str | None:
@@ -151,15 +185,17 @@ def credential(text: str, key: bytes, back: bool) -> str | None:
     return text[:head] + permute_text(secret, key, "secret", back, bool(re.fullmatch("[0-9a-f]+", secret)))
 
 
-#: Formats in the order in which they are tried at a place in the text.
-FORMATS: dict[str, tuple[str, Callable[[str, bytes, bool], str | None]]] = {
+#: Formats that hold for every text of their form. They are looked for first.
+NAMED: dict[str, tuple[str, Callable[[str, bytes, bool], str | None]]] = {
     "email": (r"[A-Za-z0-9._%+-]{1,64}@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}", email),
     "credential": (
         r"\bAKIA[0-9A-Z]{16}\b|\b(?i:password|passwd|pwd|token|secret|api[_-]?key)\s*[:=]\s*[\"']?[A-Za-z0-9+/_-]{8,}",
         credential,
     ),
+}
+#: Formats of numbers but cards, in the order in which they are tried at a place in the text.
+NUMBERS: dict[str, tuple[str, Callable[[str, bytes, bool], str | None]]] = {
     "iban": (r"\b[A-Z]{2}\d{2}[A-Z0-9]{11,30}\b", iban),
-    "card": (r"(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w-])", card),
     "date": (r"(?<![\w.-])(?:\d{4}(?P<m1>[-/.])\d{2}(?P=m1)\d{2}|\d{2}(?P<m2>[-/.])\d{2}(?P=m2)\d{4})(?![\w-])", date),
     "social": (r"(?<![\w.-])\d{3}-\d{2}-\d{4}(?![\w-])", social),
     "address": (r"(?<![\w.-])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\w)", address),
@@ -169,25 +205,89 @@ FORMATS: dict[str, tuple[str, Callable[[str, bytes, bool], str | None]]] = {
         phone,
     ),
 }
-PATTERN = re.compile("|".join(f"(?P<{name}>{pattern})" for name, (pattern, _) in FORMATS.items()))
+
+
+def any_of(formats: dict) -> str:
+    return "|".join(f"(?P<{name}>{pattern})" for name, (pattern, _) in formats.items())
+
+
+NAMED_PATTERN = re.compile(any_of(NAMED))
+#: Matches are empty, so that a number that fails its check hides none that begins inside it.
+NUMBER_PATTERN = re.compile(f"(?=[A-Z0-9+(])(?={any_of(NUMBERS)})")
+#: Digit groups with single blanks or hyphens between them, long enough for a card.
+RUN = re.compile(r"(?<![\w.-])(?=\d(?:[ -]?\d){12})\d+(?:[ -]\d+)*(?![\w-])")
 #: Every format has one of these; most texts have none and are passed on as they are.
 HINT = re.compile(r"[0-9@]|(?i:password|passwd|pwd|token|secret|api.?key)")
 
+Found = list[tuple[int, int, str]]
+
+
+def find_values(text: str, pattern: re.Pattern, formats: dict, key: bytes, back: bool) -> Found:
+    """Start, end and pseudonym of every valid value, from the left and without overlaps."""
+    found, end = [], 0
+    for match in pattern.finditer(text):
+        if match.start() >= end:
+            kind = next(n for n in formats if match[n] is not None)
+            new = formats[kind][1](match[kind], key, back)
+            if new is not None:
+                end = match.end(kind)
+                found.append((match.start(), end, new))
+    return found
+
+
+def find_cards(text: str, key: bytes, back: bool, usual: bool) -> Found:
+    """Start, end and pseudonym of every card number.
+
+    A pseudonym is permuted again until it is found at the same place as the number, so that
+    it can be turned back beside other digits. This can fail, very rarely, where digits in
+    unusual groups that pass as a card stand right before a card in groups.
+    """
+
+    def stands(before: str, new: str, after: str) -> bool:
+        if next_card(before + new, 0, usual) != (len(before), len(before + new)):
+            return False
+        return usual or not (next_card(new + after) or find_values(new, NUMBER_PATTERN, NUMBERS, key, back))
+
+    found = []
+    for run in RUN.finditer(text):
+        digits, at = run[0], 0
+        while place := next_card(digits, at, usual):
+            start, end = place
+            groups = [g.start() for g in GROUP.finditer(digits, max(at, start - 100), start)]
+            before = digits[groups[-MOST_GROUPS] if len(groups) > MOST_GROUPS else at : start]
+            after = NEXT_GROUPS.match(digits, end)[0]
+            new = card(digits[start:end], key, back)
+            while not stands(before, new, after):
+                new = card(new, key, back)
+            found.append((run.start() + start, run.start() + end, new))
+            at = end
+    return found
+
+
+def replace(text: str, found: Found, hide: bool = False) -> str:
+    """Put the pseudonyms in place, or hide the values from the formats that follow."""
+    parts, end = [], 0
+    for start, stop, new in found:
+        parts += [text[end:start], "_" * (stop - start) if hide else new]
+        end = stop
+    return "".join([*parts, text[end:]]) if found else text
+
 
 def pseudonymise(text: str, key: bytes, back: bool = False) -> tuple[str, int]:
     """The text with every valid value replaced, and the number of values replaced."""
     if not HINT.search(text):
         return text, 0
-    count = 0
-
-    def swap(match: re.Match) -> str:
-        nonlocal count
-        kind = next(n for n in FORMATS if match[n] is not None)
-        new = FORMATS[kind][1](match[kind], key, back)
-        count += new is not None
-        return match[kind] if new is None else new
-
-    return PATTERN.sub(swap, text), count
+    steps = (
+        lambda rest: find_values(rest, NAMED_PATTERN, NAMED, key, back),
+        lambda rest: find_values(rest, NUMBER_PATTERN, NUMBERS, key, back),
+        lambda rest: find_cards(rest, key, back, usual=True),
+        lambda rest: find_cards(rest, key, back, usual=False),
+    )
+    rest, found = text, []
+    for step in steps:
+        new = step(rest)
+        rest, found = replace(rest, new, hide=True), found + new
+    return replace(text, sorted(found)), len(found)
 
 
 def replace_private(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -105,6 +106,24 @@ def test_pseudonyms_keep_format_and_can_be_turned_back(spark):
     assert {r.doc_id: r.text for r in privacy.replace_private(hidden, b"key", back=True).collect()} == dict(enumerate(texts))
 
 
+def test_values_beside_other_numbers_are_replaced():
+    # All values are invented. Each line has its private values between angle brackets.
+    lines = [
+        "<4041894974608795> 12/27", "<4041894974608795> 123", "<4041894974608795>-123", "123 <4041894974608795>", "123-<4041894974608795>",
+        "<4041 8949 7460 8795> 123", "2024 <4041 8949 7460 8795>", "<40 41 89 49 74 60 87 95> 123", "2001-02-30 <4041894974608795>",
+        "<2024-01-15> <2024-01-16>", "<123-45-6789> <1987-02-28>", "<415-555-2671> 94105", "12345 <1987-02-28>",
+    ]
+    for line in lines:
+        text = re.sub("[<>]", "", line)
+        hidden, count = privacy.pseudonymise(text, b"key")
+        assert count == line.count("<")
+        assert re.fullmatch(re.sub("<.*?>", lambda m: re.sub(r"\d", r"\\d", m[0][1:-1]), line), hidden)
+        assert not any(value in hidden for value in re.findall("<(.*?)>", line))
+        assert privacy.pseudonymise(hidden, b"key", back=True) == (text, count)
+    card = privacy.pseudonymise("4041894974608795", b"key")[0]
+    assert all(card in privacy.pseudonymise(t, b"key")[0] for t in ("4041894974608795 123", "123 4041894974608795"))
+
+
 def test_permutation_hits_every_value_once():
     assert sorted(privacy.permute(n, 1000, b"k", "n") for n in range(1000)) == list(range(1000))
 
