@@ -32,6 +32,17 @@ CARD_GROUPS = {(n,) for n in CARD_DIGITS} | {
     (4, 4, 4, 4), (4, 6, 5), (4, 6, 4), (4, 4, 5), (4, 5, 6), (4, 4, 4, 1), (4, 4, 4, 4, 1), (4, 4, 4, 4, 2), (4, 4, 4, 4, 3), (6, 13), (8, 8),
 }
 MOST_GROUPS = max(map(len, CARD_GROUPS))
+#: Countries by the length of their account numbers, which tells where a number in groups ends.
+IBAN_COUNTRIES = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+    26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA",
+    30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}
+IBAN_GROUPS = "|".join(
+    f"(?:{'|'.join(countries.split())})\\d{{2}}(?: [A-Z0-9]{{4}}){{{length // 4 - 1}}}" + f"(?: [A-Z0-9]{{{length % 4}}})" * (length % 4 > 0)
+    for length, countries in IBAN_COUNTRIES.items()
+)
 GROUP = re.compile("[0-9]+")
 NEXT_GROUPS = re.compile(f"(?:[ -][0-9]+){{0,{MOST_GROUPS - 1}}}")
 
@@ -158,12 +169,17 @@ def social(text: str, key: bytes, back: bool) -> str | None:
 
 
 def iban(text: str, key: bytes, back: bool) -> str | None:
-    """Account numbers with a valid remainder; the country stays, the check digits follow."""
+    """Account numbers with a valid remainder; the country stays, the check digits follow.
+
+    Blanks between the groups count for nothing and stay in place.
+    """
     number = lambda s: int("".join(str(int(c, 36)) for c in s))
-    if number(text[4:] + text[:4]) % 97 != 1:
+    plain = text.replace(" ", "")
+    if number(plain[4:] + plain[:4]) % 97 != 1:
         return None
-    body = permute_text(text[4:], key, "iban" + text[:2], back)
-    return f"{text[:2]}{98 - number(body + text[:2] + '00') % 97:02d}{body}"
+    body = permute_text(plain[4:], key, "iban" + plain[:2], back)
+    fresh = iter(f"{plain[:2]}{98 - number(body + plain[:2] + '00') % 97:02d}{body}")
+    return re.sub("[^ ]", lambda _: next(fresh), text)
 
 
 def phone(text: str, key: bytes, back: bool) -> str | None:
@@ -195,7 +211,7 @@ NAMED: dict[str, tuple[str, Callable[[str, bytes, bool], str | None]]] = {
 }
 #: Formats of numbers but cards, in the order in which they are tried at a place in the text.
 NUMBERS: dict[str, tuple[str, Callable[[str, bytes, bool], str | None]]] = {
-    "iban": (r"\b[A-Z]{2}\d{2}[A-Z0-9]{11,30}\b", iban),
+    "iban": (rf"\b(?:[A-Z]{{2}}\d{{2}}[A-Z0-9]{{11,30}}|{IBAN_GROUPS})\b", iban),
     "date": (r"(?<![\w.-])(?:\d{4}(?P<m1>[-/.])\d{2}(?P=m1)\d{2}|\d{2}(?P<m2>[-/.])\d{2}(?P=m2)\d{4})(?![\w-])", date),
     "social": (r"(?<![\w.-])\d{3}-\d{2}-\d{4}(?![\w-])", social),
     "address": (r"(?<![\w.-])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\w)", address),

@@ -124,6 +124,19 @@ def test_values_beside_other_numbers_are_replaced():
     assert all(card in privacy.pseudonymise(t, b"key")[0] for t in ("4041894974608795 123", "123 4041894974608795"))
 
 
+def test_account_numbers_in_groups_are_replaced():
+    # Published sample numbers, and one made invalid for the test.
+    for number in ("DE89 3704 0044 0532 0130 00", "GB29 NWBK 6016 1331 9268 19", "ES91 2100 0418 4502 0005 1332", "NO93 8601 1117 947"):
+        plain = privacy.pseudonymise(number.replace(" ", ""), b"key")[0]
+        hidden, count = privacy.pseudonymise(f"to {number} 2024 BIC", b"key")
+        new = hidden[3:-9]
+        assert count == 1 and new != number and new.replace(" ", "") == plain
+        assert [len(g) for g in new.split(" ")] == [len(g) for g in number.split(" ")]
+        assert int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97 == 1
+        assert privacy.pseudonymise(hidden, b"key", back=True)[0] == f"to {number} 2024 BIC"
+    assert privacy.pseudonymise("DE88 3704 0044 0532 0130 00", b"key") == ("DE88 3704 0044 0532 0130 00", 0)
+
+
 def test_permutation_hits_every_value_once():
     assert sorted(privacy.permute(n, 1000, b"k", "n") for n in range(1000)) == list(range(1000))
 
