@@ -27,8 +27,11 @@ DOMAINS = {
     "news": range(7, 13),
     "reference": range(13, 20),
 }
-MIX_WEIGHTS = {"crawl": 0.4, "forum": 0.15, "news": 0.2, "reference": 0.25}
-MIX_WEIGHTS |= {f"{domain}/{lang}": w for domain in DOMAINS for lang, w in {"en": 0.55, "de": 0.15, "es": 0.15, "fr": 0.15}.items()}
+LANGUAGES = {"en": 0.55, "de": 0.15, "es": 0.15, "fr": 0.15}
+#: Weight of all unlisted or missing sources together, and of all such languages of a domain.
+OTHER_WEIGHT = 0.02
+MIX_WEIGHTS = {"crawl": 0.4, "forum": 0.15, "news": 0.2, "reference": 0.25, "other": OTHER_WEIGHT}
+MIX_WEIGHTS |= {f"{domain}/{lang}": w for domain in [*DOMAINS, "other"] for lang, w in {**LANGUAGES, "other": OTHER_WEIGHT}.items()}
 
 
 def table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -76,7 +79,8 @@ def source_levels() -> dict:
     domain = F.lit("other")
     for name, numbers in DOMAINS.items():
         domain = F.when(F.col("source").isin([f"src{n}" for n in numbers]), name).otherwise(domain)
-    return {"domain": domain, "lang": F.col("lang"), "source": F.col("source")}
+    lang = F.when(F.col("lang").isin([*LANGUAGES]), F.col("lang")).otherwise("other")
+    return {"domain": domain, "lang": lang, "source": F.col("source")}
 
 
 def mixed_documents(spark: SparkSession, base_dir: str) -> DataFrame:

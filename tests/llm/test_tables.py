@@ -7,7 +7,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from rosterlab.llm import chat, mixing, url_lists
+from rosterlab.llm import chat, mixing, queries, url_lists
 
 
 def test_every_reply_gets_its_own_example(spark):
@@ -54,6 +54,22 @@ def test_mixture_follows_weights(spark):
     assert mixing.mix(docs.limit(0), levels, {}).count() == 0
 
 
+def test_unlisted_sources_leave_the_listed_their_shares(spark):
+    # Invented documents: a third from one unlisted source, few without a source, and some in unlisted languages.
+    sources = ["src0", "src1", "src7", "src13"]
+    langs = ["en", "en", "en", "de", "es", "fr", "it", None]  # enough of each for its share within four epochs
+    rows = [(n, "w " * 9 + "w", "new" if n % 3 == 0 else sources[n // 3 % 4], langs[n // 12 % 8]) for n in range(14_400)]
+    rows += [(20_000 + n, "w " * 9 + "w", None, "en") for n in range(250)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string")
+    mixed = mixing.mix(docs, queries.source_levels(), queries.MIX_WEIGHTS).select("source", "lang", "epoch").toPandas()
+    for source, share in zip(sources, (0.4, 0.15, 0.2, 0.25)):
+        assert (mixed.source == source).sum() / len(rows) == pytest.approx(share, abs=0.02)
+    crawl = mixed[mixed.source == "src0"]
+    assert (crawl.lang == "de").sum() / len(crawl) == pytest.approx(0.15, abs=0.03)
+    assert (~crawl.lang.isin(langs[:6])).sum() / len(crawl) < 0.05
+    assert mixed[mixed.source.isna()].epoch.max() < 4
+
+
 def test_captures_are_judged_by_the_list_of_their_day(spark):
     day = lambda n: datetime(2024, 1, n)
     entries = spark.createDataFrame(
