@@ -1,10 +1,10 @@
 """Similarity join of texts: pairs whose sets of word shingles have a Jaccard index of 0.8 or more.
 
-Candidates come from a MinHash forest. Each tree orders texts by its own sequence of
-min-hashes, and texts that share a prefix of it stand together. The prefix starts at full
-depth and is shortened until all trees together find a pair at the threshold with the
-target recall. One bit of each min-hash screens the candidates, and connected candidates
-are then compared exactly, on their whole sets of shingles.
+Candidates come from banded min-hashes: texts that agree in all min-hashes of a band stand
+together. The bands have one fixed length, the longest at which all of them together find a
+pair at the threshold with the target recall. One bit of each min-hash screens the
+candidates, and connected candidates are then compared exactly, on their whole sets of
+shingles.
 
 Equal texts are compared once, as a class. Texts of fewer words than a shingle count as one
 shingle. Null and empty texts link with nothing. The id names a document: rows of equal id
@@ -39,7 +39,7 @@ BIT_COUNTS = np.array([bin(n).count("1") for n in range(256)], np.uint8)
 
 
 def prefix_length(threshold: float, recall: float) -> int:
-    """Shorten the prefix from full depth until the forest reaches ``recall`` at ``threshold``."""
+    """The longest band, up to ``DEPTH``, with which ``TREES`` bands reach ``recall`` at ``threshold``."""
     length = DEPTH
     while length > 1 and 1 - (1 - threshold**length) ** TREES < recall:
         length -= 1
