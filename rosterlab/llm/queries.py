@@ -11,7 +11,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterlab.llm import bpe, mixing, near_texts, near_vectors, neighbours, privacy, quality, repeats
+from rosterlab.llm import (
+    bpe,
+    fill_middle,
+    mixing,
+    near_texts,
+    near_vectors,
+    neighbours,
+    privacy,
+    quality,
+    repeats,
+    secret_scan,
+    whitening,
+)
 from rosterlab.llm.packaging import share_package
 
 VOCABULARY = "word_bpe_49k.json"
@@ -123,3 +135,47 @@ def private_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document with its personal data and credentials under pseudonyms."""
     docs = table(spark, base_dir, "documents").select("doc_id", "text")
     return privacy.replace_private(docs, pseudonym_key())
+
+
+def documents_with_moved_middle(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document as a fill-in-the-middle example: its cuts, and digests of it and of its source."""
+    docs = table(spark, base_dir, "documents").select("doc_id", "text")
+    return fill_middle.move_middle(docs).select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("example", 256).alias("output_sha256"),
+        F.sha2(fill_middle.original_text(F.col("example"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def whitened_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The first four whitened components of every embedding, one row for each, and the fit's quality."""
+    rows = table(spark, base_dir, "embeddings").select("vec_id", "embedding")
+    found, fit = whitening.whiten(rows)
+    shares, n, error = ([*map(float, fit.explained)], fit.n, fit.identity_error) if fit else ([], 0, 0.0)
+    explained = F.array(*map(F.lit, shares)).cast("array<double>")
+    return found.select("vec_id", "deviation", F.posexplode("whitened").alias("_place", "whitened")).select(
+        "vec_id",
+        (F.col("_place") + 1).alias("component"),
+        F.lit(n).cast("long").alias("n"),
+        F.col("deviation").try_cast("long").alias("deviation"),
+        "whitened",
+        F.get(explained, F.col("_place")).alias("explained"),
+        F.lit(error).alias("identity_error"),
+    )
+
+
+def document_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Number and places of the secrets in every document; the digest covers the three basic kinds."""
+    found = secret_scan.find_secrets(table(spark, base_dir, "documents").select("doc_id", "text"))
+    basic = ("assign", "access", "hex")
+    count = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select(
+        "doc_id",
+        *map(count, basic),
+        F.sha2(secret_scan.span_list(F.col("secrets"), basic), 256).alias("base_sha256"),
+        secret_scan.span_list(F.col("secrets")).alias("spans"),
+    )
