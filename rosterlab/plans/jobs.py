@@ -11,7 +11,7 @@ from __future__ import annotations
 from datetime import date, datetime, timezone
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterlab.functions.text import rtrim_text_columns
@@ -23,10 +23,11 @@ from rosterlab.operators import cleaning as C
 from rosterlab.operators import grid as G
 from rosterlab.operators import moves as M
 from rosterlab.operators import payroll as P
+from rosterlab.operators import request_queue as Qu
 from rosterlab.operators import requests as Rq
 from rosterlab.session import cut_lineage, output_root
 from rosterlab.sources.schemas import WORKFORCE_TABLES
-from rosterlab.sources.tables import SnapshotWriter, load_table, load_tables
+from rosterlab.sources.tables import SnapshotWriter, load_table, load_tables, read_snapshot
 
 AS_OF = date(2026, 12, 15)
 OPEN_YEAR = 2026
@@ -374,105 +375,97 @@ def quarterly_bonus_tiers(spark: SparkSession, base: str, as_of: date = AS_OF) -
 
 # The whole queue ------------------------------------------------------------------------
 
-_PERSON_KINDS = ("NEW_CHIEF", "TRANSFER", "PAY_FILL", "DISMISS")
 
+def _management_pay(spark: SparkSession, base: str, band: str = "Management") -> Column:
+    bands = load_table(spark, base, "pay_categories").filter(F.rtrim("cat_name") == band)
+    return bands.agg(F.max("min_salary")).scalar()
+
+
+def _last_issued_id(employees: DataFrame, paychecks: DataFrame) -> int:
+    """The largest id ever seen, also of people who left and have only pay rows."""
+    return employees.select("eid").union(paychecks.select("eid")).agg(F.coalesce(F.max("eid"), F.lit(0))).first()[0]
 
-def _split_at_dismissal(asked: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Requests up to the first dismissal of the person they name, and those after it."""
-    person, order = F.coalesce("eid", "new_chief_id"), F.struct("requested_at", "req_id")
-    dismissed = asked.filter(F.col("kind") == "DISMISS").groupBy(F.col("eid").alias("_person")).agg(F.min(order).alias("_left"))
-    marked = asked.join(dismissed, person == F.col("_person"), "left").withColumn(
-        "_late", F.coalesce(order > F.col("_left"), F.lit(False))
-    )
-    marked = cut_lineage(marked.drop("_person", "_left"))
-    return marked.filter(~F.col("_late")).drop("_late"), marked.filter("_late").drop("_late")
+
+def _queue_history(spark: SparkSession, base: str, until: date | None = None) -> Qu.History:
+    """The queue judged from the stored tables on, without requests from the day ``until`` on."""
+    employees = load_table(spark, base, "employees")
+    checked = Rq.intake(load_table(spark, base, "staff_requests"))
+    if until is not None:
+        checked = checked.filter(F.to_date("requested_at") < F.lit(until))
+    last_id = _last_issued_id(employees, load_table(spark, base, "paychecks"))
+    return Qu.judge_queue(checked, employees, load_table(spark, base, "departments"), load_table(spark, base, "vacancies"), last_id)
 
 
-def apply_staff_requests(
+def apply_staff_requests_by_day(
     spark: SparkSession,
     base: str,
-    as_of: date = AS_OF,
-    open_year: int = OPEN_YEAR,
-    wave: str = "year",
+    through: date | None = None,
+    earlier: str | None = None,
     out: str | None = None,
+    management_band: str = "Management",
 ) -> DataFrame:
-    """Apply the whole request queue to the workforce tables, wave by wave in time order.
-
-    Requests are validated first (invalid ones get their reason as status). Valid
-    requests are grouped into waves by the calendar ``wave`` (year by default) of
-    ``requested_at``; waves are applied in time order, each starting from the
-    tables left by the previous one. Inside a wave the kinds run as batches in
-    the order successions, transfers, pay fills, dismissals, hires, and each
-    batch keeps request order where it matters (hire ids, quota ranks, repeated
-    transfers). What was asked for a person before their dismissal still counts;
-    what was asked later finds nobody.
-    Tables are checkpointed after every wave, so lineage stays one wave long.
-    New ids follow the largest one ever seen in employees or pay rows, so nobody
-    takes over the id and pay history of a person who left.
-    Publishes employees, departments and paychecks together with the outcomes.
+    """Apply the queued requests up to the day ``through`` (or all), one after another.
+
+    Every request sees what all earlier ones changed. ``earlier`` names the snapshot of a
+    finished run to continue from: requests that it has judged are not repeated, and new ids
+    follow those it gave out. How days are grouped into runs makes no difference to the result.
+
+    Publishes employees, departments, paychecks and the outcomes of all requests so far
+    together. New ids follow the largest one ever seen in employees or pay rows, so nobody
+    takes over the id and pay history of a person who left. Invalid requests change nothing
+    and have their reason as status.
     """
-    checked = Rq.intake(load_table(spark, base, "staff_requests")).withColumn(
-        "wave", F.to_date(F.date_trunc(wave, "requested_at"))
-    )
+    stored = lambda name: load_table(spark, base, name) if earlier is None else read_snapshot(spark, earlier, name)
+    employees, departments, paychecks = map(stored, ("employees", "departments", "paychecks"))
+    checked = Rq.intake(load_table(spark, base, "staff_requests")).withColumn("day", F.to_date("requested_at"))
+    if through is not None:
+        checked = checked.filter(F.col("day") <= F.lit(through))
+    if earlier is None:
+        last_id = _last_issued_id(employees, paychecks)
+    else:
+        checked = checked.join(read_snapshot(spark, earlier, "request_outcomes").select("req_id"), "req_id", "left_anti")
+        last_id = read_snapshot(spark, earlier, "issued_ids").first()[0]
     checked = cut_lineage(checked)
-    employees = load_table(spark, base, "employees")
-    departments = load_table(spark, base, "departments")
-    vacancies = load_table(spark, base, "vacancies")
-    pay_categories = load_table(spark, base, "pay_categories")
-    paychecks = load_table(spark, base, "paychecks")
-    bands = _bands(spark, base)
-    added = spark.createDataFrame([], paychecks.schema)
-    outcomes = [
-        checked.filter(~F.col("valid")).select("req_id", "kind", "wave", F.col("reason").alias("status"))
-    ]
-    issued = employees.select("eid").union(paychecks.select("eid"))
-    last_id = issued.agg(F.coalesce(F.max("eid"), F.lit(0))).first()[0]
-    waves = [r.wave for r in checked.filter("valid").select("wave").distinct().orderBy("wave").collect()]
-    for w in waves:
-        batch = checked.filter(F.col("valid") & (F.col("wave") == F.lit(w)))
-        in_time, late = _split_at_dismissal(batch.filter(F.col("kind") != "HIRE"))
-        part = {k: in_time.filter(F.col("kind") == k) for k in _PERSON_KINDS}
-        part["HIRE"] = batch.filter(F.col("kind") == "HIRE")
-        # Each batch reads the previous batch's tables from the checkpoint: the
-        # operators use their inputs several times, so chaining them lazily
-        # would multiply the plan.
-        succ = Rq.succeed_chief(part["NEW_CHIEF"], employees, departments, pay_categories)
-        succ_out = cut_lineage(succ.outcomes)
-        employees, departments = cut_lineage(succ.employees), cut_lineage(succ.departments)
-        moved = Rq.transfer(part["TRANSFER"], employees, vacancies, repeated_moves=True)
-        moved_out = cut_lineage(moved.outcomes)
-        employees = cut_lineage(moved.employees)
-        filled = Rq.fill_paychecks(part["PAY_FILL"], employees, paychecks.unionByName(added), as_of, open_year)
-        added = cut_lineage(added.unionByName(filled))
-        known = employees.select("eid").distinct().withColumn("_known", F.lit(True))
-        on_file = part["PAY_FILL"].unionByName(part["DISMISS"]).join(known, "eid", "left").select(
-            "req_id", "kind", "wave", F.when(F.col("_known"), "ACCEPTED").otherwise("NO_DATA_FOUND").alias("status")
-        )
-        gone = Rq.dismiss(part["DISMISS"], employees, departments)
-        employees, departments = cut_lineage(gone.employees), cut_lineage(gone.departments)
-        hired = Rq.hire(
-            part["HIRE"], vacancies, employees, departments, bands, as_of, F.to_date("requested_at"), last_id
-        )
-        hired_out = cut_lineage(hired.outcomes)
-        last_id += hired_out.filter(F.col("status") == "ACCEPTED").count()
-        hires_made = Rq.new_employee_rows(hired_out, part["HIRE"], as_of, F.to_date("requested_at"))
-        employees = cut_lineage(employees.unionByName(hires_made))
-        kinds = {"NEW_CHIEF": succ_out, "TRANSFER": moved_out, "HIRE": hired_out}
-        too_late = late.select("req_id", "kind", "wave", F.lit("NO_DATA_FOUND").alias("status"))
-        wave_out = [on_file, too_late] + [
-            o.select("req_id", F.lit(k).alias("kind"), F.lit(w).alias("wave"), "status") for k, o in kinds.items()
-        ]
-        merged = wave_out[0]
-        for o in wave_out[1:]:
-            merged = merged.unionByName(o)
-        outcomes.append(cut_lineage(merged))
-    result = outcomes[0]
-    for o in outcomes[1:]:
-        result = result.unionByName(o)
-    writer = _writer(spark, "apply_staff_requests", out)
-    written = writer.write("request_outcomes", result)
-    writer.write("employees", employees)
-    writer.write("departments", departments)
-    writer.write("paychecks", paychecks.unionByName(added))
-    writer.commit()
+    history = Qu.judge_queue(checked, employees, departments, load_table(spark, base, "vacancies"), last_id)
+    management_pay = _management_pay(spark, base, management_band)
+    hired = cut_lineage(Qu.hired_rows(history, employees, _bands(spark, base)))
+    w = _writer(spark, "apply_staff_requests", out)
+    w.write("employees", Qu.employees_after(history, employees, hired, management_pay))
+    w.write("departments", Qu.departments_after(history, departments))
+    added = cut_lineage(Qu.filled_paychecks(history, employees, hired, paychecks, management_pay))
+    w.write("paychecks", paychecks.unionByName(added.drop("seq")))
+    w.write("issued_ids", hired.agg(F.greatest(F.max("eid"), F.lit(last_id).cast("bigint")).alias("last_id")))
+    verdicts = Qu.verdicts(history).join(added.groupBy("seq").agg(F.count("*").alias("n")), "seq", "left")
+    verdicts = verdicts.join(history.queue.select("seq", "req_id"), "seq").drop("seq")
+    outcomes = checked.join(verdicts, "req_id", "left").select(
+        "req_id", "day", "kind", F.coalesce("reason", "status").alias("status"), F.coalesce("new_eid", "eid").alias("eid"),
+        F.coalesce("n", F.lit(0)).cast("bigint").alias("n_pay_rows"),
+    )
+    if earlier is not None:
+        outcomes = read_snapshot(spark, earlier, "request_outcomes").unionByName(outcomes)
+    written = w.write("request_outcomes", outcomes)
+    w.commit()
     return written
+
+
+def apply_staff_requests(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Apply the whole request queue in order; returns the outcome of every request."""
+    return apply_staff_requests_by_day(spark, base, out=out).select("req_id", "day", "kind", "status")
+
+
+def staff_changes(
+    spark: SparkSession, base: str, since: date = date(2026, 1, 1), until: date = date(2027, 1, 1)
+) -> DataFrame:
+    """Staff rows that requests from ``since`` to before ``until`` changed, as they were and as they became."""
+    employees = load_table(spark, base, "employees")
+    history, pay, bands = _queue_history(spark, base, until), _management_pay(spark, base), _bands(spark, base)
+    at = lambda moment: Qu.employees_after(moment, employees, Qu.hired_rows(moment, employees, bands), pay)
+    return Qu.changed_images(at(Qu.before_day(history, since)), at(history))
+
+
+def open_seat_periods(spark: SparkSession, base: str) -> DataFrame:
+    """Periods in which each slot had fewer people than its quota, while requests were applied."""
+    days = load_table(spark, base, "staff_requests").agg(F.min(F.to_date("requested_at")), F.max(F.to_date("requested_at"))).first()
+    return Qu.open_seat_periods(
+        _queue_history(spark, base), load_table(spark, base, "employees"), load_table(spark, base, "vacancies"), *days
+    )
