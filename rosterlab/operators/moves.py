@@ -10,8 +10,8 @@ their ``chessmen`` row.
 
 from __future__ import annotations
 
+import math
 import sys
-
 from collections.abc import Iterator
 from datetime import datetime
 
@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rosterlab.functions.text import rtrim
+from rosterlab.session import cut_lineage
 
 # Functions of this module run inside Python workers; pickling them by value lets
 # executors run them without the package installed there.
@@ -151,15 +152,24 @@ REPLAY_SCHEMA = T.StructType(
         T.StructField("y", T.StringType()),
         T.StructField("status", T.StringType()),
         T.StructField("captured_cid", T.IntegerType()),
+        T.StructField("segment", T.IntegerType()),
     ]
 )
 
+#: A board's log is cut into segments of about this many moves, or of ``LARGEST_SHARE`` of all
+#: moves if that is more. So there are never more than a few hundred segments beyond one a board.
+SEGMENT_MOVES = 10_000
+LARGEST_SHARE = 1 / 200
+
+#: The pieces of a board: (cid, x, y).
+Pieces = frozenset[tuple[int, str, str]]
+
 
 class _Position:
     """The pieces of one board while its moves are replayed."""
 
-    def __init__(self, board: int):
-        self.board = board
+    def __init__(self, board: int, segment: int):
+        self.board, self.segment = board, segment
         self.cells: dict[int, tuple] = {}
         self.occupants: dict[tuple, set] = {}
         self.colour: dict[int, str | None] = {}
@@ -215,25 +225,25 @@ def _text(value: object) -> str | None:
 
 
 def _played(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[_Position, tuple | None]]:
-    """Replay boards whose rows arrive sorted by (board_id, is_move, moved_at, move_id).
+    """Replay segments whose rows arrive sorted by (board_id, segment, is_move, moved_at, move_id).
 
-    Yields the position after each move with ``(move_id, cid, x, y, status, captured_cid)``,
-    and with None at a board's end. Only the current board's position (at most 32 pieces) is
-    held; the rows themselves stream through in Arrow batches, so a board with a very long log
-    costs time in one task but not memory.
+    Yields the position after each move with ``(move_id, cid, x, y, status, captured_cid, cell
+    before)``, and with None at a segment's end. Only the current board's position (at most 32
+    pieces) is held; the rows themselves stream through in Arrow batches.
     """
     at: _Position | None = None
     for pdf in batches:
-        columns = ("board_id", "is_move", "move_id", "cid", "x", "y", "colour", "ftype")
-        for board, is_move, move_id, cid, x, y, colour, kind in zip(*(pdf[c] for c in columns)):
-            if at is None or board != at.board:
+        columns = ("board_id", "segment", "is_move", "move_id", "cid", "x", "y", "colour", "ftype")
+        for board, segment, is_move, move_id, cid, x, y, colour, kind in zip(*(pdf[c] for c in columns)):
+            if at is None or board != at.board or segment != at.segment:
                 if at is not None:
                     yield at, None
-                at = _Position(int(board))
+                at = _Position(int(board), int(segment))
             cid, x, y = int(cid), _text(x), _text(y)
             if is_move:
+                old = at.cells.get(cid)
                 status, taken = at.play(cid, (x, y))
-                yield at, (int(move_id), cid, x, y, status, taken)
+                yield at, (int(move_id), cid, x, y, status, taken, old)
             else:
                 at.place(cid, (x, y))
                 at.colour[cid], at.kind[cid] = _text(colour), _text(kind)
@@ -246,10 +256,10 @@ def _replay_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]
     out: list[tuple] = []
     for at, move in _played(batches):
         if move is None:
-            out.extend(("final", None, at.board, c, x, y, None, None) for c, (x, y) in at.cells.items())
+            out.extend(("final", None, at.board, c, x, y, None, None, at.segment) for c, (x, y) in at.cells.items())
         else:
-            move_id, cid, x, y, status, taken = move
-            out.append(("outcome", move_id, at.board, cid, x, y, status, taken))
+            move_id, cid, x, y, status, taken, _ = move
+            out.append(("outcome", move_id, at.board, cid, x, y, status, taken, at.segment))
         if len(out) >= 10_000:
             yield _frame(out)
             out = []
@@ -273,6 +283,49 @@ def _threats_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame
         yield pd.DataFrame(out, columns=columns)
 
 
+_FILES, _RANKS = "abcdefgh", "12345678"
+
+
+def _allowed(at: _Position, cid: int, old: tuple, new: tuple, captures: bool) -> bool:
+    """Whether chess lets the piece go from ``old`` to ``new``, whoever's turn it is.
+
+    Cells between the two look the same before and after the move.
+    """
+    if not all(x in _FILES and y in _RANKS and len(x) == len(y) == 1 for x, y in (old, new)):
+        return False
+    across, up = _code(new[0]) - _code(old[0]), _code(new[1]) - _code(old[1])
+    far, near = max(abs(across), abs(up)), min(abs(across), abs(up))
+    kind, colour = at.kind.get(cid), at.colour.get(cid)
+    if kind == "knight":
+        return (far, near) == (2, 1)
+    if kind == "king":
+        return far == 1
+    way = [(chr(_code(old[0]) + across * n // far), chr(_code(old[1]) + up * n // far)) for n in range(1, far)] if near in (0, far) else []
+    clear = not any(at.occupants.get(cell) for cell in way)
+    if kind == "pawn" and colour in ("white", "black"):
+        up = up if colour == "white" else -up
+        first = old[1] == ("2" if colour == "white" else "7")
+        return (up, abs(across)) == (1, 1) if captures else across == 0 and (up == 1 or (up == 2 and first and clear))
+    lines = {"rook": near == 0, "bishop": near == far, "queen": near in (0, far)}
+    return far > 0 and clear and lines.get(kind, False)
+
+
+def _record_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """One row per move that was carried out."""
+    columns = ["move_id", "board_id", "cid", "from_x", "from_y", "x", "y", "captured_cid", "legal"]
+    out: list[tuple] = []
+    for at, move in _played(batches):
+        if move is None or move[4] not in ("MOVED", "CAPTURED"):
+            continue
+        move_id, cid, x, y, _, taken, old = move
+        out.append((move_id, at.board, cid, *old, x, y, taken, _allowed(at, cid, old, (x, y), taken is not None)))
+        if len(out) >= 10_000:
+            yield pd.DataFrame(out, columns=columns).astype({"captured_cid": "Int32"})
+            out = []
+    if out:
+        yield pd.DataFrame(out, columns=columns).astype({"captured_cid": "Int32"})
+
+
 def _frame(rows: list[tuple]) -> pd.DataFrame:
     pdf = pd.DataFrame(rows, columns=[f.name for f in REPLAY_SCHEMA.fields])
     pdf["move_id"] = pdf["move_id"].astype("Int64")
@@ -281,32 +334,121 @@ def _frame(rows: list[tuple]) -> pd.DataFrame:
     return pdf
 
 
-def _logs(moves: DataFrame, placements: DataFrame, chessmen: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Each board's stored position followed by its moves in ``(moved_at, move_id)`` order.
+def _ends_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The pieces left at the end of each segment."""
+    for at, move in _played(batches):
+        if move is None:
+            yield pd.DataFrame([(at.board, at.segment, c, *cell) for c, cell in at.cells.items()], columns=["board_id", "segment", "cid", "x", "y"])
+
+
+def _segment_cuts(moves: DataFrame) -> dict[int, list[int]]:
+    """For each board with a long log, the times (in microseconds) at which it is cut.
 
-    Boards are hash-partitioned, and each partition is sorted by board and time, an external
-    sort that spills.
+    A cut board holds at least ``LARGEST_SHARE`` of all moves, so their number is bounded.
+    """
+    counts = moves.groupBy("board_id").agg(F.count(F.lit(1)).alias("n"))
+    most, total = counts.agg(F.max("n"), F.sum("n")).first()
+    size = max(SEGMENT_MOVES, (total or 0) * LARGEST_SHARE)
+    if (most or 0) <= size:
+        return {}
+    parts = {r.board_id: math.ceil(r.n / size) for r in counts.filter(F.col("n") > size).collect()}
+    steps = max(parts.values())
+    times = moves.filter(F.col("board_id").isin([*parts])).groupBy("board_id").agg(
+        F.percentile_approx(F.unix_micros("moved_at"), [n / steps for n in range(1, steps)]).alias("times")
+    )
+    return {r.board_id: sorted({r.times[steps * n // parts[r.board_id] - 1] for n in range(1, parts[r.board_id])}) for r in times.collect()}
+
+
+def _in_segments(moves: DataFrame, cuts: dict[int, list[int]]) -> DataFrame:
+    """Add ``segment``: how many cuts of the board lie after a move, so 0 for its last segment."""
+    if not cuts:
+        return moves.withColumn("segment", F.lit(0))
+    table = moves.sparkSession.createDataFrame([*cuts.items()], "board_id bigint, cuts array<bigint>")
+    later = F.size(F.filter("cuts", lambda c: c > F.unix_micros("moved_at")))
+    segment = F.when(F.col("cuts").isNotNull(), later).otherwise(0).alias("segment")
+    return moves.join(F.broadcast(table), "board_id", "left").select(*moves.columns, segment)
+
+
+def _ordered(log: DataFrame, starts: DataFrame, chessmen: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Each segment's start position followed by its moves in ``(moved_at, move_id)`` order.
+
+    Segments are hash-partitioned, and each partition is sorted by segment and time, an
+    external sort that spills.
     """
     men = chessmen.select("board_id", "cid", rtrim("fcolor").alias("colour"), rtrim("ftype").alias("ftype"))
-    start = placements.join(men, ["board_id", "cid"], "left").select(
-        "board_id", F.lit(False).alias("is_move"), F.lit(None).cast("timestamp").alias("moved_at"),
+    start = starts.join(men, ["board_id", "cid"], "left").select(
+        "board_id", "segment", F.lit(False).alias("is_move"), F.lit(None).cast("timestamp").alias("moved_at"),
         F.lit(None).cast("bigint").alias("move_id"), "cid", "x", "y", "colour", "ftype",
     )
-    log = moves.dropDuplicates(["move_id"]).select(
-        "board_id", F.lit(True).alias("is_move"), "moved_at", "move_id", "cid", "x", "y",
-        F.lit(None).cast("string").alias("colour"), F.lit(None).cast("string").alias("ftype"),
+    rows = start.unionByName(
+        log.select(
+            "board_id", "segment", F.lit(True).alias("is_move"), "moved_at", "move_id", "cid", "x", "y",
+            F.lit(None).cast("string").alias("colour"), F.lit(None).cast("string").alias("ftype"),
+        )
     )
-    rows = start.unionByName(log)
-    rows = rows.repartition(partitions, "board_id") if partitions else rows.repartition("board_id")
-    return rows.sortWithinPartitions("board_id", "is_move", "moved_at", "move_id")
+    key = ("board_id", "segment")
+    rows = rows.repartition(partitions, *key) if partitions else rows.repartition(*key)
+    return rows.sortWithinPartitions(*key, "is_move", "moved_at", "move_id")
+
+
+def _segment_starts(log: DataFrame, placements: DataFrame, chessmen: DataFrame, cuts: dict[int, list[int]]) -> dict[tuple[int, int], Pieces]:
+    """The true position at the start of every segment but the first, of boards with cut logs.
+
+    All segments of a board are replayed side by side from a guess: the position after its
+    first segment. Where a segment ends decides where the next one should have started, and
+    only segments with a wrong start are replayed again. A wrong guess is soon forgotten, as
+    each piece that moves stands on its new cell whatever came before, so a few passes do.
+    """
+    spark, boards = log.sparkSession, F.col("board_id").isin([*cuts])
+    log, chessmen = cut_lineage(log.filter(boards)), cut_lineage(chessmen.filter(boards))
+
+    def ends(starts: dict[tuple[int, int], Pieces]) -> dict[tuple[int, int], Pieces]:
+        pieces = [(*key, *piece) for key, position in starts.items() for piece in position]
+        asked = spark.createDataFrame([*starts], "board_id bigint, segment int")
+        rows = _ordered(
+            log.join(F.broadcast(asked), ["board_id", "segment"], "left_semi"),
+            spark.createDataFrame(pieces, "board_id bigint, segment int, cid int, x string, y string"), chessmen,
+        )
+        found: dict[tuple[int, int], set] = {key: set() for key in starts}
+        for r in rows.mapInPandas(_ends_partition, "board_id bigint, segment int, cid int, x string, y string").collect():
+            found[r.board_id, r.segment].add((r.cid, r.x, r.y))
+        return {key: frozenset(position) for key, position in found.items()}
+
+    stored: dict[int, set] = {board: set() for board in cuts}
+    for r in placements.filter(boards).select("board_id", "cid", "x", "y").collect():
+        stored[r.board_id].add((r.cid, r.x, r.y))
+    reached = ends({(board, len(times)): frozenset(stored[board]) for board, times in cuts.items()})
+    starts = {(board, n): reached[board, len(times)] for board, times in cuts.items() for n in range(len(times))}
+    wrong = starts
+    while wrong:
+        reached |= ends(wrong)
+        true = {(board, n): reached[board, n + 1] for board, n in starts}
+        wrong = {key: position for key, position in true.items() if position != starts[key]}
+        starts = true
+    return starts
+
+
+def _logs(moves: DataFrame, placements: DataFrame, chessmen: DataFrame, partitions: int | None = None) -> DataFrame:
+    """The whole log in segments that can be replayed independently of each other."""
+    cuts = _segment_cuts(moves)
+    log = _in_segments(moves.dropDuplicates(["move_id"]), cuts)
+    first = F.lit(0)
+    for board, times in cuts.items():
+        first = F.when(F.col("board_id") == board, len(times)).otherwise(first)
+    starts = placements.select("board_id", first.alias("segment"), "cid", "x", "y")
+    if cuts:
+        later = [(*key, *piece) for key, pieces in _segment_starts(log, placements, chessmen, cuts).items() for piece in pieces]
+        starts = starts.union(moves.sparkSession.createDataFrame(later, "board_id bigint, segment int, cid int, x string, y string"))
+    return _ordered(log, starts, chessmen, partitions)
 
 
 def replay_moves(moves: DataFrame, placements: DataFrame, chessmen: DataFrame, partitions: int | None = None) -> DataFrame:
     """Replay every board's log in ``(moved_at, move_id)`` order from the stored position.
 
-    A move's effect depends on every earlier move of its board, so each board is a
-    sequential scan that keeps just one board's position in memory. Returns tagged rows:
-    ``kind = 'outcome'`` per move and ``kind = 'final'`` per piece left on a board.
+    A move's effect depends on every earlier move of its board, so a board is a sequential
+    scan that keeps just its position in memory. Boards with a large share of all moves are
+    cut into segments that run side by side. Returns tagged rows: ``kind = 'outcome'`` per
+    move and ``kind = 'final'`` per piece left at the end of a segment.
     """
     return _logs(moves, placements, chessmen, partitions).mapInPandas(_replay_partition, REPLAY_SCHEMA)
 
@@ -334,8 +476,17 @@ def pawn_threats_after_move(moves: DataFrame, placements: DataFrame, chessmen: D
     return _logs(moves, placements, chessmen).mapInPandas(_threats_partition, schema)
 
 
+def game_record(moves: DataFrame, placements: DataFrame, chessmen: DataFrame) -> DataFrame:
+    """Each move carried out: the cell it started from, its capture, and whether chess allows it.
+
+    Turns, check, castling, en passant and promotion do not matter.
+    """
+    schema = "move_id bigint, board_id bigint, cid int, from_x string, from_y string, x string, y string, captured_cid int, legal boolean"
+    return _logs(moves, placements, chessmen).mapInPandas(_record_partition, schema)
+
+
 def final_positions(replayed: DataFrame) -> DataFrame:
-    return replayed.filter(F.col("kind") == "final").select("board_id", "cid", "x", "y")
+    return replayed.filter((F.col("kind") == "final") & (F.col("segment") == 0)).select("board_id", "cid", "x", "y")
 
 
 def replay_outcomes(replayed: DataFrame) -> DataFrame:

@@ -279,6 +279,17 @@ def pawn_threats_after_move(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def game_record(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Publish every board's game record."""
+    w = _writer(spark, "game_record", out)
+    record = M.game_record(
+        load_table(spark, base, "moves"), load_table(spark, base, "placements"), load_table(spark, base, "chessmen")
+    )
+    written = w.write("game_record", record)
+    w.commit()
+    return written
+
+
 # Pay changes --------------------------------------------------------------------------
 
 FLOOR = Decimal("10000")

@@ -107,6 +107,68 @@ def test_replay_matches_plain_replay(spark, folder):
     assert got_status == want_status
 
 
+def test_long_logs_in_segments_give_the_same_replay(spark, monkeypatch):
+    base = data_dir("odd")
+    tables = [load_table(spark, base, t) for t in ("moves", "placements", "chessmen")]
+    assert moves._segment_cuts(tables[0]) == {}
+    want_pos, want_status = _brute_replay(*(t.collect() for t in (tables[1], tables[2], tables[0])))
+    threats = sorted(map(tuple, moves.pawn_threats_after_move(*tables).collect()))
+    monkeypatch.setattr(moves, "SEGMENT_MOVES", 60)
+    cuts = moves._segment_cuts(tables[0])
+    assert sum(map(len, cuts.values())) > 10
+    replayed = moves.replay_moves(*tables).cache()
+    assert {(r.board_id, r.cid): (r.x, r.y) for r in moves.final_positions(replayed).collect()} == want_pos
+    assert {r.move_id: r.status for r in moves.replay_outcomes(replayed).collect()} == want_status
+    assert sorted(map(tuple, moves.pawn_threats_after_move(*tables).collect())) == threats
+
+
+def _reach(kind, colour, cell, occupied):
+    """Cells that a piece may go to without and with a capture, by walking from its cell."""
+    x, y = "abcdefgh".find(cell[0]), "12345678".find(cell[1])
+    at = lambda x, y: ("abcdefgh"[x], "12345678"[y]) if 0 <= x < 8 and 0 <= y < 8 else None
+    straight, slanted = [(0, 1), (0, -1), (1, 0), (-1, 0)], [(1, 1), (1, -1), (-1, 1), (-1, -1)]
+    leaps = {"king": straight + slanted, "knight": [(a, b) for a in (-2, -1, 1, 2) for b in (-2, -1, 1, 2) if abs(a) != abs(b)]}
+    if kind in leaps:
+        cells = {at(x + a, y + b) for a, b in leaps[kind]}
+        return cells, cells
+    if kind == "pawn" and colour in ("white", "black"):
+        up, home = (1, 1) if colour == "white" else (-1, 6)
+        ahead = {at(x, y + up)} | ({at(x, y + 2 * up)} if y == home and at(x, y + up) not in occupied else set())
+        return ahead, {at(x - 1, y + up), at(x + 1, y + up)}
+    cells = set()
+    for a, b in {"rook": straight, "bishop": slanted, "queen": straight + slanted}.get(kind, []):
+        n = 1
+        while (cell := at(x + n * a, y + n * b)) and cell not in occupied:
+            cells.add(cell)
+            n += 1
+        cells.add(cell)
+    return cells, cells
+
+
+def test_game_record_equals_a_walk_over_the_board(spark):
+    base = data_dir("odd")
+    mv, pl, ch = (load_table(spark, base, t) for t in ("moves", "placements", "chessmen"))
+    men = {(r.board_id, r.cid): (r.fcolor and r.fcolor.rstrip(" "), r.ftype.rstrip(" ")) for r in ch.collect()}
+    _, status = _brute_replay(pl.collect(), ch.collect(), mv.collect())
+    boards, want = {}, []
+    for r in pl.collect():
+        boards.setdefault(r.board_id, {})[r.cid] = (r.x, r.y)
+    for m in sorted({r.move_id: r for r in mv.collect()}.values(), key=lambda m: (m.moved_at, m.move_id)):
+        if status[m.move_id] not in ("MOVED", "CAPTURED"):
+            continue
+        position = boards[m.board_id]
+        old, new = position[m.cid], (m.x, m.y)
+        taken = min((c for c, cell in position.items() if cell == new), default=None)
+        colour, kind = men.get((m.board_id, m.cid), (None, None))
+        on_board = all(x in "abcdefgh" and y in "12345678" for x, y in (old, new)) and old != new
+        legal = on_board and new in _reach(kind, colour, old, set(position.values()))[taken is not None]
+        want.append((m.move_id, m.board_id, m.cid, *old, *new, taken, legal))
+        position.pop(taken, None)
+        position[m.cid] = new
+    got = [tuple(r) for r in moves.game_record(mv, pl, ch).collect()]
+    assert sorted(got) == sorted(want) and {r[-1] for r in want} == {True, False}
+
+
 @pytest.mark.parametrize("at", [datetime(2023, 1, 1), datetime(2025, 7, 1), datetime(2030, 1, 1)])
 def test_positions_at_a_time_match_plain_replay(spark, at):
     base = data_dir("odd")
