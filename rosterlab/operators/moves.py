@@ -391,7 +391,7 @@ def _ordered(log: DataFrame, starts: DataFrame, chessmen: DataFrame, partitions:
     return rows.sortWithinPartitions(*key, "is_move", "moved_at", "move_id")
 
 
-def _segment_starts(log: DataFrame, placements: DataFrame, chessmen: DataFrame, cuts: dict[int, list[int]]) -> dict[tuple[int, int], Pieces]:
+def _segment_starts(moves: DataFrame, placements: DataFrame, chessmen: DataFrame, cuts: dict[int, list[int]]) -> dict[tuple[int, int], Pieces]:
     """The true position at the start of every segment but the first, of boards with cut logs.
 
     All segments of a board are replayed side by side from a guess: the position after its
@@ -399,8 +399,9 @@ def _segment_starts(log: DataFrame, placements: DataFrame, chessmen: DataFrame,
     only segments with a wrong start are replayed again. A wrong guess is soon forgotten, as
     each piece that moves stands on its new cell whatever came before, so a few passes do.
     """
-    spark, boards = log.sparkSession, F.col("board_id").isin([*cuts])
-    log, chessmen = cut_lineage(log.filter(boards)), cut_lineage(chessmen.filter(boards))
+    spark, boards = moves.sparkSession, F.col("board_id").isin([*cuts])
+    log = cut_lineage(_in_segments(moves.filter(boards).dropDuplicates(["move_id"]), cuts))
+    chessmen = chessmen.filter(boards)
 
     def ends(starts: dict[tuple[int, int], Pieces]) -> dict[tuple[int, int], Pieces]:
         pieces = [(*key, *piece) for key, position in starts.items() for piece in position]
@@ -437,7 +438,7 @@ def _logs(moves: DataFrame, placements: DataFrame, chessmen: DataFrame, partitio
         first = F.when(F.col("board_id") == board, len(times)).otherwise(first)
     starts = placements.select("board_id", first.alias("segment"), "cid", "x", "y")
     if cuts:
-        later = [(*key, *piece) for key, pieces in _segment_starts(log, placements, chessmen, cuts).items() for piece in pieces]
+        later = [(*key, *piece) for key, pieces in _segment_starts(moves, placements, chessmen, cuts).items() for piece in pieces]
         starts = starts.union(moves.sparkSession.createDataFrame(later, "board_id bigint, segment int, cid int, x string, y string"))
     return _ordered(log, starts, chessmen, partitions)
 

@@ -218,7 +218,11 @@ def _admitted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _hires(queue: DataFrame, people: DataFrame, headcount: DataFrame, last_id: int) -> DataFrame:
-    """Accepted hires with their new ids, given when people enter and leave each slot."""
+    """Accepted hires, given when people enter and leave each slot.
+
+    While verdicts can change, a new person is known by ``last_id`` plus the hire's ``seq``:
+    this keeps the order of the ids given out in the end, and no other hire can shift it.
+    """
     slot = ["dep_id", "position_id"]
     asked = queue.filter("kind = 'HIRE' and seats is not null")
     moved = people.filter("after is not null and kind <> 'HIRED'")
@@ -229,12 +233,25 @@ def _hires(queue: DataFrame, people: DataFrame, headcount: DataFrame, last_id: i
     events = events.select(*slot, "seq", "change", "seats", F.coalesce("headcount", F.lit(0)).alias("headcount"))
     ordered = events.repartition(*slot).sortWithinPartitions(*slot, "seq")
     accepted = ordered.mapInPandas(_admitted, "seq bigint").join(asked.select("seq", *slot), "seq")
-    ranked = ranked_by_bucket(accepted, [], F.floor(F.col("seq") / BUCKET), ["seq"])
-    return ranked.select(
-        F.lit("HIRED").alias("what"), "seq", (F.col("rank") + last_id).alias("eid"), *slot, F.lit(None).cast("bigint").alias("old_chief_id")
+    return accepted.select(
+        F.lit("HIRED").alias("what"), "seq", (F.col("seq") + last_id).alias("eid"), *slot, F.lit(None).cast("bigint").alias("old_chief_id")
     )
 
 
+def _issued_ids(effects: DataFrame, last_id: int) -> DataFrame:
+    """The final id (``issued``) of each new person (``eid``), counting up from ``last_id``."""
+    hired = effects.filter("what = 'HIRED'").select("seq", "eid")
+    ranked = ranked_by_bucket(hired, [], F.floor(F.col("seq") / BUCKET), ["seq"])
+    return ranked.select("eid", (F.col("rank") + last_id).alias("issued"))
+
+
+def _renamed(rows: DataFrame, column: str, names: DataFrame, last_id: int) -> DataFrame:
+    """Replace ids above ``last_id`` by their second name in ``names`` (id, name); one without is negated."""
+    names = names.toDF("_id", "_name")
+    name = F.when(F.col(column) > last_id, F.coalesce("_name", -F.col(column))).otherwise(F.col(column)).alias(column)
+    return rows.join(names, F.col(column) == F.col("_id"), "left").select(*[name if c == column else F.col(c) for c in rows.columns])
+
+
 def _successions(people: DataFrame, chiefs: DataFrame) -> DataFrame:
     """Accepted successions, with the smallest position that the old chief held."""
     passed = people.filter("kind = 'REPLACED'").select(
@@ -256,15 +273,27 @@ def judge_queue(
     known = cut_lineage(employees.groupBy("eid").agg(F.collect_set(_place("dep_id", "position_id")).alias("places")))
     headcount = cut_lineage(slot_headcount(employees))
     effects, before = queue.sparkSession.createDataFrame([], EFFECTS), (0, None)
+    # Requests and departments may name an id that is only given out on the way.
+    ahead = queue.select("eid").union(departments.select("chief_id")).filter(F.col("eid") > last_id).limit(1).count() > 0
+    asked, led = queue, departments
     while True:
-        people = cut_lineage(_people(queue, effects, known))
-        chiefs = cut_lineage(_chiefs(people, effects, departments))
+        if ahead:
+            ids = cut_lineage(_issued_ids(effects, last_id).select("issued", "eid"))
+            asked, led = _renamed(queue, "eid", ids, last_id), _renamed(departments, "chief_id", ids, last_id)
+        people = cut_lineage(_people(asked, effects, known))
+        chiefs = cut_lineage(_chiefs(people, effects, led))
         found = _hires(queue, people, headcount, last_id).union(_successions(people, chiefs))
         effects = cut_lineage(found.union(_replacements(people, chiefs, known, levels)))
         after = tuple(effects.agg(F.count("*"), F.bit_xor(F.xxhash64(*effects.columns))).first())
         if after == before:
-            return History(queue, people, chiefs, effects, levels)
+            break
         before = after
+    ids = cut_lineage(_issued_ids(effects, last_id))
+    for column in ("eid", "old_chief_id"):
+        effects = _renamed(effects, column, ids, last_id)
+    effects = cut_lineage(effects.withColumns({c: F.abs(c) for c in ("eid", "old_chief_id")}))
+    people = cut_lineage(_people(queue, effects, known))
+    return History(queue, people, cut_lineage(_chiefs(people, effects, departments)), effects, levels)
 
 
 def before_day(history: History, day: date) -> History:
