@@ -69,8 +69,12 @@ class ProbingHash:
         slots = slots.reshape(len(vectors), TABLES, DIRECTIONS)
         return slots @ (2 * SLOTS) ** np.arange(DIRECTIONS)
 
-    def probes(self, queries: np.ndarray) -> np.ndarray:
-        """Which buckets of each table a query visits: a matrix (query, table, bucket)."""
+    def probes(self, queries: np.ndarray, held: np.ndarray, least: int) -> np.ndarray:
+        """Which buckets of each table a query visits: a matrix (query, table, bucket).
+
+        ``held`` counts the rows of each table's buckets. A query goes on until it has met
+        ``least`` rows in each table, or all.
+        """
         spread = math.sqrt(max(1e-6, 1 - self.similarity**2))
         borders = np.concatenate([[-np.inf], np.arange(1 - SLOTS, SLOTS) * SLOT, [np.inf]])
         centre = self._projections(queries, False) * self.similarity
@@ -83,7 +87,9 @@ class ProbingHash:
         ranked = np.take_along_axis(chance, order, 2)
         per_table = 1 - (1 - RECALL) ** (1 / TABLES)
         visited = np.zeros(chance.shape, bool)
-        np.put_along_axis(visited, order, np.cumsum(ranked, 2) - ranked < per_table, 2)
+        sizes = np.take_along_axis(np.broadcast_to(held, chance.shape), order, 2)
+        unlikely_left = np.cumsum(ranked, 2) - ranked >= per_table
+        np.put_along_axis(visited, order, ~unlikely_left | (np.cumsum(sizes, 2) - sizes < least), 2)
         return visited
 
 
@@ -128,7 +134,7 @@ def nearest_vectors(
         return pa.RecordBatch.from_arrays([*batch.columns, lists], names=["id", "vector", "places"])
 
     def probe(batch: pa.RecordBatch, vectors: np.ndarray) -> pa.RecordBatch:
-        visited = shared.value.probes(vectors).reshape(len(batch), -1)
+        visited = shared.value.probes(vectors, filled, nearest + 1).reshape(len(batch), -1)
         lists = pa.ListArray.from_arrays(
             pa.array(np.append(0, np.cumsum(visited.sum(1))), pa.int32()), pa.array(np.nonzero(visited)[1].astype(np.int32))
         )
@@ -144,7 +150,12 @@ def nearest_vectors(
         found = found.join(F.broadcast(sizes), "place").select("place", block, F.struct("id", "vector").alias("item"))
         return found.groupBy("place", "block").agg(F.collect_list("item").alias(items)).drop("block")
 
-    held = blocks(map_vectors(usable, schema, index), "held")
+    indexed = written(map_vectors(usable, schema, index))
+    filled = np.zeros(TABLES * buckets, np.int64)
+    for r in indexed.select(F.explode("places").alias("place")).groupBy("place").count().collect():
+        filled[r.place] = r["count"]
+    filled = filled.reshape(TABLES, buckets)
+    held = blocks(indexed, "held")
     pairs = blocks(map_vectors(asked, schema, probe), "asked").join(held, "place").select("asked", "held")
 
     def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

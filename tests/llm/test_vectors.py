@@ -57,3 +57,16 @@ def test_recall_of_nearest_vectors(spark):
     assert hits / total >= 0.9
     assert not {101000, 101020, 101040, 101060} & set(got)
     assert neighbours.nearest_vectors(rows.limit(0), rows.limit(0)).count() == 0
+
+
+def test_few_candidates_are_all_found(spark):
+    rnd = np.random.default_rng(12)
+    vectors = rnd.normal(size=(15, 8))
+    vectors[3] = vectors[4]  # a tie for every query
+    rows = spark.createDataFrame([(n, v.tolist(), "x") for n, v in enumerate(vectors)], "vec_id long, embedding array<double>, score string")
+    found = {}
+    for r in neighbours.nearest_vectors(rows, rows).collect():
+        found.setdefault(r.query_id, []).append((r.rank, r.vec_id))
+    for query, vector in enumerate(vectors):
+        order = sorted((n for n in range(15) if n != query), key=lambda n: (-float(np.round(vector @ vectors[n], 12)), n))
+        assert [n for _, n in sorted(found[query])] == order
