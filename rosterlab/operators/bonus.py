@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import date
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterlab.functions.money import MONEY_TYPE, mul_round4
@@ -68,8 +68,30 @@ FROM paychecks p JOIN s ON p.eid = s.eid
 WHERE p.pay_check_day >= DATE '2026-12-01' AND p.pay_check_day < DATE '2027-01-01'
 """
 
-# Quarterly tiers: department chiefs, then top managers, then all other staff.
-TIER_RATES = {"chief": Decimal("0.03"), "top_manager": Decimal("0.02"), "staff": Decimal("0.04")}
+# What each quarter adds to the bonus, as a share of salary: everyone, top managers, department chiefs.
+QUARTERLY_RATES = {"staff": Decimal("0.04"), "top_manager": Decimal("0.02"), "chief": Decimal("0.03")}
+
+
+def _bonus_tiers(employees: DataFrame, departments: DataFrame, bands: DataFrame, top_band: str) -> DataFrame:
+    """(``eid``, ``_salary``, ``_staff``, ``_top_manager``, ``_chief``) for everyone on the staff list."""
+    top = bands.filter(F.col("cat_name") == F.rtrim(F.lit(top_band))).select("position_id", F.lit(True).alias("_top_manager"))
+    chiefs = departments.select(F.col("chief_id").alias("eid")).distinct().withColumn("_chief", F.lit(True))
+    return (
+        employees.select("eid", "position_id", "salary")
+        .join(top, "position_id", "left")
+        .groupBy("eid")
+        .agg(F.max("salary").alias("_salary"), F.lit(True).alias("_staff"), F.max("_top_manager").alias("_top_manager"))
+        .join(chiefs, "eid", "left")
+    )
+
+
+def _added_rates(salary: str) -> tuple[Column, Column]:
+    """The sum of all rates that apply, and of their amounts, each rounded on its own."""
+    rate, add = F.lit(Decimal("0.00")), F.lit(Decimal("0.0000"))
+    for tier, share in QUARTERLY_RATES.items():
+        rate += F.when(F.col(f"_{tier}"), F.lit(share)).otherwise(F.lit(Decimal("0.00")))
+        add += F.when(F.col(f"_{tier}"), mul_round4(F.col(salary), F.lit(share))).otherwise(F.lit(Decimal("0.0000")))
+    return rate.cast("decimal(5,2)"), add.cast(MONEY_TYPE)
 
 
 def quarterly_bonus_tiers(
@@ -78,70 +100,50 @@ def quarterly_bonus_tiers(
     departments: DataFrame,
     bands: DataFrame,
     as_of: date,
-    management_band: str = "Management",
+    top_band: str = "Senior Management",
 ) -> DataFrame:
-    """Quarterly bonus per person: a tier rate times the salary paid in the quarter.
+    """What the quarterly bonus would be on the salary paid in the quarter, for each person paid.
 
-    The quarter is the calendar quarter of ``as_of``. Department chiefs get 3%,
-    holders of a management-band position 2%, everybody else 4%; each person gets
-    one tier, the first that applies. Of several pay rows for a month the largest salary
-    counts, and people who are no longer employed get nothing.
+    The quarter is the calendar quarter of ``as_of``. The rates are those of
+    :func:`post_quarterly_bonus` and add up in the same way; ``tiers`` names them. Of several
+    pay rows for a month the largest salary counts, and people who are no longer employed get
+    nothing.
     """
     q_start = date(as_of.year, 3 * ((as_of.month - 1) // 3) + 1, 1)
     q_end = date(q_start.year + (q_start.month == 10), (q_start.month + 2) % 12 + 1, 1)
     paid = (
         paychecks.filter((F.col("pay_check_day") >= F.lit(q_start)) & (F.col("pay_check_day") < F.lit(q_end)))
-        .join(employees.select("eid").distinct(), "eid", "left_semi")
         .groupBy("eid", F.trunc("pay_check_day", "month").alias("month"))
         .agg(F.max("salary").alias("salary"))
         .groupBy("eid")
         .agg(F.coalesce(F.sum("salary"), F.lit(0)).cast(MONEY_TYPE).alias("quarter_salary"))
     )
-    chiefs = departments.filter(F.col("chief_id").isNotNull()).select(F.col("chief_id").alias("eid")).distinct().withColumn("_chief", F.lit(True))
-    managers = (
-        employees.join(bands.filter(F.col("cat_name") == F.rtrim(F.lit(management_band))).select("position_id"), "position_id", "left_semi")
-        .select("eid").distinct().withColumn("_manager", F.lit(True))
-    )
-    tier = F.when(F.col("_chief"), "chief").when(F.col("_manager"), "top_manager").otherwise("staff")
-    rate = F.when(tier == "chief", F.lit(TIER_RATES["chief"])).when(tier == "top_manager", F.lit(TIER_RATES["top_manager"])).otherwise(F.lit(TIER_RATES["staff"]))
-    return (
-        paid.join(chiefs, "eid", "left")
-        .join(managers, "eid", "left")
-        .select(
-            "eid",
-            F.lit(q_start).alias("quarter"),
-            tier.alias("tier"),
-            rate.cast("decimal(5,4)").alias("rate"),
-            "quarter_salary",
-            mul_round4(F.col("quarter_salary"), rate).alias("bonus"),
-        )
+    rate, bonus = _added_rates("quarter_salary")
+    tiers = F.concat_ws("+", *[F.when(F.col(f"_{tier}"), tier) for tier in QUARTERLY_RATES])
+    return paid.join(_bonus_tiers(employees, departments, bands, top_band), "eid").select(
+        "eid", F.lit(q_start).alias("quarter"), tiers.alias("tiers"), rate.alias("rate"), "quarter_salary", bonus.alias("bonus")
     )
 
 
 QUARTERLY_BONUS_TIERS_SQL = f"""
 WITH pb AS ({POSITION_BANDS_SQL}),
-paid AS (SELECT eid, coalesce(sum(salary), 0)::DECIMAL(19,4) AS quarter_salary
+paid AS (SELECT eid, coalesce(sum(salary), 0)::DECIMAL(18,4) AS q
          FROM (SELECT eid, max(salary) AS salary FROM paychecks
                WHERE pay_check_day >= DATE '2026-10-01' AND pay_check_day < DATE '2027-01-01'
                  AND eid IN (SELECT eid FROM employees)
                GROUP BY eid, date_trunc('month', pay_check_day))
          GROUP BY eid),
-t AS (SELECT paid.*, CASE WHEN eid IN (SELECT chief_id FROM departments WHERE chief_id IS NOT NULL) THEN 'chief'
-                          WHEN eid IN (SELECT eid FROM employees WHERE position_id IN
-                                       (SELECT position_id FROM pb WHERE cat_name = 'Management')) THEN 'top_manager'
-                          ELSE 'staff' END AS tier FROM paid)
-SELECT eid, DATE '2026-10-01' AS quarter, tier,
-       (CASE tier WHEN 'chief' THEN 0.03 WHEN 'top_manager' THEN 0.02 ELSE 0.04 END)::DECIMAL(5,4) AS rate,
-       quarter_salary,
-       round(quarter_salary::DECIMAL(18,4) * (CASE tier WHEN 'chief' THEN 0.03 WHEN 'top_manager' THEN 0.02 ELSE 0.04 END)::DECIMAL(18,4), 4)::DECIMAL(19,4) AS bonus
+t AS (SELECT *, eid IN (SELECT e.eid FROM employees e JOIN pb ON e.position_id = pb.position_id WHERE cat_name = 'Senior Management') AS top,
+             eid IN (SELECT chief_id FROM departments WHERE chief_id IS NOT NULL) AS chief FROM paid)
+SELECT eid, DATE '2026-10-01' AS quarter,
+       'staff' || CASE WHEN top THEN '+top_manager' ELSE '' END || CASE WHEN chief THEN '+chief' ELSE '' END AS tiers,
+       (0.04 + CASE WHEN top THEN 0.02 ELSE 0 END + CASE WHEN chief THEN 0.03 ELSE 0 END)::DECIMAL(5,2) AS rate, q::DECIMAL(19,4),
+       (round(q * 0.04::DECIMAL(18,4), 4) + CASE WHEN top THEN round(q * 0.02::DECIMAL(18,4), 4) ELSE 0 END
+        + CASE WHEN chief THEN round(q * 0.03::DECIMAL(18,4), 4) ELSE 0 END)::DECIMAL(19,4) AS bonus
 FROM t
 """
 
 
-# What each quarter adds to the bonus, as a share of salary: everyone, top managers, department chiefs.
-QUARTERLY_RATES = {"staff": Decimal("0.04"), "top_manager": Decimal("0.02"), "chief": Decimal("0.03")}
-
-
 def post_quarterly_bonus(
     paychecks: DataFrame,
     employees: DataFrame,
@@ -156,21 +158,8 @@ def post_quarterly_bonus(
     amount is rounded on its own. A NULL bonus stays NULL and a NULL salary makes the bonus
     NULL. Returns ``(changed_rows, new_paychecks)``.
     """
-    top = bands.filter(F.col("cat_name") == F.rtrim(F.lit(top_band))).select("position_id", F.lit(True).alias("_top"))
-    chiefs = departments.select(F.col("chief_id").alias("eid")).distinct().withColumn("_chief", F.lit(True))
-    staff = (
-        employees.select("eid", "position_id", "salary")
-        .join(top, "position_id", "left")
-        .groupBy("eid")
-        .agg(F.max("salary").alias("_salary"), F.max("_top").alias("_top"))
-        .join(chiefs, "eid", "left")
-    )
-    applies = {"staff": F.lit(True), "top_manager": F.col("_top"), "chief": F.col("_chief")}
-    rate, add = F.lit(Decimal("0.00")), F.lit(Decimal("0.0000"))
-    for tier, share in QUARTERLY_RATES.items():
-        rate += F.when(applies[tier], F.lit(share)).otherwise(F.lit(Decimal("0.00")))
-        add += F.when(applies[tier], mul_round4(F.col("_salary"), F.lit(share))).otherwise(F.lit(Decimal("0.0000")))
-    extra = staff.select("eid", rate.cast("decimal(5,2)").alias("rate"), add.cast(MONEY_TYPE).alias("_add"))
+    rate, add = _added_rates("_salary")
+    extra = _bonus_tiers(employees, departments, bands, top_band).select("eid", rate.alias("rate"), add.alias("_add"))
     month, new_paychecks = _add_to_month(paychecks, extra, as_of)
     return month.select("eid", "pay_check_day", "rate", "old_bonus", "bonus"), new_paychecks
 

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from rosterlab.functions.ranking import ranked_by_bucket, ranked_in_time_order
 from rosterlab.functions.spans import covering_nodes, nodes_above
 from rosterlab.operators.staffing import slot_headcount
-from rosterlab.session import cut_lineage
+from rosterlab.session import stored
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -117,6 +117,7 @@ def _people(queue: DataFrame, effects: DataFrame, known: DataFrame) -> DataFrame
         "seq", "kind", "eid", "dep_id", "places", "on_file", "before", after.alias("after"),
         (F.col("_move").isNotNull() | kind.isin("HIRED", "TRANSFER")).alias("moved"),
         F.col("_rise").isNotNull().alias("promoted"),
+        F.when(rose_last, F.col("_rise.seq")).alias("position_from"),
         F.col("position_id"),
     )
 
@@ -172,7 +173,7 @@ def _replacements(people: DataFrame, chiefs: DataFrame, known: DataFrame, levels
     """For each dismissed chief, the largest id then holding one of their positions, in any department."""
     gone = people.filter("kind = 'DISMISS' and on_file").select(F.col("eid").alias("chief_id"), F.col("seq").alias("at"), "before")
     lost = gone.join(_tenures(chiefs), "chief_id").filter("at > seq and (until is null or at <= until)")
-    lost = cut_lineage(lost.select("dep_id", "chief_id", F.col("at").alias("seq"), F.col("before.position_id").alias("positions")))
+    lost = stored(lost.select("dep_id", "chief_id", F.col("at").alias("seq"), F.col("before.position_id").alias("positions")))
     wanted = lost.select("seq", F.explode(F.array_distinct("positions")).alias("position_id")).filter("position_id is not null").distinct()
     positions = wanted.select("position_id").distinct()
     holding = lambda rows, places: rows.withColumn("position_id", F.explode(F.array_distinct(F.col(f"{places}.position_id")))).join(
@@ -253,12 +254,21 @@ def _renamed(rows: DataFrame, column: str, names: DataFrame, last_id: int) -> Da
 
 
 def _successions(people: DataFrame, chiefs: DataFrame) -> DataFrame:
-    """Accepted successions, with the smallest position that the old chief held."""
-    passed = people.filter("kind = 'REPLACED'").select(
-        "seq", F.col("eid").alias("chief_before"), F.when(F.col("on_file"), F.array_min(F.col("before.position_id"))).alias("position_id")
+    """Accepted successions, with the smallest position that the old chief held.
+
+    A chief who got the position from the succession before passes on what that one did. So a
+    row of successions hands a position down at once, and not by one chief a round.
+    """
+    replaced = people.filter("kind = 'REPLACED'").select(
+        "seq", F.col("eid").alias("chief_before"), "position_from",
+        F.when(F.col("on_file"), F.array_min(F.col("before.position_id"))).alias("position_id"),
     )
-    accepted = chiefs.filter("status = 'ACCEPTED'").join(passed, ["seq", "chief_before"], "left")
-    return accepted.select(F.lit("CHIEF").alias("what"), "seq", "eid", "dep_id", "position_id", F.col("chief_before").alias("old_chief_id"))
+    accepted = chiefs.filter("status = 'ACCEPTED'").select("seq", "dep_id", "eid", "chief_before").join(replaced, ["seq", "chief_before"], "left")
+    department = Window.partitionBy("dep_id").orderBy("seq")
+    accepted = accepted.withColumn("_handed", F.coalesce(F.col("position_from") == F.lag("seq").over(department), F.lit(False)))
+    own = F.when(~F.col("_handed"), F.struct("position_id"))
+    passed = F.last(own, ignorenulls=True).over(department.rowsBetween(Window.unboundedPreceding, 0))
+    return accepted.select(F.lit("CHIEF").alias("what"), "seq", "eid", "dep_id", passed["position_id"].alias("position_id"), F.col("chief_before").alias("old_chief_id"))
 
 
 def judge_queue(
@@ -268,32 +278,32 @@ def judge_queue(
 
     ``last_id`` is the largest id given out so far; new ids follow it.
     """
-    queue = cut_lineage(numbered_queue(checked, vacancies))
+    queue = stored(numbered_queue(checked, vacancies))
     levels = max(1, int(queue.agg(F.coalesce(F.max("seq"), F.lit(0))).first()[0]).bit_length())
-    known = cut_lineage(employees.groupBy("eid").agg(F.collect_set(_place("dep_id", "position_id")).alias("places")))
-    headcount = cut_lineage(slot_headcount(employees))
+    known = stored(employees.groupBy("eid").agg(F.collect_set(_place("dep_id", "position_id")).alias("places")))
+    headcount = stored(slot_headcount(employees))
     effects, before = queue.sparkSession.createDataFrame([], EFFECTS), (0, None)
     # Requests and departments may name an id that is only given out on the way.
     ahead = queue.select("eid").union(departments.select("chief_id")).filter(F.col("eid") > last_id).limit(1).count() > 0
     asked, led = queue, departments
     while True:
         if ahead:
-            ids = cut_lineage(_issued_ids(effects, last_id).select("issued", "eid"))
+            ids = stored(_issued_ids(effects, last_id).select("issued", "eid"))
             asked, led = _renamed(queue, "eid", ids, last_id), _renamed(departments, "chief_id", ids, last_id)
-        people = cut_lineage(_people(asked, effects, known))
-        chiefs = cut_lineage(_chiefs(people, effects, led))
+        people = stored(_people(asked, effects, known))
+        chiefs = stored(_chiefs(people, effects, led))
         found = _hires(queue, people, headcount, last_id).union(_successions(people, chiefs))
-        effects = cut_lineage(found.union(_replacements(people, chiefs, known, levels)))
+        effects = stored(found.union(_replacements(people, chiefs, known, levels)))
         after = tuple(effects.agg(F.count("*"), F.bit_xor(F.xxhash64(*effects.columns))).first())
         if after == before:
             break
         before = after
-    ids = cut_lineage(_issued_ids(effects, last_id))
+    ids = stored(_issued_ids(effects, last_id))
     for column in ("eid", "old_chief_id"):
         effects = _renamed(effects, column, ids, last_id)
-    effects = cut_lineage(effects.withColumns({c: F.abs(c) for c in ("eid", "old_chief_id")}))
-    people = cut_lineage(_people(queue, effects, known))
-    return History(queue, people, cut_lineage(_chiefs(people, effects, departments)), effects, levels)
+    effects = stored(effects.withColumns({c: F.abs(c) for c in ("eid", "old_chief_id")}))
+    people = stored(_people(queue, effects, known))
+    return History(queue, people, stored(_chiefs(people, effects, departments)), effects, levels)
 
 
 def before_day(history: History, day: date) -> History:
@@ -414,8 +424,8 @@ def filled_paychecks(
         F.struct("seq", F.when(F.col("promoted"), management_pay).otherwise(F.col("_salary")).alias("salary")).alias("_first"),
     )
     rows = rows.groupBy("eid", "pay_check_day").agg(F.min("_first").alias("_first"))
-    stored = paychecks.select("eid", "pay_check_day").join(fills.select("eid").distinct(), "eid", "left_semi")
-    return rows.join(stored, ["eid", "pay_check_day"], "left_anti").select(
+    on_file = paychecks.select("eid", "pay_check_day").join(fills.select("eid").distinct(), "eid", "left_semi")
+    return rows.join(on_file, ["eid", "pay_check_day"], "left_anti").select(
         "eid", "pay_check_day", "_first.salary", F.lit(None).cast("decimal(19,4)").alias("bonus"), "_first.seq"
     )
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings the library relies on: UTC calendar days and adaptive execution, which
@@ -48,6 +50,18 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """Write ``df`` to a new table in the shared checkpoint folder and read it back.
+
+    Like :func:`cut_lineage`, but Spark then knows the true size of the rows and nothing of
+    how they came about, which keeps planning short in jobs with many rounds.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/tables/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def output_root(spark: SparkSession) -> str:
     """Folder under which jobs publish snapshots when no explicit folder is given.
 

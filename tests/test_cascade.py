@@ -46,8 +46,10 @@ def test_no_salary_below_floor(spark):
     assert got.filter(F.col("salary_before").isNull() != F.col("salary_after").isNull()).count() == 0
 
 
-def test_quarterly_tiers(spark):
-    got = J.quarterly_bonus_tiers(spark, data_dir("sf0.01")).collect()
-    assert got and {r.tier for r in got} <= {"chief", "top_manager", "staff"}
-    for r in got:
-        assert r.bonus == (r.quarter_salary * r.rate).quantize(Decimal("0.0001"), rounding="ROUND_HALF_UP")
+def test_quarterly_tiers(spark, tmp_path):
+    """The forecast names the same rates as the bonus that is paid out."""
+    got = {r.eid: r for r in J.quarterly_bonus_tiers(spark, data_dir("sf0.01")).collect()}
+    paid = {r.eid: r.rate for r in J.post_quarterly_bonus(spark, data_dir("sf0.01"), out=str(tmp_path)).collect()}
+    assert paid and {eid: got[eid].rate for eid in paid} == paid
+    assert {r.tiers for r in got.values()} >= {"staff", "staff+top_manager", "staff+chief"}
+    assert all(r.rate == sum(bonus.QUARTERLY_RATES[t] for t in r.tiers.split("+")) for r in got.values())
\ No newline at end of file
