@@ -6,8 +6,9 @@ permitted epochs. What a node cannot give goes to its siblings first, and only w
 them lack to the siblings of their parent. Each leaf then gives whole epochs, and of one
 more epoch, in a seeded order, the longest prefix that fits its budget.
 
-All steps are DataFrame operations. Only per-leaf and per-bucket token sums are gathered;
-texts are never shuffled.
+All steps are DataFrame operations. Only per-leaf and per-bucket token sums are gathered.
+The cuts of the leaves form a small stored table; while Spark can broadcast it, texts are
+never shuffled.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rosterlab.llm.storage import written
 from rosterlab.session import cut_lineage
 
 #: Slices of a leaf's seeded order whose token sums are gathered before the cut is placed.
@@ -127,7 +129,7 @@ def mix(
         .groupBy(*names)
         .agg(F.min(F.when(F.col("_upto") > F.col("_rest"), F.col("_place"))).alias("_end"))
     )
-    ends = cut_lineage(given.join(last, names, "left"))
+    ends = written(given.join(last, names, "left"))  # its size is known, so texts stay in place
     in_rest = (F.col("_rest") > 0) & (place(F.col("_whole"), F.col(id_col)) < F.coalesce("_end", F.lit(2**63 - 1)))
     copies = F.col("_whole") + F.when(in_rest & (F.col("_whole") < max_epochs), 1).otherwise(0)
     chosen = tagged.join(ends, names).filter(copies > 0)

@@ -54,6 +54,20 @@ def test_mixture_follows_weights(spark):
     assert mixing.mix(docs.limit(0), levels, {}).count() == 0
 
 
+def test_texts_stay_in_place(spark, tmp_path):
+    """Documents larger than Spark may broadcast are joined to the leaves without a shuffle."""
+    words = F.array_join(F.transform(F.sequence(F.lit(1), F.lit(60)), lambda n: F.sha2(F.concat_ws("-", "id", n), 256)), " ")
+    spark.range(4000).select(F.col("id").alias("doc_id"), words.alias("text"), (F.col("id") % 5).alias("source")).write.parquet(f"{tmp_path}/docs")
+    docs, limit = spark.read.parquet(f"{tmp_path}/docs"), spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", 1 << 20)
+    try:
+        mixed = mixing.mix(docs, {"source": F.col("source")}, {"1": 2.0})
+        plan = mixed._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan and mixed.count() > 3000
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
 def test_unlisted_sources_leave_the_listed_their_shares(spark):
     # Invented documents: a third from one unlisted source, few without a source, and some in unlisted languages.
     sources = ["src0", "src1", "src7", "src13"]
