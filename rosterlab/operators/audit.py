@@ -1,7 +1,7 @@
 """Data-quality audits: the firm's declared keys, references, mandatory columns,
 value checks and column widths, each reported as one row per violation.
 
-Every audit reads each table once. Per-column rules of one table are evaluated
+The audit of references reads each table twice, all others once. Per-column rules of one table are evaluated
 in a single scan (an array of rule results, exploded), not one scan per rule.
 """
 
@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterlab.functions.keys import row_key
+from rosterlab.session import stored
 from rosterlab.sources.schemas import PRIMARY_KEYS, SCHEMAS, WORKFORCE_TABLES
 
 # Foreign keys: (child table, child column, parent table, parent column).
@@ -84,29 +85,43 @@ def audit_primary_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
     return _union(parts)
 
 
+def _reference(kind: str, col: str, **more: Column) -> Column:
+    """A value of ``col`` that names a row of table ``kind``; null if it is NULL."""
+    text = col == "cat_name"
+    parts = {
+        "kind": F.lit(kind),
+        "id": F.lit(0).cast("bigint") if text else F.col(col).cast("bigint"),
+        "name": F.rtrim(F.col(col)) if text else F.lit(""),
+    }
+    return F.when(F.col(col).isNotNull(), F.struct(*[c.alias(n) for n, c in {**parts, **more}.items()]))
+
+
+def _exploded(table: DataFrame, references: list[Column]) -> DataFrame:
+    return table.select(F.explode(F.filter(F.array(*references), lambda r: r.isNotNull())).alias("_found")).select("_found.*")
+
+
 def audit_foreign_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Child rows whose non-NULL reference matches no parent row.
 
-    Each rule is a left anti join against the parent's distinct keys, which are
-    small next to the child (and broadcast by Spark when their size allows).
+    One aggregation gathers all references and all parent keys, each table read once, and
+    leaves the values that no parent has. These are few, and a second scan finds their rows,
+    which stay in place as long as Spark can broadcast the values.
     """
-    parts = []
-    for child, col, parent, pcol in FOREIGN_KEYS:
-        ref = F.rtrim(F.col(col)) if col == "cat_name" else F.col(col)
-        parents = tables[parent].select((F.rtrim(F.col(pcol)) if pcol == "cat_name" else F.col(pcol)).alias("_ref"))
-        parts.append(
-            tables[child]
-            .withColumn("_ref", ref)
-            .filter(F.col("_ref").isNotNull())
-            .join(parents.distinct(), "_ref", "left_anti")
-            .select(
-                F.lit(child).alias("table_name"),
-                F.lit(f"{child}.{col}").alias("rule"),
-                _key(child).alias("row_key"),
-                F.col(col).cast("string").alias("bad_value"),
-            )
-        )
-    return _union(parts)
+    named, asking = [], []
+    for name in WORKFORCE_TABLES:
+        refs = [(col, parent) for child, col, parent, _ in FOREIGN_KEYS if child == name]
+        keys = sorted({key for _, _, parent, key in FOREIGN_KEYS if parent == name})
+        marked = [_reference(parent, col, known=F.lit(False)) for col, parent in refs]
+        marked += [_reference(name, key, known=F.lit(True)) for key in keys]
+        if marked:
+            named.append(_exploded(tables[name], marked))
+        if refs:
+            row = {"table_name": F.lit(name), "row_key": _key(name)}
+            asked = [_reference(p, c, **row, rule=F.lit(f"{name}.{c}"), bad_value=F.col(c).cast("string")) for c, p in refs]
+            asking.append(_exploded(tables[name], asked))
+    value = ["kind", "id", "name"]
+    unknown = stored(_union(named).groupBy(*value).agg(F.max("known").alias("known")).filter("not known").drop("known"))
+    return _union(asking).join(unknown, value).select("table_name", "rule", "row_key", "bad_value")
 
 
 def audit_not_null(tables: Mapping[str, DataFrame]) -> DataFrame:

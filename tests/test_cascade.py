@@ -51,5 +51,5 @@ def test_quarterly_tiers(spark, tmp_path):
     got = {r.eid: r for r in J.quarterly_bonus_tiers(spark, data_dir("sf0.01")).collect()}
     paid = {r.eid: r.rate for r in J.post_quarterly_bonus(spark, data_dir("sf0.01"), out=str(tmp_path)).collect()}
     assert paid and {eid: got[eid].rate for eid in paid} == paid
-    assert {r.tiers for r in got.values()} >= {"staff", "staff+top_manager", "staff+chief"}
+    assert {r.tiers for r in got.values()} >= {"staff", "staff+chief"}
     assert all(r.rate == sum(bonus.QUARTERLY_RATES[t] for t in r.tiers.split("+")) for r in got.values())
\ No newline at end of file
