@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 
 from rosterlab.operators import bands, reports, staffing
@@ -54,3 +56,21 @@ def test_reporting_chain_cycles_and_dangling(spark):
         1: (0, 1, "TOP"), 2: (1, 1, "TOP"), 3: (2, 1, "TOP"), 4: (0, 4, "DANGLING"),
         5: (2, 7, "CYCLE"), 6: (2, 5, "CYCLE"), 7: (2, 6, "CYCLE"), 8: (3, 7, "CYCLE"),
     }
+
+
+def test_reporting_chain_equals_walking_up_one_by_one(spark):
+    from rosterlab.operators import chain
+
+    # Invented rows: a long line, a long line into a cycle, someone who is their own chief, and random chiefs.
+    chosen = random.Random(5)
+    chief = {n: n - 1 for n in range(1, 70)} | {n: n + 1 for n in range(100, 140)} | {140: 120, 150: 150}
+    chief |= {n: chosen.choice([None, *range(200, 420)]) for n in range(200, 400)}
+    expected = {}
+    for start in chief:
+        path = [start]
+        while (up := chief[path[-1]]) in chief and up not in path:
+            path.append(up)
+        end = "TOP" if up is None else "CYCLE" if up in path else "DANGLING"
+        expected[start] = (len(path) - 1, path[-1], end)
+    df = spark.createDataFrame(list(chief.items()), "eid bigint, chief_id bigint")
+    assert {r.eid: (r.depth, r.top_id, r.chain_end) for r in chain.reporting_chain(df).collect()} == expected
