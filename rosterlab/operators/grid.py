@@ -9,7 +9,7 @@ distinct aggregation, which partitions on the counted value as well as the key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterlab.functions.text import rtrim
@@ -176,3 +176,113 @@ SELECT move_id, board_id, cid,
 FROM m)
 SELECT move_id, board_id, cid, reason IS NULL AS valid, reason FROM r
 """
+
+
+# Offsets (file, rank) of the cells that a piece covers whatever stands between.
+DIAGONAL_STEPS = [(-1, -1), (-1, 1), (1, -1), (1, 1)]
+STRAIGHT_STEPS = [(-1, 0), (0, -1), (0, 1), (1, 0)]
+STEPS = {
+    ("pawn", "white"): [(-1, 1), (1, 1)],
+    ("pawn", "black"): [(-1, -1), (1, -1)],
+    ("knight", None): [(-2, -1), (-2, 1), (-1, -2), (-1, 2), (1, -2), (1, 2), (2, -1), (2, 1)],
+    ("king", None): DIAGONAL_STEPS + STRAIGHT_STEPS,
+}
+STRAIGHT_TYPES = ("rook", "queen")
+DIAGONAL_TYPES = ("bishop", "queen")
+
+
+def _covered_by_steps(men: DataFrame) -> DataFrame:
+    """Cells that pawns, knights and kings cover, one row per piece and cell."""
+    offsets = F.lit(None).cast("array<struct<x:int,y:int>>")
+    for (ftype, colour), cells in STEPS.items():
+        moves_so = F.col("ftype") == ftype
+        if colour is not None:
+            moves_so &= F.col("fcolor") == colour
+        listed = F.array(*[F.struct(F.lit(x).alias("x"), F.lit(y).alias("y")) for x, y in cells])
+        offsets = F.when(moves_so, listed).otherwise(offsets)
+    return men.select("board_id", "fcolor", "_xc", "_yc", F.explode(offsets).alias("d")).select(
+        "board_id", "fcolor", (F.col("_xc") + F.col("d.x")).alias("_xc"), (F.col("_yc") + F.col("d.y")).alias("_yc")
+    )
+
+
+def _covered_by_lines(men: DataFrame) -> DataFrame:
+    """Cells that rooks, bishops and queens cover and that hold a piece.
+
+    Each piece stands on four lines of its board. The nearest occupied cells before and after
+    it on a line are the only occupied ones it reaches there.
+    """
+
+    def line(kind: str, number, at, types):
+        return F.struct(F.lit(kind).alias("kind"), number.alias("number"), at.alias("at"), F.col("ftype").isin(*types).alias("reaches"))
+
+    x, y = F.col("_xc"), F.col("_yc")
+    lines = F.array(
+        line("file", x, y, STRAIGHT_TYPES),
+        line("rank", y, x, STRAIGHT_TYPES),
+        line("rising", x - y, x, DIAGONAL_TYPES),
+        line("falling", x + y, x, DIAGONAL_TYPES),
+    )
+    on_line = Window.partitionBy("board_id", "line.kind", "line.number").orderBy("line.at")
+    cell = F.struct("_xc", "_yc")
+    seen = F.array(
+        F.last(cell).over(on_line.rangeBetween(Window.unboundedPreceding, -1)),
+        F.first(cell).over(on_line.rangeBetween(1, Window.unboundedFollowing)),
+    )
+    return (
+        men.withColumn("line", F.explode(lines))
+        .select("board_id", "fcolor", "line.reaches", seen.alias("seen"))
+        .filter("reaches")
+        .select("board_id", "fcolor", F.explode("seen").alias("cell"))
+        .filter("cell is not null")
+        .select("board_id", "fcolor", "cell._xc", "cell._yc")
+    )
+
+
+def attacked_pieces(placements: DataFrame, chessmen: DataFrame) -> DataFrame:
+    """Pieces that another colour could take next, with the number of attackers and defenders.
+
+    Pieces without a type on record or off the board count for nothing. A piece without a
+    colour blocks lines but takes no side. Pieces that share a cell are counted one by one.
+    """
+    men = pieces(placements, chessmen).filter(valid_cell(F.col("x"), F.col("y")))
+    men = men.select("board_id", "cid", "fcolor", "ftype", F.ascii("x").alias("_xc"), F.ascii("y").alias("_yc"))
+    men = men.repartition("board_id")  # both kinds of cover then start from one exchange
+    cell = ["board_id", "_xc", "_yc"]
+    cover = (
+        _covered_by_steps(men)
+        .unionByName(_covered_by_lines(men))
+        .filter("fcolor is not null")
+        .groupBy(*cell, F.col("fcolor").alias("_by"))
+        .agg(F.count("*").alias("_n"))
+    )
+    count = lambda side: F.coalesce(F.sum(F.when(side, F.col("_n"))), F.lit(0)).cast("int")
+    return (
+        men.filter("fcolor is not null")
+        .join(cover, cell)
+        .groupBy("board_id", "cid", "ftype")
+        .agg(
+            count(F.col("_by") != F.col("fcolor")).alias("n_attackers"),
+            count(F.col("_by") == F.col("fcolor")).alias("n_defenders"),
+        )
+        .filter("n_attackers > 0")
+    )
+
+
+ATTACKED_PIECES_SQL = f"""
+WITH p AS (SELECT *, ascii(x) AS i, ascii(y) AS j FROM ({_PIECES_SQL})
+           WHERE x IN ('a','b','c','d','e','f','g','h') AND y IN ('1','2','3','4','5','6','7','8')),
+pairs AS (SELECT s.board_id, s.fcolor AS side, s.ftype AS kind, s.i, s.j, t.cid, t.ftype, t.fcolor, t.i AS ti, t.j AS tj,
+                 abs(t.i - s.i) AS dx, abs(t.j - s.j) AS dy, t.j - s.j AS up
+          FROM p s JOIN p t ON s.board_id = t.board_id AND (s.i, s.j) <> (t.i, t.j)
+          WHERE s.fcolor IS NOT NULL AND t.fcolor IS NOT NULL),
+hits AS (SELECT * FROM pairs q WHERE
+  (kind = 'pawn' AND dx = 1 AND up = CASE side WHEN 'white' THEN 1 WHEN 'black' THEN -1 END)
+  OR (kind = 'knight' AND dx * dy = 2) OR (kind = 'king' AND greatest(dx, dy) = 1)
+  OR (((kind IN ('rook', 'queen') AND dx * dy = 0) OR (kind IN ('bishop', 'queen') AND dx = dy))
+      AND NOT EXISTS (SELECT 1 FROM p b WHERE b.board_id = q.board_id
+        AND greatest(abs(b.i - q.i), abs(b.j - q.j)) BETWEEN 1 AND greatest(dx, dy) - 1
+        AND (b.i - q.i) * greatest(dx, dy) = (q.ti - q.i) * greatest(abs(b.i - q.i), abs(b.j - q.j))
+        AND (b.j - q.j) * greatest(dx, dy) = (q.tj - q.j) * greatest(abs(b.i - q.i), abs(b.j - q.j)))))
+SELECT board_id, cid, ftype, count(*) FILTER (WHERE side <> fcolor) AS n_attackers, count(*) FILTER (WHERE side = fcolor) AS n_defenders
+FROM hits GROUP BY ALL HAVING count(*) FILTER (WHERE side <> fcolor) > 0
+"""

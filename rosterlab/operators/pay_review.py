@@ -116,3 +116,81 @@ UNION ALL
 SELECT s.eid, c.month, 'UNPAID', 0 FROM s JOIN c ON c.month > s.hired
 WHERE NOT EXISTS (SELECT 1 FROM p WHERE p.eid = s.eid AND p.month = c.month)
 """
+
+
+SETTLEMENTS = "eid bigint, month date, reason string, amount decimal(29,4)"
+
+
+def monthly_pay_run(
+    paychecks: DataFrame,
+    employees: DataFrame,
+    bands: DataFrame,
+    band_changes: DataFrame,
+    month: date,
+    as_of: date,
+    settled: DataFrame | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """The pay of ``month`` for everyone hired before it, with what earlier months still owe.
+
+    Months without any pay row (up to ``as_of``) are paid at today's salary, months below the
+    band's minimum are topped up. People who already have a pay row in ``month`` are left out.
+    ``settled`` lists what earlier runs paid (columns of ``SETTLEMENTS``); it isn't paid again,
+    but a minimum raised afterwards still leaves its difference due. Without a salary on record
+    ``pay_due`` is NULL and nothing counts as settled. Returns ``(pay, settlements)``, the second
+    derived from what each person is owed month by month.
+    """
+    owed = (
+        payroll_reconciliation(paychecks, employees, as_of)
+        .filter("issue = 'UNPAID'")
+        .select("eid", "month", F.lit("UNPAID").alias("reason"), F.lit(None).cast(MONEY_SUM).alias("amount"))
+    )
+    short = back_pay_due(paychecks, employees, bands, band_changes).select(
+        "eid", "month", F.lit("SHORT").alias("reason"), F.col("shortfall").cast(MONEY_SUM).alias("amount")
+    )
+    owed = owed.unionByName(short)
+    if settled is not None:
+        before = settled.groupBy("eid", "month", "reason").agg(F.sum("amount").cast(MONEY_SUM).alias("_paid"))
+        left = F.when(F.col("reason") == "SHORT", F.col("amount") - F.coalesce("_paid", F.lit(0))).cast(MONEY_SUM)
+        owed = (
+            owed.join(before, ["eid", "month", "reason"], "left")
+            .filter(F.when(F.col("reason") == "SHORT", left > 0).otherwise(F.col("_paid").isNull()))
+            .select("eid", "month", "reason", left.alias("amount"))
+        )
+
+    start, end = F.lit(month.replace(day=1)), F.add_months(F.lit(month.replace(day=1)), 1)
+    already = paychecks.filter((F.col("pay_check_day") >= start) & (F.col("pay_check_day") < end)).select("eid").distinct()
+    staff = (
+        employees.groupBy("eid")
+        .agg(F.min("hiring_date").alias("hired"), F.max("salary").cast(MONEY_TYPE).alias("salary"))
+        .filter(F.col("hired") < start)
+        .join(already, "eid", "left_anti")
+        .select("eid", "salary")
+    )
+    totals = owed.groupBy("eid").agg(
+        F.count_if(F.col("reason") == "UNPAID").alias("unpaid_months"), F.sum("amount").cast(MONEY_SUM).alias("back_pay")
+    )
+    unpaid, back_pay = F.coalesce("unpaid_months", F.lit(0)), F.coalesce("back_pay", F.lit(0)).cast(MONEY_SUM)
+    pay = staff.join(totals, "eid", "left").select(
+        "eid",
+        start.alias("month"),
+        "salary",
+        unpaid.cast("bigint").alias("unpaid_months"),
+        back_pay.alias("back_pay"),
+        (F.col("salary") * (unpaid + 1).cast("decimal(9,0)") + back_pay).cast(MONEY_SUM).alias("pay_due"),
+    )
+    settlements = owed.join(staff.filter("salary is not null"), "eid").select(
+        "eid", "month", "reason", F.coalesce("amount", F.col("salary").cast(MONEY_SUM)).alias("amount")
+    )
+    return pay, settlements
+
+
+MONTHLY_PAY_RUN_SQL = f"""
+WITH u AS (SELECT eid, count(*) AS n FROM ({PAYROLL_RECONCILIATION_SQL}) WHERE issue = 'UNPAID' GROUP BY eid),
+b AS (SELECT eid, sum(shortfall) AS owed FROM ({BACK_PAY_DUE_SQL}) GROUP BY eid),
+s AS (SELECT eid, max(salary) AS salary FROM employees GROUP BY eid HAVING min(hiring_date) < DATE '2027-01-01')
+SELECT s.eid, DATE '2027-01-01' AS month, s.salary, coalesce(u.n, 0) AS unpaid_months,
+       coalesce(b.owed, 0)::DECIMAL(29,4) AS back_pay,
+       (s.salary * (1 + coalesce(u.n, 0))::DECIMAL(9,0) + coalesce(b.owed, 0))::DECIMAL(29,4) AS pay_due
+FROM s LEFT JOIN u ON u.eid = s.eid LEFT JOIN b ON b.eid = s.eid
+WHERE s.eid NOT IN (SELECT eid FROM paychecks WHERE date_trunc('month', pay_check_day) = DATE '2027-01-01')
+"""

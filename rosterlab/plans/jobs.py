@@ -22,6 +22,7 @@ from rosterlab.operators import cascade as X
 from rosterlab.operators import cleaning as C
 from rosterlab.operators import grid as G
 from rosterlab.operators import moves as M
+from rosterlab.operators import pay_review as Pr
 from rosterlab.operators import payroll as P
 from rosterlab.operators import request_queue as Qu
 from rosterlab.operators import requests as Rq
@@ -374,6 +375,39 @@ def post_quarterly_bonus(spark: SparkSession, base: str, as_of: date = AS_OF, ou
     return written
 
 
+def monthly_pay_run(
+    spark: SparkSession,
+    base: str,
+    month: date = date(2027, 1, 1),
+    as_of: date = AS_OF,
+    earlier: str | None = None,
+    out: str | None = None,
+) -> DataFrame:
+    """Pay ``month`` and what earlier months owe; publish the pay table and what is now settled.
+
+    ``earlier`` names the snapshot of the run before. Its pay table and settlements then take
+    the place of those under ``base``, so nothing is paid twice.
+    """
+    settled = read_snapshot(spark, earlier, "pay_settlements") if earlier else None
+    paychecks = read_snapshot(spark, earlier, "paychecks") if earlier else load_table(spark, base, "paychecks")
+    pay, settlements = Pr.monthly_pay_run(
+        paychecks,
+        load_table(spark, base, "employees"),
+        _bands(spark, base),
+        load_table(spark, base, "band_changes"),
+        month,
+        as_of,
+        settled,
+    )
+    w = _writer(spark, "monthly_pay_run", out)
+    written = w.write("pay_run", pay)
+    w.write("pay_settlements", settlements if settled is None else settled.unionByName(settlements))
+    new_rows = written.select("eid", F.col("month").alias("pay_check_day"), "salary")
+    w.write("paychecks", paychecks.unionByName(new_rows, allowMissingColumns=True))
+    w.commit()
+    return written
+
+
 def quarterly_bonus_tiers(spark: SparkSession, base: str, as_of: date = AS_OF) -> DataFrame:
     return Bo.quarterly_bonus_tiers(
         load_table(spark, base, "paychecks"),

@@ -201,6 +201,10 @@ def pawn_targets(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def attacked_pieces(spark: SparkSession, base: str) -> DataFrame:
+    return G.attacked_pieces(load_table(spark, base, "placements"), load_table(spark, base, "chessmen"))
+
+
 def board_collisions(spark: SparkSession, base: str) -> DataFrame:
     return G.board_collisions(load_table(spark, base, "placements"))
 

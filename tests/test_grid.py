@@ -17,6 +17,7 @@ from tests.conftest import assert_same, data_dir, duck_for, rows_of
 CASES = [
     (Q.diagonal_targets, grid.DIAGONAL_TARGETS_SQL),
     (Q.pawn_targets, grid.PAWN_TARGETS_SQL),
+    (Q.attacked_pieces, grid.ATTACKED_PIECES_SQL),
     (Q.board_collisions, grid.BOARD_COLLISIONS_SQL),
     (Q.moves_per_board_day, grid.MOVES_PER_BOARD_DAY_SQL),
     (Q.piece_activity, grid.PIECE_ACTIVITY_SQL),
@@ -221,3 +222,16 @@ def test_pawn_threats_equal_the_diagonals_after_each_move(spark):
 
 def _men_rows(men, board):
     return [Row(board_id=b, cid=c, fcolor=f, ftype=t) for (b, c), (f, t) in men.items() if b == board]
+
+
+def test_attacks_are_blocked_by_the_first_piece_on_a_line(spark):
+    men = [
+        (1, "white", "rook", "a", "1"), (2, None, "pawn", "a", "3"), (3, "black", "king", "a", "5"),
+        (4, "black", "queen", "d", "4"), (5, "black", "knight", "d", "1"), (6, "white", "pawn", "d", "1"),
+        (7, "white", "bishop", "i", "1"), (8, "white", "pawn", "c", "3"), (9, "red", "pawn", "b", "2"),
+    ]
+    placements = spark.createDataFrame([(1, c, x, y) for c, _, _, x, y in men], "board_id bigint, cid int, x string, y string")
+    chessmen = spark.createDataFrame([(1, c, f"{k} " if k else k, t) for c, k, t, _, _ in men], "board_id bigint, cid int, fcolor string, ftype string")
+    got = {r.cid: (r.n_attackers, r.n_defenders) for r in grid.attacked_pieces(placements, chessmen).collect()}
+    # The piece without a colour shields the king; the pawn on c3 shields the one on b2 from the queen, not from the knight.
+    assert got == {4: (1, 0), 5: (1, 1), 6: (1, 1), 8: (2, 0), 9: (1, 0)}

@@ -17,6 +17,7 @@ from tests.conftest import assert_same, data_dir, duck_for, rows_of
 CASES = [
     (Q.back_pay_due, pay_review.BACK_PAY_DUE_SQL),
     (Q.payroll_reconciliation, pay_review.PAYROLL_RECONCILIATION_SQL),
+    (J.monthly_pay_run, pay_review.MONTHLY_PAY_RUN_SQL),
     (J.post_quarterly_bonus, bonus.POST_QUARTERLY_BONUS_SQL),
 ]
 PAY = "eid bigint, pay_check_day date, salary decimal(19,4), bonus decimal(19,4)"
@@ -119,3 +120,19 @@ def test_transfers_with_a_chief_and_a_doubled_quota(spark):
     got = [tuple(r) for r in rebalance.rebalance_staff(*frames).collect()]
     _check_transfers(vacancies, employees, departments, got)
     assert sorted(got) == [(3, 1, 1, 2), (5, 1, 3, 2)]
+
+
+def test_pay_run_settles_each_month_once(spark, tmp_path):
+    base = data_dir("odd")
+    first = J.monthly_pay_run(spark, base, out=str(tmp_path))
+    folder = current_snapshot(spark, f"{tmp_path}/monthly_pay_run")
+    new, old = read_snapshot(spark, folder, "paychecks"), load_table(spark, base, "paychecks")
+    assert new.count() == old.count() + first.count()
+    settled = read_snapshot(spark, folder, "pay_settlements")
+    extra = first.filter("salary is not null").selectExpr("sum(pay_due - salary)").first()[0]
+    assert extra > 0 and settled.selectExpr("sum(amount)").first()[0] == extra
+
+    assert J.monthly_pay_run(spark, base, earlier=folder, out=str(tmp_path)).count() == 0
+    later = J.monthly_pay_run(spark, base, month=date(2027, 2, 1), as_of=date(2027, 1, 15), earlier=folder, out=str(tmp_path))
+    assert later.filter("salary is not null and unpaid_months > 0").count() == 0
+    assert later.count() >= first.count()
