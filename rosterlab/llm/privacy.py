@@ -43,6 +43,8 @@ IBAN_GROUPS = "|".join(
     f"(?:{'|'.join(countries.split())})\\d{{2}}(?: [A-Z0-9]{{4}}){{{length // 4 - 1}}}" + f"(?: [A-Z0-9]{{{length % 4}}})" * (length % 4 > 0)
     for length, countries in IBAN_COUNTRIES.items()
 )
+#: Telephone codes of countries: those of one and two digits, all others have three.
+COUNTRY_CODE = re.compile(r"[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3}")
 GROUP = re.compile("[0-9]+")
 NEXT_GROUPS = re.compile(f"(?:[ -][0-9]+){{0,{MOST_GROUPS - 1}}}")
 
@@ -143,17 +145,29 @@ def address(text: str, key: bytes, back: bool) -> str | None:
 
 
 def date(text: str, key: bytes, back: bool) -> str | None:
-    """Dates from 1900 to 2099, year first or last; 03/04/2001 is read as day, month."""
+    """Dates from 1900 to 2099, year first or last; 03/04/2001 is read as day, month.
+
+    A day has one pseudonym in every order of its parts. Days after the 12th stay among
+    themselves, so that 12/31/2001 becomes a date that can only be read as month, day, too.
+    """
     a, mark, b, _, c = re.split(r"([-/.])", text)
-    year_first = len(a) == 4
-    try:
-        day = datetime.date(*map(int, (a, b, c) if year_first else (c, b, a))).toordinal() - FIRST_DAY
-    except ValueError:
+    orders = {"%Y-%m-%d": (a, b, c)} if len(a) == 4 else {"%d-%m-%Y": (c, b, a), "%m-%d-%Y": (c, a, b)}
+    for order, parts in orders.items():
+        try:
+            found = datetime.date(*map(int, parts))
+            break
+        except ValueError:
+            continue
+    else:
         return None
+    day = found.toordinal() - FIRST_DAY
     if not 0 <= day < DAYS:
         return None
-    new = datetime.date.fromordinal(FIRST_DAY + permute(day, DAYS, key, "date", back))
-    return new.strftime(f"%Y{mark}%m{mark}%d" if year_first else f"%d{mark}%m{mark}%Y")
+    while True:
+        day = permute(day, DAYS, key, "date", back)
+        new = datetime.date.fromordinal(FIRST_DAY + day)
+        if (new.day > 12) == (found.day > 12):
+            return new.strftime(order.replace("-", mark))
 
 
 def social(text: str, key: bytes, back: bool) -> str | None:
@@ -183,9 +197,16 @@ def iban(text: str, key: bytes, back: bool) -> str | None:
 
 
 def phone(text: str, key: bytes, back: bool) -> str | None:
-    """Telephone numbers keep the country code and, as in all formats here, their spelling."""
-    code = re.match(r"\+\d{1,3}(?=[ (.-])|", text).end()
-    return text[:code] + permute_text(text[code:], key, "phone", back)
+    """Telephone numbers keep their country code and have one pseudonym in every spelling.
+
+    Numbers without a country code have the North American form and belong to code 1.
+    """
+    digits = re.sub(r"\D", "", text)
+    code = COUNTRY_CODE.match(digits)[0] if text[0] == "+" else ""
+    number = digits[len(code) :]
+    new = permute(int(number), 10 ** len(number), key, "phone" + (code or "1"), back)
+    fresh = iter(code + str(new).zfill(len(number)))
+    return re.sub(r"\d", lambda _: next(fresh), text)
 
 
 def email(text: str, key: bytes, back: bool) -> str | None:
@@ -212,7 +233,7 @@ NAMED: dict[str, tuple[str, Callable[[str, bytes, bool], str | None]]] = {
 #: Formats of numbers but cards, in the order in which they are tried at a place in the text.
 NUMBERS: dict[str, tuple[str, Callable[[str, bytes, bool], str | None]]] = {
     "iban": (rf"\b(?:[A-Z]{{2}}\d{{2}}[A-Z0-9]{{11,30}}|{IBAN_GROUPS})\b", iban),
-    "date": (r"(?<![\w.-])(?:\d{4}(?P<m1>[-/.])\d{2}(?P=m1)\d{2}|\d{2}(?P<m2>[-/.])\d{2}(?P=m2)\d{4})(?![\w-])", date),
+    "date": (r"(?<![\w.-])(?:\d{4}(?P<m1>[-/.])\d{2}(?P=m1)\d{2}|\d{2}(?P<m2>[-/.])\d{2}(?P=m2)\d{4})(?=T\d\d:?\d\d|(?![\w-]))", date),
     "social": (r"(?<![\w.-])\d{3}-\d{2}-\d{4}(?![\w-])", social),
     "address": (r"(?<![\w.-])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\w)", address),
     "phone": (

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import os
 import random
 import re
@@ -124,6 +125,31 @@ def test_values_beside_other_numbers_are_replaced():
     assert all(card in privacy.pseudonymise(t, b"key")[0] for t in ("4041894974608795 123", "123 4041894974608795"))
 
 
+def test_dates_and_phone_numbers_have_one_pseudonym_in_every_spelling():
+    # All values are invented.
+    hide = lambda text: privacy.pseudonymise(text, b"key")[0]
+    for day in (datetime.date(1900, 1, 1) + datetime.timedelta(n) for n in range(0, 73000, 97)):
+        year_first, stamp, month_first = f"{day}", f"{day}T10:00:00", f"{day:%m/%d/%Y}"
+        new = datetime.date.fromisoformat(hide(year_first))
+        assert hide(stamp) == f"{new}T10:00:00" and hide(f"{day:%d.%m.%Y}") == f"{new:%d.%m.%Y}"
+        if day.day > 12:
+            assert hide(month_first) == f"{new:%m/%d/%Y}"
+        for text in (year_first, stamp, month_first):
+            assert privacy.pseudonymise(hide(text), b"key", back=True) == (text, 1)
+    assert hide("13/13/2001 2001-02-30T10:00") == "13/13/2001 2001-02-30T10:00"
+
+    for spellings in (
+        ("415-555-2671", "(415) 555-2671", "415.555.2671", "+1 415 555 2671", "+1-415-555-2671", "+14155552671"),
+        ("+49 30 1234 5678", "+49 (30) 12345678", "+493012345678"),
+        ("+420 601 234 567", "+420601234567"),
+    ):
+        hidden = [hide(s) for s in spellings]
+        assert len({re.sub(r"\D", "", h)[-8:] for h in hidden}) == 1
+        for text, new in zip(spellings, hidden):
+            assert new != text and re.sub(r"\d", "0", new) == re.sub(r"\d", "0", text)
+            assert privacy.pseudonymise(new, b"key", back=True) == (text, 1)
+
+
 def test_account_numbers_in_groups_are_replaced():
     # Published sample numbers, and one made invalid for the test.
     for number in ("DE89 3704 0044 0532 0130 00", "GB29 NWBK 6016 1331 9268 19", "ES91 2100 0418 4502 0005 1332", "NO93 8601 1117 947"):
