@@ -70,3 +70,20 @@ def test_few_candidates_are_all_found(spark):
     for query, vector in enumerate(vectors):
         order = sorted((n for n in range(15) if n != query), key=lambda n: (-float(np.round(vector @ vectors[n], 12)), n))
         assert [n for _, n in sorted(found[query])] == order
+
+
+def test_queries_visit_fewer_cells_of_clustered_vectors():
+    rng = np.random.default_rng(4)
+    centres = rng.normal(size=(50, 32))
+    rows = np.repeat(centres, 80, axis=0) + 0.1 * rng.normal(size=(4000, 32))
+    longest = np.sqrt((rows**2).sum(1)).max()
+    shares = []
+    for per_table in (3, 5):
+        hashing = neighbours.ProbingHash(32, longest, 0.7, per_table)
+        cells = hashing.cells(rows)
+        held = np.bincount(cells, minlength=hashing.buckets**neighbours.TABLES)
+        assert hashing.probes(rows[:5], held, len(rows)).dot(held).tolist() == [len(rows)] * 5
+        visited = hashing.probes(rows[::40], held, 21)
+        assert (visited @ held >= 21).all()
+        shares.append((visited @ held).mean() / len(rows))
+    assert shares[1] < shares[0] < 1
