@@ -22,6 +22,10 @@ COSINE = 0.93
 #: Vectors that a cell should hold, and vectors used to place each cell's centre.
 CELL_ROWS = 4096
 SAMPLE_PER_CELL = 64
+#: Bounds the sample on the driver, the broadcast centres and the cells that a vector can
+#: visit. Cells of larger tables hold more vectors, which are compared in more blocks.
+MOST_CELLS = 1024
+SLICE_ROWS = 8192
 BLOCK_ROWS = 1024
 
 
@@ -30,7 +34,8 @@ def fit_cells(sample: np.ndarray, cells: int, rounds: int = 12, seed: int = 3) -
     rng = np.random.default_rng(seed)
     centres = sample[rng.choice(len(sample), min(cells, len(sample)), replace=False)]
     for _ in range(rounds):
-        nearest = (sample @ centres.T).argmax(1)
+        parts = (sample[n : n + SLICE_ROWS] for n in range(0, len(sample), SLICE_ROWS))
+        nearest = np.concatenate([(part @ centres.T).argmax(1) for part in parts])
         sums = np.zeros_like(centres)
         np.add.at(sums, nearest, sample)
         length = np.sqrt((sums**2).sum(1, keepdims=True))
@@ -77,7 +82,7 @@ def similar_vectors(
     """
     usable = usable_vectors(rows.filter(F.col(label).isNotNull()), id_col, vector, F.col(label).alias("label"))
     count = usable.count()
-    cells = max(1, round(count / CELL_ROWS))
+    cells = min(max(1, round(count / CELL_ROWS)), MOST_CELLS)
     sample = usable.select("id", "vector").orderBy(F.xxhash64("id")).limit(cells * SAMPLE_PER_CELL).toArrow()
     if count:
         centres = fit_cells(unit_rows(matrix(sample["vector"].combine_chunks())), cells)

@@ -87,3 +87,13 @@ def test_queries_visit_fewer_cells_of_clustered_vectors():
         assert (visited @ held >= 21).all()
         shares.append((visited @ held).mean() / len(rows))
     assert shares[1] < shares[0] < 1
+
+
+def test_links_do_not_depend_on_the_number_of_cells(spark, monkeypatch):
+    rows, _ = _vectors(spark)
+    found = []
+    for rows_per_cell, most in ((20, 3), (20, 1024)):
+        monkeypatch.setattr(near_vectors, "CELL_ROWS", rows_per_cell)
+        monkeypatch.setattr(near_vectors, "MOST_CELLS", most)
+        found.append(sorted(map(tuple, near_vectors.similar_vectors(rows).collect())))
+    assert found[0] == found[1] and any(links for _, links, _, _ in found[0])
