@@ -15,14 +15,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def pack(rows: DataFrame, group: str, weight: int, size: str | None = None) -> DataFrame:
+def pack(rows: DataFrame, group: str, weight: int, size: str | None = None, least: int = 2) -> DataFrame:
     """Gather ``rows`` (``group``, id, ...) into blocks of about ``weight``, the sum of ``size``.
 
     Returns ``group``, ``block``, ``blocks`` (of the group) and ``items``, an array of all
-    other columns. Ids are unique within a group. Groups of one row are left out.
+    other columns. Ids are unique within a group. Groups of fewer than ``least`` rows are left out.
     """
     measure = F.sum(size) if size else F.count("*")
-    sizes = rows.groupBy(group).agg(F.count("*").alias("_rows"), measure.alias("_size")).filter("_rows > 1")
+    sizes = rows.groupBy(group).agg(F.count("*").alias("_rows"), measure.alias("_size")).filter(F.col("_rows") >= least)
     sizes = sizes.select(group, F.ceil(F.col("_size") / weight).cast("int").alias("blocks"))
     items = F.struct(*[c for c in rows.columns if c not in (group, size)])
     return (
@@ -92,6 +92,8 @@ def find_links(
                 else:
                     other = two["id"].to_numpy(zero_copy_only=False)
                     more = two["copies"].to_numpy(zero_copy_only=False) if "copies" in two else np.ones(len(other), np.int64)
+                    a, b = links.any(1), links.any(0)  # mostly few rows are linked
+                    links, ids, copies, other, more = links[np.ix_(a, b)], ids[a], copies[a], other[b], more[b]
                     roots = local_roots(links)
                     found.append(_summary(np.append(ids, other), np.append(links @ more, links.T @ copies), np.append(*roots)))
             node, links, low = (np.concatenate(c).astype(np.int64) for c in zip(*found))

@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def usable_vectors(rows: DataFrame, id_col: str, vector: str, *more: str) -> DataFrame:
@@ -21,8 +22,9 @@ def usable_vectors(rows: DataFrame, id_col: str, vector: str, *more: str) -> Dat
     usable = finite & F.exists(values, lambda v: v != 0)
     return (
         rows.filter(usable & F.col(id_col).isNotNull())
-        .select(F.col(id_col).cast("long").alias("id"), *more, values.alias("vector"))
+        .select(F.col(id_col).cast("long").alias("id"), *more, F.col(vector).alias("vector"))
         .dropDuplicates(["id"])
+        .withColumn("vector", F.col("vector").cast("array<double>"))
     )
 
 
@@ -33,12 +35,13 @@ def matrix(vectors: pa.Array) -> np.ndarray:
 
 
 def unit_rows(rows: np.ndarray) -> np.ndarray:
-    """Rows scaled to length one, safely for very large and very small components."""
+    """Rows scaled to length one in double precision, safely for very large and very small components."""
+    rows = rows.astype(np.float64, copy=False)
     rows = rows / np.abs(rows).max(1, keepdims=True)
     return rows / np.sqrt((rows**2).sum(1, keepdims=True))
 
 
-def map_vectors(rows: DataFrame, schema: str, use: Callable[[pa.RecordBatch, np.ndarray], pa.RecordBatch]) -> DataFrame:
+def map_vectors(rows: DataFrame, schema: str | StructType, use: Callable[[pa.RecordBatch, np.ndarray], pa.RecordBatch]) -> DataFrame:
     """Apply ``use`` to every batch of ``rows`` and the matrix of its column ``vector``."""
     at = rows.columns.index("vector")
 

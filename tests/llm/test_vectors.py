@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from rosterlab.llm import near_vectors, neighbours
+from rosterlab.llm.storage import written
 
 ROWS = "vec_id long, embedding array<float>, label int"
 
@@ -97,3 +99,20 @@ def test_links_do_not_depend_on_the_number_of_cells(spark, monkeypatch):
         monkeypatch.setattr(near_vectors, "MOST_CELLS", most)
         found.append(sorted(map(tuple, near_vectors.similar_vectors(rows).collect())))
     assert found[0] == found[1] and any(links for _, links, _, _ in found[0])
+
+
+def test_each_vector_is_stored_once_however_many_cells_there_are(spark, monkeypatch):
+    monkeypatch.setattr(near_vectors, "CELL_ROWS", 10)
+    monkeypatch.setattr(near_vectors, "BLOCK_ROWS", 20)
+    stored = []
+
+    def noted(df):
+        stored.append(written(df))
+        return stored[-1]
+
+    monkeypatch.setattr(near_vectors, "written", noted)
+    rng = np.random.default_rng(8)
+    rows = spark.createDataFrame([(n, v.tolist(), n % 2) for n, v in enumerate(rng.normal(size=(400, 16)))], ROWS)
+    near_vectors.similar_vectors(rows).count()
+    held = [df.select(F.sum(F.size("items"))).first()[0] for df in stored if "items" in df.columns]
+    assert held == [400]
