@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rosterlab.functions.spreading import never_broadcast
 from rosterlab.functions.text import rtrim
 
 FILES = "abcdefgh"  # board files, lower case
@@ -26,7 +27,7 @@ def pieces(placements: DataFrame, chessmen: DataFrame) -> DataFrame:
     men = chessmen.select(
         "board_id", "cid", rtrim("fcolor").alias("fcolor"), rtrim("ftype").alias("ftype")
     )
-    return placements.join(men, ["board_id", "cid"], "inner")
+    return placements.join(never_broadcast(men), ["board_id", "cid"], "inner")
 
 
 def diagonal_targets(placements: DataFrame, chessmen: DataFrame, source_type: str | None = None) -> DataFrame:
