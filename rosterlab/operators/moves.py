@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rosterlab.functions.spreading import never_broadcast
 from rosterlab.functions.text import rtrim
 from rosterlab.session import cut_lineage
 
@@ -32,7 +33,7 @@ OUTCOME_SCHEMA = "move_id bigint, board_id bigint, cid int, status string, captu
 
 
 def _colours(chessmen: DataFrame) -> DataFrame:
-    return chessmen.select("board_id", "cid", rtrim("fcolor").alias("colour"))
+    return never_broadcast(chessmen.select("board_id", "cid", rtrim("fcolor").alias("colour")))
 
 
 def apply_move_batch(
@@ -376,7 +377,7 @@ def _ordered(log: DataFrame, starts: DataFrame, chessmen: DataFrame, partitions:
     external sort that spills.
     """
     men = chessmen.select("board_id", "cid", rtrim("fcolor").alias("colour"), rtrim("ftype").alias("ftype"))
-    start = starts.join(men, ["board_id", "cid"], "left").select(
+    start = starts.join(never_broadcast(men), ["board_id", "cid"], "left").select(
         "board_id", "segment", F.lit(False).alias("is_move"), F.lit(None).cast("timestamp").alias("moved_at"),
         F.lit(None).cast("bigint").alias("move_id"), "cid", "x", "y", "colour", "ftype",
     )
