@@ -36,6 +36,7 @@ def boards(spark, scratch_dir):
 
 JOINS = {
     "attacked_pieces": lambda t: grid.attacked_pieces(t["placements"], t["chessmen"]),
+    "diagonal_targets": lambda t: grid.diagonal_targets(t["placements"], t["chessmen"]),
     "board_snapshot_at": lambda t: moves.positions_at(t["moves"], t["placements"], t["chessmen"], datetime(2030, 1, 1)),
 }
 
