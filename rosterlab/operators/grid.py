@@ -163,7 +163,7 @@ def moves_validation(moves: DataFrame, chessmen: DataFrame) -> DataFrame:
     reason = F.when(~valid_cell(F.col("x"), F.col("y")), "BAD_CELL").when(F.col("_known").isNull(), "UNKNOWN_PIECE")
     return (
         moves.dropDuplicates(["move_id"])
-        .join(known, ["board_id", "cid"], "left")
+        .join(never_broadcast(known), ["board_id", "cid"], "left")
         .select("move_id", "board_id", "cid", "x", "y", "moved_at", reason.alias("reason"))
         .withColumn("valid", F.col("reason").isNull())
     )
