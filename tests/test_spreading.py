@@ -37,6 +37,7 @@ def boards(spark, scratch_dir):
 JOINS = {
     "attacked_pieces": lambda t: grid.attacked_pieces(t["placements"], t["chessmen"]),
     "diagonal_targets": lambda t: grid.diagonal_targets(t["placements"], t["chessmen"]),
+    "pawn_targets": lambda t: grid.diagonal_targets(t["placements"], t["chessmen"], "pawn"),
     "moves_validation": lambda t: grid.moves_validation(t["moves"], t["chessmen"]),
     "board_snapshot_at": lambda t: moves.positions_at(t["moves"], t["placements"], t["chessmen"], datetime(2030, 1, 1)),
     "game_record": lambda t: moves.game_record(t["moves"], t["placements"], t["chessmen"]),
