@@ -121,7 +121,7 @@ def piece_activity(moves: DataFrame, chessmen: DataFrame) -> DataFrame:
         "board_id", "cid", F.lower(F.trim("fcolor")).alias("colour"), F.trim("ftype").alias("ftype")
     )
     return (
-        per_piece.join(men, ["board_id", "cid"], "left")
+        per_piece.join(never_broadcast(men), ["board_id", "cid"], "left")
         .groupBy("colour", "ftype")
         .agg(F.sum("_n").cast("bigint").alias("n_moves"), F.count_distinct("board_id").alias("n_boards"))
     )

@@ -39,6 +39,7 @@ JOINS = {
     "diagonal_targets": lambda t: grid.diagonal_targets(t["placements"], t["chessmen"]),
     "pawn_targets": lambda t: grid.diagonal_targets(t["placements"], t["chessmen"], "pawn"),
     "moves_validation": lambda t: grid.moves_validation(t["moves"], t["chessmen"]),
+    "piece_activity": lambda t: grid.piece_activity(t["moves"], t["chessmen"]),
     "replay_moves": lambda t: moves.replay_moves(t["moves"], t["placements"], t["chessmen"]),
     "pawn_threats_after_move": lambda t: moves.pawn_threats_after_move(t["moves"], t["placements"], t["chessmen"]),
     "board_snapshot_at": lambda t: moves.positions_at(t["moves"], t["placements"], t["chessmen"], datetime(2030, 1, 1)),
