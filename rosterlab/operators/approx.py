@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rosterlab.functions.spreading import spread
+
 # Rank error of the quantile sketch is at most n / QUANTILE_ACCURACY, well inside 1% of n.
 QUANTILE_ACCURACY = 10_000
 # Relative standard deviation of the distinct-count sketch (five of them fit within 5%).
@@ -64,10 +66,13 @@ def heavy_boards(moves: DataFrame, share: float = 0.01) -> DataFrame:
     least = F.lit(share * (1 - 5 * DISTINCT_RSD)) * total
     rows = moves.groupBy(F.col("board_id").alias("_board")).agg(F.count("move_id").alias("_rows"))
     busy = rows.filter(F.col("_rows") >= least)
-    return (
+    found = (
         moves.filter(F.col("move_id").isNotNull())
-        .join(busy, F.col("board_id").eqNullSafe(F.col("_board")), "left_semi")
+        .join(F.broadcast(busy), F.col("board_id").eqNullSafe(F.col("_board")), "left_semi")
         .select("move_id", "board_id")
+    )
+    return (
+        spread(found, "move_id")
         .distinct()
         .groupBy("board_id")
         .agg(F.count(F.lit(1)).alias("n_moves"))
