@@ -1,10 +1,9 @@
 """Payroll analyses over the monthly pay rows (``paychecks``).
 
-The pay table is the largest workforce table. Aggregations here rely on Spark's
-partial (map-side) aggregation: exact repeats are collapsed by a ``distinct``
-that hashes on every column, so one employee or one group of copies holding a
-large share of the rows still spreads across tasks, and month-level results
-come from a second, small aggregation.
+The pay table is the largest workforce table. Hardly any of
+its rows are equal, so the monthly totals deal them by employee before they
+collapse exact repeats: a task then holds its share of the employees, and not
+all rows of a file. Month-level results come from a second, small aggregation.
 """
 
 from __future__ import annotations
@@ -12,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rosterlab.functions.spreading import spread
 from rosterlab.operators.bands import POSITION_BANDS_SQL, out_of_band_flag
 
 MONEY_SUM = "decimal(29,4)"
@@ -28,8 +28,9 @@ def _money_total(col: str):
 def payroll_by_month(paychecks: DataFrame) -> DataFrame:
     """Per month: people paid, rows, salary and bonus totals; exact repeats count once."""
     return (
-        paychecks.distinct()
-        .groupBy(_month().alias("month"))
+        spread(paychecks.withColumn("month", _month()), "eid", "month")
+        .distinct()
+        .groupBy("month")
         .agg(
             F.count_distinct("eid").alias("n_employees"),
             F.count(F.lit(1)).alias("n_rows"),
