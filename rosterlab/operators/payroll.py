@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rosterlab.functions.spreading import spread
+from rosterlab.functions.spreading import never_broadcast, spread
 from rosterlab.operators.bands import POSITION_BANDS_SQL, out_of_band_flag
 
 MONEY_SUM = "decimal(29,4)"
@@ -51,8 +51,9 @@ def department_payroll_month(paychecks: DataFrame, employees: DataFrame) -> Data
     """Monthly pay per department, by each person's current department(s)."""
     homes = employees.select("eid", "dep_id").distinct()
     return (
-        paychecks.distinct()
-        .join(homes, "eid", "left")
+        spread(paychecks, "eid")
+        .distinct()
+        .join(never_broadcast(homes), "eid", "left")
         .groupBy("dep_id", _month().alias("month"))
         .agg(
             F.count_distinct("eid").alias("n_employees"),
