@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rosterlab.functions.spreading import spread
 from rosterlab.operators.payroll import MONEY_SUM
 from rosterlab.streaming.common import run_until_caught_up, stream_dir, table_stream
 
@@ -27,8 +28,9 @@ def payroll_stream_totals(spark: SparkSession, base: str, out: str | None = None
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         (
-            batch.distinct()
-            .withColumn("month", F.trunc("pay_check_day", "month"))
+            spread(batch.withColumn("month", F.trunc("pay_check_day", "month")), "eid", "month")
+            .distinct()
+            .hint("rebalance", "month")  # few files a month, none of them large
             .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
@@ -39,7 +41,7 @@ def payroll_stream_totals(spark: SparkSession, base: str, out: str | None = None
         # A list of calendar months: it selects their folders, all others stay unread.
         months = [r.month for r in rows.filter(F.col("batch_id") == batch_id).select("month").distinct().collect()]
         touched = rows.filter(F.col("month").isin(months) | (F.col("month").isNull() & F.lit(None in months)))
-        stored = touched.drop("batch_id").distinct()
+        stored = spread(touched.drop("batch_id"), "eid", "month").distinct()
         totals = (
             stored.groupBy("month")
             .agg(
