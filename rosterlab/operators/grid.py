@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rosterlab.functions.spreading import never_broadcast
+from rosterlab.functions.spreading import never_broadcast, spread
 from rosterlab.functions.text import rtrim
 
 FILES = "abcdefgh"  # board files, lower case
@@ -99,7 +99,8 @@ FROM placements GROUP BY ALL HAVING count(*) > 1
 
 def moves_per_board_day(moves: DataFrame) -> DataFrame:
     """Distinct moves per board and UTC day."""
-    return moves.groupBy("board_id", F.to_date("moved_at").alias("day")).agg(
+    days = moves.select("board_id", F.to_date("moved_at").alias("day"), "move_id")
+    return spread(days, "board_id", "day").groupBy("board_id", "day").agg(
         F.count_distinct("move_id").alias("n_moves")
     )
 

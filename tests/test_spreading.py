@@ -7,7 +7,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from rosterlab.operators import grid, moves
+from rosterlab.operators import approx, grid, moves, payroll
 
 BOARDS = 2000
 
@@ -47,15 +47,43 @@ JOINS = {
 }
 
 
-@pytest.mark.parametrize("name", JOINS)
-def test_pieces_are_not_broadcast(spark, boards, name):
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "60k", "spark.sql.adaptive.enabled": "false"}
+def _plan(df_of, spark, broadcast_up_to: str) -> str:
+    settings = {"spark.sql.autoBroadcastJoinThreshold": broadcast_up_to, "spark.sql.adaptive.enabled": "false"}
     before = {key: spark.conf.get(key) for key in settings}
     try:
         for key, value in settings.items():
             spark.conf.set(key, value)
-        plan = JOINS[name](boards)._jdf.queryExecution().executedPlan().toString()
+        return df_of()._jdf.queryExecution().executedPlan().toString()
     finally:
         for key, value in before.items():
             spark.conf.set(key, value)
+
+
+@pytest.mark.parametrize("name", JOINS)
+def test_pieces_are_not_broadcast(spark, boards, name):
+    plan = _plan(lambda: JOINS[name](boards), spark, "60k")
     assert "Join" in plan and "BroadcastExchange" not in plan
+
+
+def _pay(spark):
+    return spark.createDataFrame([], "eid bigint, pay_check_day date, salary decimal(19,4), bonus decimal(19,4)")
+
+
+GROUPINGS = {
+    "moves_per_board_day": lambda spark, t: grid.moves_per_board_day(t["moves"]),
+    "payroll_by_month": lambda spark, t: payroll.payroll_by_month(_pay(spark)),
+    "department_payroll_month": lambda spark, t: payroll.department_payroll_month(
+        _pay(spark), spark.createDataFrame([], "eid bigint, dep_id bigint")
+    ),
+}
+
+
+@pytest.mark.parametrize("name", GROUPINGS)
+def test_rows_are_dealt_before_they_are_grouped(spark, boards, name):
+    plan = _plan(lambda: GROUPINGS[name](spark, boards), spark, "-1")
+    rows = next(part for part in plan.split("Exchange")[1:] if "Aggregate" not in part)
+    assert "REPARTITION_BY_NUM" in rows
+
+
+def test_moves_are_not_sorted_to_find_heavy_boards(spark, boards):
+    assert "SortMergeJoin" not in _plan(lambda: approx.heavy_boards(boards["moves"]), spark, "-1")
