@@ -10,6 +10,9 @@ one-at-a-time replay. The number of rounds follows the longest chain of requests
 overturn each other, not the length of the queue.
 
 Requests are numbered in (``requested_at``, ``req_id``) order by ``seq``, from 1.
+
+Every round joins the same few tables. Those with a row per request or person are never
+broadcast: each copy would be small enough, but all rounds together pass many through the driver.
 """
 
 from __future__ import annotations
@@ -26,6 +29,7 @@ from pyspark.sql import functions as F
 
 from rosterlab.functions.ranking import ranked_by_bucket, ranked_in_time_order
 from rosterlab.functions.spans import covering_nodes, nodes_above
+from rosterlab.functions.spreading import never_broadcast
 from rosterlab.operators.staffing import slot_headcount
 from rosterlab.session import stored
 
@@ -83,7 +87,7 @@ def _people(queue: DataFrame, effects: DataFrame, known: DataFrame) -> DataFrame
         .union(row(chief, "PROMOTED", "eid"))
         .union(row(chief, "REPLACED", "old_chief_id"))
         .filter("eid is not null")
-        .join(known.select("eid", "places"), "eid", "left")
+        .join(never_broadcast(known.select("eid", "places")), "eid", "left")
     )
     kind, seq = F.col("kind"), F.col("seq")
     person = Window.partitionBy("eid")
@@ -172,14 +176,14 @@ def _changes(people: DataFrame) -> DataFrame:
 def _replacements(people: DataFrame, chiefs: DataFrame, known: DataFrame, levels: int) -> DataFrame:
     """For each dismissed chief, the largest id then holding one of their positions, in any department."""
     gone = people.filter("kind = 'DISMISS' and on_file").select(F.col("eid").alias("chief_id"), F.col("seq").alias("at"), "before")
-    lost = gone.join(_tenures(chiefs), "chief_id").filter("at > seq and (until is null or at <= until)")
+    lost = gone.join(never_broadcast(_tenures(chiefs)), "chief_id").filter("at > seq and (until is null or at <= until)")
     lost = stored(lost.select("dep_id", "chief_id", F.col("at").alias("seq"), F.col("before.position_id").alias("positions")))
     wanted = lost.select("seq", F.explode(F.array_distinct("positions")).alias("position_id")).filter("position_id is not null").distinct()
     positions = wanted.select("position_id").distinct()
     holding = lambda rows, places: rows.withColumn("position_id", F.explode(F.array_distinct(F.col(f"{places}.position_id")))).join(
         positions, "position_id", "left_semi"
     )
-    settled = holding(known.join(people.select("eid").distinct(), "eid", "left_anti"), "places").groupBy("position_id").agg(F.max("eid").alias("_settled"))
+    settled = holding(known.join(never_broadcast(people.select("eid").distinct()), "eid", "left_anti"), "places").groupBy("position_id").agg(F.max("eid").alias("_settled"))
     end = F.coalesce("until", F.lit(2**levels).cast("bigint"))
     moving = holding(_changes(people), "after").join(settled, "position_id", "left").filter("_settled is null or eid > _settled")
     best = (
@@ -189,12 +193,12 @@ def _replacements(people: DataFrame, chiefs: DataFrame, known: DataFrame, levels
     )
     found = (
         wanted.select("seq", "position_id", F.explode(nodes_above(F.col("seq"), levels)).alias("at"))
-        .join(best, ["position_id", "at"], "left")
+        .join(never_broadcast(best), ["position_id", "at"], "left")
         .join(settled, "position_id", "left")
         .groupBy("seq")
         .agg(F.max(F.greatest("_moving", "_settled")).alias("eid"))
     )
-    return lost.join(found, "seq", "left").select(
+    return lost.join(never_broadcast(found), "seq", "left").select(
         F.lit("LOST").alias("what"), "seq", "eid", "dep_id", F.lit(None).cast("bigint").alias("position_id"), F.col("chief_id").alias("old_chief_id")
     )
 
@@ -229,11 +233,11 @@ def _hires(queue: DataFrame, people: DataFrame, headcount: DataFrame, last_id: i
     moved = people.filter("after is not null and kind <> 'HIRED'")
     change = lambda places, n: moved.select(F.explode(places).alias("p"), "seq", F.lit(n).alias("change")).select("p.*", "seq", "change")
     changes = change(F.array_except("after", "before"), 1).union(change(F.array_except("before", "after"), -1))
-    wanted = asked.groupBy(*slot).agg(F.max("seats").alias("seats")).join(headcount, slot, "left")
-    events = asked.select(*slot, "seq", F.lit(0).alias("change")).union(changes).join(wanted, slot)
+    wanted = asked.groupBy(*slot).agg(F.max("seats").alias("seats")).join(never_broadcast(headcount), slot, "left")
+    events = asked.select(*slot, "seq", F.lit(0).alias("change")).union(changes).join(never_broadcast(wanted), slot)
     events = events.select(*slot, "seq", "change", "seats", F.coalesce("headcount", F.lit(0)).alias("headcount"))
     ordered = events.repartition(*slot).sortWithinPartitions(*slot, "seq")
-    accepted = ordered.mapInPandas(_admitted, "seq bigint").join(asked.select("seq", *slot), "seq")
+    accepted = ordered.mapInPandas(_admitted, "seq bigint").join(never_broadcast(asked.select("seq", *slot)), "seq")
     return accepted.select(
         F.lit("HIRED").alias("what"), "seq", (F.col("seq") + last_id).alias("eid"), *slot, F.lit(None).cast("bigint").alias("old_chief_id")
     )
@@ -250,7 +254,7 @@ def _renamed(rows: DataFrame, column: str, names: DataFrame, last_id: int) -> Da
     """Replace ids above ``last_id`` by their second name in ``names`` (id, name); one without is negated."""
     names = names.toDF("_id", "_name")
     name = F.when(F.col(column) > last_id, F.coalesce("_name", -F.col(column))).otherwise(F.col(column)).alias(column)
-    return rows.join(names, F.col(column) == F.col("_id"), "left").select(*[name if c == column else F.col(c) for c in rows.columns])
+    return rows.join(never_broadcast(names), F.col(column) == F.col("_id"), "left").select(*[name if c == column else F.col(c) for c in rows.columns])
 
 
 def _successions(people: DataFrame, chiefs: DataFrame) -> DataFrame:
@@ -263,7 +267,7 @@ def _successions(people: DataFrame, chiefs: DataFrame) -> DataFrame:
         "seq", F.col("eid").alias("chief_before"), "position_from",
         F.when(F.col("on_file"), F.array_min(F.col("before.position_id"))).alias("position_id"),
     )
-    accepted = chiefs.filter("status = 'ACCEPTED'").select("seq", "dep_id", "eid", "chief_before").join(replaced, ["seq", "chief_before"], "left")
+    accepted = chiefs.filter("status = 'ACCEPTED'").select("seq", "dep_id", "eid", "chief_before").join(never_broadcast(replaced), ["seq", "chief_before"], "left")
     department = Window.partitionBy("dep_id").orderBy("seq")
     accepted = accepted.withColumn("_handed", F.coalesce(F.col("position_from") == F.lag("seq").over(department), F.lit(False)))
     own = F.when(~F.col("_handed"), F.struct("position_id"))
@@ -338,10 +342,10 @@ def hired_rows(history: History, employees: DataFrame, bands: DataFrame) -> Data
     tenures = _tenures(history.chiefs).select("dep_id", "chief_id", F.explode(covering_nodes(F.col("seq") + 1, end, history.levels)).alias("at"))
     hired = history.effects.filter("what = 'HIRED'").select("seq", "eid", "dep_id", "position_id")
     asked = hired.select("seq", "dep_id", F.explode(nodes_above(F.col("seq"), history.levels)).alias("at"))
-    led = asked.join(tenures, ["dep_id", "at"]).select("seq", "chief_id")
+    led = asked.join(never_broadcast(tenures), ["dep_id", "at"]).select("seq", "chief_id")
     pay = bands.select("position_id", F.col("min_salary").alias("salary"))
-    rows = hired.join(history.queue.select("seq", "first_name", "last_name", F.col("day").alias("hiring_date")), "seq")
-    rows = rows.join(led, "seq", "left").join(pay, "position_id", "left")
+    rows = hired.join(never_broadcast(history.queue.select("seq", "first_name", "last_name", F.col("day").alias("hiring_date"))), "seq")
+    rows = rows.join(never_broadcast(led), "seq", "left").join(pay, "position_id", "left")
     return rows.select(
         *[(F.col(f.name) if f.name in rows.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in employees.schema.fields]
     )
@@ -364,7 +368,7 @@ def _new_chiefs(history: History) -> DataFrame:
         "eid", "moved", F.explode(F.array_distinct("after.dep_id")).alias("dep_id"),
         covering_nodes(F.col("seq") + 1, F.coalesce("until", F.lit(2**levels).cast("bigint")), levels).alias("nodes"),
     )
-    given = stays.withColumn("at", F.explode("nodes")).join(successions, ["dep_id", "at"]).groupBy("eid", "moved", "dep_id").agg(F.max("given").alias("given"))
+    given = stays.withColumn("at", F.explode("nodes")).join(never_broadcast(successions), ["dep_id", "at"]).groupBy("eid", "moved", "dep_id").agg(F.max("given").alias("given"))
     own = history.people.filter("kind = 'PROMOTED' and on_file").select(
         "eid", F.lit(True).alias("moved"), F.lit(None).cast("bigint").alias("dep_id"), F.struct("seq", F.lit(None).cast("bigint").alias("chief_id")).alias("given")
     )
@@ -382,9 +386,9 @@ def employees_after(history: History, employees: DataFrame, new_rows: DataFrame,
     ends = history.people.groupBy("eid").agg(
         F.bool_or(kind.isin("DISMISS", "REPLACED") & F.col("on_file")).alias("_gone"), F.max(moved).alias("_move"), F.max(rose).alias("_rise")
     )
-    ends = ends.join(_new_chiefs(history), "eid", "left")
+    ends = ends.join(never_broadcast(_new_chiefs(history)), "eid", "left")
     last = history.effects.filter("what = 'CHIEF'").groupBy("dep_id").agg(F.max(F.struct("seq", F.col("eid").alias("chief_id"))).alias("_led"))
-    rows = employees.unionByName(new_rows).join(ends, "eid", "left").join(last, "dep_id", "left").filter("_gone is null or not _gone")
+    rows = employees.unionByName(new_rows).join(never_broadcast(ends), "eid", "left").join(last, "dep_id", "left").filter("_gone is null or not _gone")
     own = F.greatest("everywhere", F.try_element_at("by_department", F.col("dep_id")))
     given = F.when(F.col("_gone").isNull(), F.col("_led")).otherwise(own)
     rose_last = F.col("_rise.seq") > F.coalesce("_move.seq", F.lit(0))

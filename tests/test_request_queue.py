@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 
@@ -13,7 +14,7 @@ from rosterlab.functions.spans import covering_nodes, nodes_above
 from rosterlab.operators import request_queue as Qu
 from rosterlab.plans import jobs as J
 from rosterlab.sources.schemas import SCHEMAS
-from rosterlab.sources.tables import current_snapshot, read_snapshot
+from rosterlab.sources.tables import SnapshotWriter, current_snapshot, read_snapshot
 
 BANDS = {1: ("Staff", 10), 2: ("Management", 90), 3: ("Staff", 10)}
 
@@ -183,6 +184,30 @@ def test_open_seats_equal_a_count_on_every_day(spark, tmp_path):
     assert want and sorted(map(tuple, J.open_seat_periods(spark, str(tmp_path)).collect())) == want
 
 
+#: Keys with a row for each request or person; slots, departments and positions are few.
+MANY = {"seq", "req_id", "eid", "chief_id"}
+
+
+@pytest.mark.parametrize("name", ["staff_changes"])
+def test_requests_and_people_are_not_broadcast(spark, tmp_path, monkeypatch, name):
+    _write(spark, _firm(3, 3), str(tmp_path))
+    plans = []
+
+    def watched(write, at):
+        def run(*args):
+            plans.append(args[at]._jdf.queryExecution().executedPlan().toString())
+            return write(*args)
+
+        return run
+
+    monkeypatch.setattr(Qu, "stored", watched(Qu.stored, 0))
+    monkeypatch.setattr(J, "cut_lineage", watched(J.cut_lineage, 0))
+    monkeypatch.setattr(SnapshotWriter, "write", watched(SnapshotWriter.write, 2))
+    watched(lambda rows: None, 0)(getattr(J, name)(spark, str(tmp_path)))
+    keys = [set(re.findall(r"(\w+)#", found)) for plan in plans for found in re.findall(r"BroadcastHashJoin \[(.*?)\], \[", plan)]
+    assert keys and not [k for k in keys if k & MANY]
+
+
 def test_points_meet_the_ranges_around_them_once(spark):
     ranges = spark.createDataFrame([(a, b) for a in range(17) for b in range(a, 17)], "a long, b long")
     points = spark.range(16).withColumn("at", F.explode(nodes_above(F.col("id"), 4)))
