@@ -330,7 +330,7 @@ def verdicts(history: History) -> DataFrame:
     succession = history.chiefs.filter("kind = 'NEW_CHIEF'").select("seq", "status", no_id)
     hired = history.effects.filter("what = 'HIRED'").select("seq", F.col("eid").alias("new_eid"))
     refused = F.when(F.col("seats").isNull(), "NO_SUCH_SLOT").otherwise("NO_VACANCY")
-    hires = history.queue.filter("kind = 'HIRE'").join(hired, "seq", "left").select(
+    hires = history.queue.filter("kind = 'HIRE'").join(never_broadcast(hired), "seq", "left").select(
         "seq", F.when(F.col("new_eid").isNotNull(), "ACCEPTED").otherwise(refused).alias("status"), "new_eid"
     )
     return named.union(succession).union(hires)
@@ -417,19 +417,20 @@ def filled_paychecks(
     if it asks for its own year. Pay is what the person earned at that moment.
     """
     fills = history.people.filter("kind = 'PAY_FILL' and on_file").select("seq", "eid", "promoted")
-    fills = fills.join(history.queue.select("seq", "day", "pay_year"), "seq")
-    people = employees.unionByName(new_rows).join(fills.select("eid").distinct(), "eid", "left_semi").groupBy("eid").agg(
+    fills = fills.join(never_broadcast(history.queue.select("seq", "day", "pay_year")), "seq")
+    asked = never_broadcast(fills.select("eid").distinct())
+    people = employees.unionByName(new_rows).join(asked, "eid", "left_semi").groupBy("eid").agg(
         F.min(F.month("hiring_date")).alias("_hired"), F.max("salary").alias("_salary")
     )
     last = F.when(F.col("pay_year") == F.year("day"), F.month("day")).otherwise(12)
     months = F.filter(F.sequence(F.lit(1), F.lit(12)), lambda m: (m > F.col("_hired")) & (m <= last))
-    rows = fills.join(people, "eid").select(
+    rows = fills.join(never_broadcast(people), "eid").select(
         "eid", F.explode(F.transform(months, lambda m: F.make_date("pay_year", m, F.lit(1)))).alias("pay_check_day"),
         F.struct("seq", F.when(F.col("promoted"), management_pay).otherwise(F.col("_salary")).alias("salary")).alias("_first"),
     )
     rows = rows.groupBy("eid", "pay_check_day").agg(F.min("_first").alias("_first"))
-    on_file = paychecks.select("eid", "pay_check_day").join(fills.select("eid").distinct(), "eid", "left_semi")
-    return rows.join(on_file, ["eid", "pay_check_day"], "left_anti").select(
+    on_file = paychecks.select("eid", "pay_check_day").join(asked, "eid", "left_semi")
+    return rows.join(never_broadcast(on_file), ["eid", "pay_check_day"], "left_anti").select(
         "eid", "pay_check_day", "_first.salary", F.lit(None).cast("decimal(19,4)").alias("bonus"), "_first.seq"
     )
 
