@@ -454,13 +454,13 @@ def open_seat_periods(history: History, employees: DataFrame, vacancies: DataFra
     A day counts as it was after its last request. ``seat_days`` adds up the open seats.
     """
     slot = ["dep_id", "position_id"]
-    moved = history.people.filter("after is not null").join(history.queue.select("seq", "day"), "seq")
+    moved = history.people.filter("after is not null").join(never_broadcast(history.queue.select("seq", "day")), "seq")
     change = lambda places, n: moved.select("day", F.explode(places).alias("p"), F.lit(n).alias("taken")).select("p.*", "day", "taken")
-    start = vacancies.groupBy(*slot).agg(F.max("quantity").alias("quota")).join(slot_headcount(employees), slot, "left")
+    start = vacancies.groupBy(*slot).agg(F.max("quantity").alias("quota")).join(never_broadcast(slot_headcount(employees)), slot, "left")
     taken = (
         change(F.array_except("after", "before"), 1)
         .union(change(F.array_except("before", "after"), -1))
-        .join(start.select(*slot), slot, "left_semi")
+        .join(never_broadcast(start.select(*slot)), slot, "left_semi")
         .select(*slot, "day", "taken")
         .union(start.select(*slot, F.lit(first).alias("day"), F.coalesce("headcount", F.lit(0)) - F.col("quota")))
         .groupBy(*slot, "day")

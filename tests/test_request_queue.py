@@ -188,7 +188,7 @@ def test_open_seats_equal_a_count_on_every_day(spark, tmp_path):
 MANY = {"seq", "req_id", "eid", "chief_id"}
 
 
-@pytest.mark.parametrize("name", ["staff_changes", "apply_staff_requests_by_day"])
+@pytest.mark.parametrize("name", ["staff_changes", "apply_staff_requests_by_day", "open_seat_periods"])
 def test_requests_and_people_are_not_broadcast(spark, tmp_path, monkeypatch, name):
     _write(spark, _firm(3, 3), str(tmp_path))
     plans = []
