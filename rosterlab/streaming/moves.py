@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from rosterlab.functions.spreading import never_broadcast
 from rosterlab.operators import moves as M
 from rosterlab.sources.tables import load_table
 from rosterlab.streaming.common import (
@@ -18,15 +19,30 @@ from rosterlab.streaming.common import (
 )
 
 
-def _distinct_moves(spark: SparkSession, base: str, lateness_hours: int, max_files: int | None) -> DataFrame:
-    # A copy carries the same moved_at, so keying on (move_id, moved_at) lets the
-    # watermark expire the deduplication state after the allowed lateness. A row at the
-    # watermark itself is dropped, so it stays one second behind the limit.
-    return (
-        table_stream(spark, base, "moves", max_files)
-        .withWatermark("moved_at", f"{lateness_hours * 3600 + 1} seconds")
-        .dropDuplicates(["move_id", "moved_at"])
-    )
+#: What repeated rows of a move share.
+_MOVE = ["move_id", "moved_at"]
+
+
+def _last_batch(spark: SparkSession, path: str, before: int) -> Row | None:
+    """The newest stored batch under id ``before``: its ``batch_id``, and the ``newest`` moved_at by then in microseconds."""
+    progress = stored_batches(spark, path, "newest bigint")
+    return progress and progress.filter(F.col("batch_id") < before).agg(F.max_by(F.struct("batch_id", "newest"), "batch_id")).first()[0]
+
+
+def _newest(moves: DataFrame, before: int | None) -> int | None:
+    """The newest moved_at of ``moves`` and of the batches before, in microseconds."""
+    here = moves.agg(F.unix_micros(F.max("moved_at"))).first()[0]
+    return max((t for t in (before, here) if t is not None), default=None)
+
+
+def _settled(newest: int | None, lateness_hours: int) -> Column:
+    """Whether a move is so old that no earlier one can still arrive.
+
+    A copy carries the same moved_at. So what arrives settled was seen before or breaks the
+    feed's promise, and a stream has to remember only the moves that aren't settled.
+    """
+    cutoff = F.timestamp_micros(F.lit(newest).cast("bigint")) - F.make_interval(hours=F.lit(lateness_hours))
+    return F.coalesce(F.col("moved_at") < cutoff, F.lit(False))
 
 
 def moves_per_board_day_stream(
@@ -38,16 +54,28 @@ def moves_per_board_day_stream(
     the counts under its batch id; the current result sums the partial counts.
     """
     d = stream_dir(spark, "moves_per_board_day_stream", base, out)
-    counts_path = f"{d}/counts"
+    counts_path, recent_path, progress_path = (f"{d}/{k}" for k in ("counts", "recent", "progress"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        partial = batch.groupBy("board_id", F.to_date("moved_at").alias("day")).agg(
+        last = _last_batch(spark, progress_path, batch_id)
+        newest = last and last.newest
+        new = batch.filter(~_settled(newest, lateness_hours)).dropDuplicates(_MOVE)
+        kept = batch.select(_MOVE)
+        if last is not None:
+            recent = read_batches(spark, recent_path, "move_id bigint, moved_at timestamp").filter(F.col("batch_id") == last.batch_id).select(_MOVE)
+            same = [new[c].eqNullSafe(recent[c]) for c in _MOVE]
+            new, kept = new.join(never_broadcast(recent), same, "left_anti"), kept.unionByName(recent)
+        partial = new.groupBy("board_id", F.to_date("moved_at").alias("day")).agg(
             F.count(F.lit(1)).alias("n_moves")
         )
         write_batch(partial, counts_path, batch_id)
+        newest = _newest(batch, newest)
+        write_batch(kept.filter(~_settled(newest, lateness_hours)).distinct(), recent_path, batch_id)
+        write_batch(spark.createDataFrame([(newest,)], "newest bigint"), progress_path, batch_id)
 
     query = (
-        _distinct_moves(spark, base, lateness_hours, max_files)
+        table_stream(spark, base, "moves", max_files)
+        .select("board_id", *_MOVE)
         .writeStream.foreachBatch(publish)
         .option("checkpointLocation", f"{d}/_checkpoint")
         .trigger(availableNow=True)
@@ -84,8 +112,7 @@ def moves_stream(
 
     def state_before(batch_id: int) -> tuple[DataFrame, DataFrame, int | None, int | None]:
         """Positions, held-back moves, the newest time (microseconds) and id of the batch before."""
-        progress = stored_batches(spark, paths["progress"], "newest bigint")
-        last = progress and progress.filter(F.col("batch_id") < batch_id).agg(F.max_by(F.struct("batch_id", "newest"), "batch_id")).first()[0]
+        last = _last_batch(spark, paths["progress"], batch_id)
         if last is None:
             return placements, spark.createDataFrame([], _PENDING), None, None
         pos = read_batches(spark, paths["positions"], _POSITIONS).filter(F.col("batch_id") == last.batch_id).drop("batch_id")
@@ -95,14 +122,12 @@ def moves_stream(
     def publish(batch: DataFrame, batch_id: int) -> None:
         positions, pending, newest, _ = state_before(batch_id)
         arrived = stored_batch(batch.select("move_id", "board_id", "cid", "x", "y", "moved_at"), paths["arrived"], batch_id)
-        batch_newest = arrived.agg(F.unix_micros(F.max("moved_at"))).first()[0]
-        newest = max((t for t in (newest, batch_newest) if t is not None), default=None)
-        waiting = pending.unionByName(arrived)
-        cutoff = F.timestamp_micros(F.lit(newest).cast("bigint")) - F.make_interval(hours=F.lit(lateness_hours))
-        is_due = F.coalesce(F.col("moved_at") < cutoff, F.lit(False))
-        due, held = waiting.filter(is_due), waiting.filter(~is_due)
+        waiting = pending.unionByName(arrived.filter(~_settled(newest, lateness_hours)))
+        newest = _newest(arrived, newest)
+        is_due = _settled(newest, lateness_hours)
+        due, held = waiting.filter(is_due), waiting.filter(~is_due).dropDuplicates(_MOVE)
         # Only boards with due moves go through the replay; the rest carry over.
-        touched = due.select("board_id").distinct()
+        touched = never_broadcast(due.select("board_id").distinct())
         replayed = M.replay_moves(due, positions.join(touched, "board_id", "left_semi"), chessmen)
         # The replay runs once; outcomes and positions are read from its output.
         replayed = stored_batch(replayed, paths["replay"], batch_id)
@@ -113,7 +138,7 @@ def moves_stream(
         write_batch(spark.createDataFrame([(newest,)], "newest bigint"), paths["progress"], batch_id)
 
     query = (
-        _distinct_moves(spark, base, lateness_hours, max_files)
+        table_stream(spark, base, "moves", max_files)
         .writeStream.foreachBatch(publish)
         .option("checkpointLocation", f"{d}/_checkpoint")
         .trigger(availableNow=True)

@@ -176,3 +176,22 @@ def test_moves_six_hours_late_count_and_all_outcomes_are_stored(spark, tmp_path)
     stored = next((tmp_path / "out" / "moves_stream").iterdir())
     held = spark.read.parquet(str(stored / "held_outcomes"))
     assert sorted(r.move_id for r in held.collect()) == [1, 2]
+
+
+def test_repeated_moves_count_once_and_seen_moves_are_not_kept_in_memory(spark, tmp_path):
+    # Made-up moves of one piece, of which the second file repeats one above and one below the lateness limit.
+    noon = datetime(2026, 5, 1, 12)
+    move = lambda n, y, hours: (n, 1, 1, "a", y, noon + timedelta(hours=hours))
+    first = [move(1, "2", 0), move(2, "3", 10), move(3, "4", 11)]
+    _write_feed(spark, tmp_path, "moves", [first, [first[0], first[1], move(4, "5", 12)], [first[2], move(5, "6", 24)]])
+    spark.createDataFrame([(1, 1, "a", "1")], SCHEMAS["placements"]).write.parquet(str(tmp_path / "placements.parquet"))
+    spark.createDataFrame([(1, 1, "white ", "pawn  ")], SCHEMAS["chessmen"]).write.parquet(str(tmp_path / "chessmen.parquet"))
+    days = St.moves_per_board_day_stream(spark, str(tmp_path), out=str(tmp_path / "out"), max_files=1)
+    assert {(r.day, r.n_moves) for r in days.collect()} == {(date(2026, 5, 1), 3), (date(2026, 5, 2), 2)}
+    end = St.moves_stream(spark, str(tmp_path), out=str(tmp_path / "out"), max_files=1)
+    assert [(r.cid, r.y) for r in end.collect()] == [(1, "6")]
+    stored = next((tmp_path / "out" / "moves_stream").iterdir())
+    judged = [r.move_id for t in ("outcomes", "held_outcomes") for r in spark.read.parquet(str(stored / t)).collect()]
+    assert sorted(judged) == [1, 2, 3, 4, 5]
+    # Spark keeps a stream's state in the memory of its workers, with a copy in this folder.
+    assert not [*(tmp_path / "out").glob("*/*/_checkpoint/state")]
