Find boards with due moves in one pass over the feed (moves_stream)

Symptom: moves_stream read every arrived move again for the newest time, and three more times to list the boards with due moves.
Evidence: over 6.0 million moves it read 86.1 million rows; four of the scans only looked for a time or for board ids.
Fix: the earliest and latest time per board are computed once and stored with the batch; the newest time and the boards with due moves both come from that small table.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2478 -> 1986 s, shuffle 5.01 -> 5.02 GB, spill 0.00 -> 0.00 GB, read 9.23 -> 5.98 GB, longest task 44 -> 37 s, peak JVM execution memory of a task 638 -> 638 MB; at 6 GB of input CPU 12545 -> 11115 s, shuffle 30.95 -> 31.02 GB, spill 0.00 -> 0.00 GB, read 56.01 -> 36.22 GB, longest task 69 -> 64 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 2480 -> 2530 s, shuffle 5.64 -> 5.64 GB, spill 0.00 -> 0.00 GB, read 9.08 -> 5.89 GB, longest task 33 -> 36 s, peak JVM execution memory of a task 638 -> 638 MB.

@@ -108,7 +108,7 @@ def moves_stream(
     d = stream_dir(spark, "moves_stream", base, out)
     chessmen = load_table(spark, base, "chessmen")
     placements = load_table(spark, base, "placements").select("board_id", "cid", "x", "y")
-    paths = {k: f"{d}/{k}" for k in ("positions", "pending", "arrived", "outcomes", "progress", "replay", "held_replay", "held_outcomes", "current")}
+    paths = {k: f"{d}/{k}" for k in ("positions", "pending", "arrived", "boards", "outcomes", "progress", "replay", "held_replay", "held_outcomes", "current")}
 
     def state_before(batch_id: int) -> tuple[DataFrame, DataFrame, int | None, int | None]:
         """Positions, held-back moves, the newest time (microseconds) and id of the batch before."""
@@ -123,11 +123,14 @@ def moves_stream(
         positions, pending, newest, _ = state_before(batch_id)
         arrived = stored_batch(batch.select("move_id", "board_id", "cid", "x", "y", "moved_at"), paths["arrived"], batch_id)
         waiting = pending.unionByName(arrived.filter(~_settled(newest, lateness_hours)))
-        newest = _newest(arrived, newest)
+        # One pass over the moves finds the newest one and, from their earliest, the boards with due moves.
+        earliest = waiting.groupBy("board_id").agg(F.min("moved_at").alias("moved_at"), F.max("moved_at").alias("latest"))
+        boards = stored_batch(earliest, paths["boards"], batch_id)
+        newest = _newest(boards.select(F.col("latest").alias("moved_at")), newest)
         is_due = _settled(newest, lateness_hours)
         due, held = waiting.filter(is_due), waiting.filter(~is_due).dropDuplicates(_MOVE)
         # Only boards with due moves go through the replay; the rest carry over.
-        touched = never_broadcast(due.select("board_id").distinct())
+        touched = never_broadcast(boards.filter(is_due).select("board_id"))
         replayed = M.replay_moves(due, positions.join(touched, "board_id", "left_semi"), chessmen)
         # The replay runs once; outcomes and positions are read from its output.
         replayed = stored_batch(replayed, paths["replay"], batch_id)

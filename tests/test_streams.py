@@ -12,6 +12,7 @@ from rosterlab.operators import moves as M
 from rosterlab.plans import streams as St
 from rosterlab.sources.schemas import SCHEMAS
 from rosterlab.sources.tables import load_table
+from rosterlab.streaming import moves as feed
 from tests.conftest import assert_same, data_dir, duck_for, rows_of
 
 CASES = [
@@ -195,3 +196,32 @@ def test_repeated_moves_count_once_and_seen_moves_are_not_kept_in_memory(spark,
     assert sorted(judged) == [1, 2, 3, 4, 5]
     # Spark keeps a stream's state in the memory of its workers, with a copy in this folder.
     assert not [*(tmp_path / "out").glob("*/*/_checkpoint/state")]
+
+
+def test_arrived_moves_are_read_once_for_each_use(spark, tmp_path, monkeypatch):
+    # Made-up moves: board 1 has due and held-back ones, a repeat and a missing cell; board 2 only a held-back one; board 3 none.
+    noon = datetime(2026, 5, 1, 12)
+    move = lambda n, board, y, hours: (n, board, 1, "a", y, noon + timedelta(hours=hours))
+    rows = [move(1, 1, "2", 0), move(1, 1, "2", 0), move(2, 1, None, 1), move(3, 1, "4", 12), move(4, 2, "5", 12)]
+    _write_feed(spark, tmp_path, "moves", [rows])
+    spark.createDataFrame([(b, 1, "a", "1") for b in (1, 2, 3)], SCHEMAS["placements"]).write.parquet(str(tmp_path / "placements.parquet"))
+    spark.createDataFrame([(1, 1, "white ", "pawn  ")], SCHEMAS["chessmen"]).write.parquet(str(tmp_path / "chessmen.parquet"))
+    read, store = spark.sparkContext.accumulator(0), feed.stored_batch
+
+    def counted(batches):
+        for rows in batches:
+            read.add(len(rows))
+            yield rows
+
+    def stored_batch(df, path, batch_id):
+        stored = store(df, path, batch_id)
+        return stored.mapInPandas(counted, stored.schema) if path.endswith("/arrived") else stored
+
+    monkeypatch.setattr(feed, "stored_batch", stored_batch)
+    end = St.moves_stream(spark, str(tmp_path), out=str(tmp_path / "out"))
+    assert {(r.board_id, r.y) for r in end.collect()} == {(1, "4"), (2, "5"), (3, "1")}
+    folder = next((tmp_path / "out" / "moves_stream").iterdir())
+    judged = {t: sorted((r.move_id, r.status) for r in spark.read.parquet(str(folder / t)).collect()) for t in ("outcomes", "held_outcomes")}
+    assert judged == {"outcomes": [(1, "MOVED"), (2, "BAD_CELL")], "held_outcomes": [(3, "MOVED"), (4, "MOVED")]}
+    # To find the boards with due moves, to measure their logs, to replay them, and to hold the others back.
+    assert read.value <= 4 * len(rows)
