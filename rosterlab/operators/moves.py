@@ -342,17 +342,25 @@ def _ends_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield pd.DataFrame([(at.board, at.segment, c, *cell) for c, cell in at.cells.items()], columns=["board_id", "segment", "cid", "x", "y"])
 
 
-def _segment_cuts(moves: DataFrame) -> dict[int, list[int]]:
-    """For each board with a long log, the times (in microseconds) at which it is cut.
+def _long_logs(moves: DataFrame) -> dict[int, int]:
+    """For each board whose log is cut, its number of segments.
 
     A cut board holds at least ``LARGEST_SHARE`` of all moves, so their number is bounded.
     """
     counts = moves.groupBy("board_id").agg(F.count(F.lit(1)).alias("n"))
-    most, total = counts.agg(F.max("n"), F.sum("n")).first()
-    size = max(SEGMENT_MOVES, (total or 0) * LARGEST_SHARE)
-    if (most or 0) <= size:
+    size = F.greatest(F.lit(float(SEGMENT_MOVES)), counts.agg(F.sum("n")).scalar() * F.lit(LARGEST_SHARE))
+    long = counts.select("board_id", "n", size.alias("size")).filter("n > size")
+    return {r.board_id: math.ceil(r.n / r.size) for r in long.collect()}
+
+
+def _segment_cuts(moves: DataFrame, parts: dict[int, int] | None = None) -> dict[int, list[int]]:
+    """For each board with a long log, the times (in microseconds) at which it is cut.
+
+    ``parts`` are the segments by board if known; ``moves`` then needs only the logs of these boards.
+    """
+    parts = _long_logs(moves) if parts is None else parts
+    if not parts:
         return {}
-    parts = {r.board_id: math.ceil(r.n / size) for r in counts.filter(F.col("n") > size).collect()}
     steps = max(parts.values())
     times = moves.filter(F.col("board_id").isin([*parts])).groupBy("board_id").agg(
         F.percentile_approx(F.unix_micros("moved_at"), [n / steps for n in range(1, steps)]).alias("times")
@@ -365,9 +373,9 @@ def _in_segments(moves: DataFrame, cuts: dict[int, list[int]]) -> DataFrame:
     if not cuts:
         return moves.withColumn("segment", F.lit(0))
     table = moves.sparkSession.createDataFrame([*cuts.items()], "board_id bigint, cuts array<bigint>")
-    later = F.size(F.filter("cuts", lambda c: c > F.unix_micros("moved_at")))
-    segment = F.when(F.col("cuts").isNotNull(), later).otherwise(0).alias("segment")
-    return moves.join(F.broadcast(table), "board_id", "left").select(*moves.columns, segment)
+    later = F.array_size(F.filter("cuts", lambda c: c > F.unix_micros("moved_at")))
+    # Never null, or joins on it would compute it once more to drop nulls.
+    return moves.join(F.broadcast(table), "board_id", "left").select(*moves.columns, F.coalesce(later, F.lit(0)).alias("segment"))
 
 
 def _ordered(log: DataFrame, starts: DataFrame, chessmen: DataFrame, partitions: int | None = None) -> DataFrame:
@@ -392,16 +400,16 @@ def _ordered(log: DataFrame, starts: DataFrame, chessmen: DataFrame, partitions:
     return rows.sortWithinPartitions(*key, "is_move", "moved_at", "move_id")
 
 
-def _segment_starts(moves: DataFrame, placements: DataFrame, chessmen: DataFrame, cuts: dict[int, list[int]]) -> dict[tuple[int, int], Pieces]:
-    """The true position at the start of every segment but the first, of boards with cut logs.
+def _segment_starts(log: DataFrame, placements: DataFrame, chessmen: DataFrame, cuts: dict[int, list[int]]) -> dict[tuple[int, int], Pieces]:
+    """The true position at the start of every segment but the first, of the boards in ``log``.
 
     All segments of a board are replayed side by side from a guess: the position after its
     first segment. Where a segment ends decides where the next one should have started, and
     only segments with a wrong start are replayed again. A wrong guess is soon forgotten, as
     each piece that moves stands on its new cell whatever came before, so a few passes do.
     """
-    spark, boards = moves.sparkSession, F.col("board_id").isin([*cuts])
-    log = cut_lineage(_in_segments(moves.filter(boards).dropDuplicates(["move_id"]), cuts))
+    spark, boards = log.sparkSession, F.col("board_id").isin([*cuts])
+    log = _in_segments(log, cuts)
     chessmen = chessmen.filter(boards)
 
     def ends(starts: dict[tuple[int, int], Pieces]) -> dict[tuple[int, int], Pieces]:
@@ -432,14 +440,18 @@ def _segment_starts(moves: DataFrame, placements: DataFrame, chessmen: DataFrame
 
 def _logs(moves: DataFrame, placements: DataFrame, chessmen: DataFrame, partitions: int | None = None) -> DataFrame:
     """The whole log in segments that can be replayed independently of each other."""
-    cuts = _segment_cuts(moves)
+    parts, cuts = _long_logs(moves), {}
+    if parts:
+        # The long logs are taken out once, for their cuts and for every pass over their segments.
+        long = cut_lineage(moves.filter(F.col("board_id").isin([*parts])).dropDuplicates(["move_id"]))
+        cuts = _segment_cuts(long, parts)
     log = _in_segments(moves.dropDuplicates(["move_id"]), cuts)
     first = F.lit(0)
     for board, times in cuts.items():
         first = F.when(F.col("board_id") == board, len(times)).otherwise(first)
     starts = placements.select("board_id", first.alias("segment"), "cid", "x", "y")
     if cuts:
-        later = [(*key, *piece) for key, pieces in _segment_starts(moves, placements, chessmen, cuts).items() for piece in pieces]
+        later = [(*key, *piece) for key, pieces in _segment_starts(long, placements, chessmen, cuts).items() for piece in pieces]
         starts = starts.union(moves.sparkSession.createDataFrame(later, "board_id bigint, segment int, cid int, x string, y string"))
     return _ordered(log, starts, chessmen, partitions)
 

@@ -123,6 +123,25 @@ def test_long_logs_in_segments_give_the_same_replay(spark, monkeypatch):
     assert sorted(map(tuple, moves.pawn_threats_after_move(*tables).collect())) == threats
 
 
+def test_a_log_is_read_three_times_to_cut_and_replay_it(spark, monkeypatch):
+    # Rows in no order, with repeated moves and missing cells.
+    log, placed, men = (load_table(spark, data_dir("odd"), t) for t in ("moves", "placements", "chessmen"))
+    want_pos, want_status = _brute_replay(placed.collect(), men.collect(), log.collect())
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for rows in batches:
+            read.add(len(rows))
+            yield rows
+
+    monkeypatch.setattr(moves, "SEGMENT_MOVES", 60)
+    replayed = moves.replay_moves(log.mapInPandas(counted, log.schema), placed, men).collect()
+    # To measure the logs, to take out the long ones, and to replay all.
+    assert read.value == 3 * log.count()
+    assert {(r.board_id, r.cid): (r.x, r.y) for r in replayed if r.kind == "final" and r.segment == 0} == want_pos
+    assert {r.move_id: r.status for r in replayed if r.kind == "outcome"} == want_status
+
+
 def _reach(kind, colour, cell, occupied):
     """Cells that a piece may go to without and with a capture, by walking from its cell."""
     x, y = "abcdefgh".find(cell[0]), "12345678".find(cell[1])
