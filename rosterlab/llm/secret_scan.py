Look up trigrams by plain searches in the secret scan (op13_secret_scan)

Symptom: the secret scan spent most of its CPU time on building its index of trigrams, not on matching secrets.
Evidence: over 0.51 GB of documents the stage that builds the index took 290 of 422 CPU seconds; its search pattern tried 60 trigrams, in small and capital letters, at every character.
Fix: the text is put in small letters once, and each trigram is looked up in it with a plain search. The index holds the same entries.
Effect: at 0.6 GB of input CPU 1075 -> 531 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 65 -> 24 s, peak JVM execution memory of a task 80 -> 80 MB; at 6 GB of input CPU 7406 -> 2852 s, shuffle 0.39 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 12.07 GB, longest task 166 -> 47 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 0.6 GB of input CPU 273 -> 290 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 73 -> 73 MB.

@@ -12,7 +12,6 @@ share their entries; a text wrongly listed by a collision fails the match.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable, Sequence
 from itertools import product
 from re import _parser as regex_parser
@@ -112,9 +111,11 @@ def mandatory_trigrams(pattern: str) -> list[frozenset[str]]:
 
 def trigram_index(texts: DataFrame, wanted: Iterable[str], text: str = "text") -> DataFrame:
     """(``trigram``, ``text_hash``) for each text and each of the ``wanted`` trigrams in it."""
-    anywhere = f"(?i)(?=({'|'.join(re.escape(t) for t in sorted(wanted))}))"
-    held = F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(anywhere), 1), F.lower))
-    return texts.select(F.xxhash64(text).alias("text_hash"), F.explode(held).alias("trigram")).distinct()
+    # Letters are made small once for a text. Each plain search in it then costs far less than
+    # one pattern of all trigrams, which tries every one of them at every character.
+    small = texts.select(F.xxhash64(text).alias("text_hash"), F.lower(text).alias("small"))
+    held = F.array_compact(F.array(*[F.when(F.contains("small", F.lit(t)), F.lit(t)) for t in sorted(wanted)]))
+    return small.select("text_hash", F.explode(held).alias("trigram")).distinct()
 
 
 def candidates(index: DataFrame, queries: dict[str, list[frozenset[str]]]) -> DataFrame:
